@@ -43,26 +43,43 @@ class LoadResult:
     refreshed: str | None
 
 
-def load_candidates(responses: DataFrame, staged: DataFrame) -> DataFrame:
-    """Bars of each symbol's newest usable response, dated after the bar
-    symbol's watermark (latest dated staged row with exactly that text)."""
+def newest_bars_with_watermark(responses: DataFrame, staged: DataFrame) -> DataFrame:
+    """Bars of each symbol's newest usable response with ``watermark``: the
+    latest dated staged row with exactly the bar's symbol text, or the
+    default date."""
     newest = latest_usable(responses).select("response_id")
     bars = payload_bars(responses).join(newest, "response_id", "left_semi")
     wms = (staged.filter(F.col("date").isNotNull() & F.col("symbol").isNotNull())
            .groupBy(F.col("symbol").alias("_wm_symbol")).agg(F.max("date").alias("_wm")))
     joined = bars.join(wms, bars["symbol"] == wms["_wm_symbol"], "left")
-    return (joined.filter(F.col("date") > F.coalesce(F.col("_wm"), F.lit(DEFAULT_WATERMARK)))
-            .select("response_id", *RAW_COLUMNS))
+    return joined.withColumn("watermark", F.coalesce(F.col("_wm"), F.lit(DEFAULT_WATERMARK))).drop("_wm", "_wm_symbol")
+
+
+def load_candidates(responses: DataFrame, staged: DataFrame) -> DataFrame:
+    """Bars of each symbol's newest usable response dated after the watermark."""
+    bars = newest_bars_with_watermark(responses, staged)
+    return bars.filter(F.col("date") > F.col("watermark")).select("response_id", *RAW_COLUMNS)
+
+
+def dropped_late_bars(responses: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per symbol, the bars a load skips because they are dated on or before
+    the symbol's watermark."""
+    bars = newest_bars_with_watermark(responses, staged)
+    return (bars.filter(F.col("date").isNotNull() & (F.col("date") <= F.col("watermark")))
+            .groupBy("symbol").agg(F.count(F.lit(1)).alias("dropped_bars")))
 
 
 def load_to_staging(spark: SparkSession, responses: DataFrame, staging: StagingTable, work_dir: str,
                     quarantine_mode: bool = True, refresh_root: str | None = None,
-                    loaded_at: _dt.datetime | None = None) -> LoadResult:
+                    loaded_at: _dt.datetime | None = None, record_dropped: bool = False) -> LoadResult:
     work_dir = work_dir.rstrip("/")
     failures = validate(responses).filter(F.col("status") != "ok")
     failures.write.mode("overwrite").parquet(f"{work_dir}/failed_responses")
 
-    candidates = load_candidates(responses, staging.read())
+    staged = staging.read()
+    if record_dropped:
+        dropped_late_bars(responses, staged).write.mode("overwrite").parquet(f"{work_dir}/dropped")
+    candidates = load_candidates(responses, staged)
     if quarantine_mode:
         good, bad = quarantine(candidates, [])
         bad.write.mode("overwrite").parquet(f"{work_dir}/quarantine")
