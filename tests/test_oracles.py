@@ -2,7 +2,7 @@
 
 import pytest
 
-from barworks.jobs import extracts, loads, staged
+from barworks.jobs import extracts, loads, staged, streams
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -48,6 +48,11 @@ CASES = [
     ("inferred_csv_scan", loads.inferred_csv_scan, loads.INFERRED_CSV_SCAN_SQL),
     ("staging_append", loads.staging_append, loads.STAGING_APPEND_SQL),
     ("empty_batch_guard", loads.empty_batch_guard, loads.EMPTY_BATCH_GUARD_SQL),
+    ("transform_extract_files", loads.transform_extract_files, loads.TRANSFORM_EXTRACT_FILES_SQL),
+    ("incremental_load_by_symbol", loads.incremental_load_by_symbol, loads.INCREMENTAL_LOAD_BY_SYMBOL_SQL),
+    ("stream_transform_extract_files", streams.stream_transform_extract_files, loads.TRANSFORM_EXTRACT_FILES_SQL),
+    ("stream_quality_counts", streams.stream_quality_counts, streams.STREAM_QUALITY_COUNTS_SQL),
+    ("stream_append_new_keys", streams.stream_append_new_keys, streams.STREAM_APPEND_NEW_KEYS_SQL),
 ]
 
 
