@@ -45,7 +45,11 @@ def strict_faults(responses: DataFrame, cutoff: _dt.date = DEFAULT_CUTOFF) -> Da
 
 
 def run_extract(responses: DataFrame, out_path: str, cutoff: _dt.date = DEFAULT_CUTOFF,
-                lenient: bool = False, report_path: str | None = None) -> ExtractResult:
+                lenient: bool = False, report_path: str | None = None,
+                work_path: str | None = None) -> ExtractResult:
+    """Validate, extract and write.  With ``work_path`` the bars are computed
+    once into a Parquet copy there, and the CSV and the returned frame both
+    read that copy."""
     report = validate(responses)
     failures = report.filter(F.col("status") != "ok")
     if not lenient:
@@ -54,6 +58,9 @@ def run_extract(responses: DataFrame, out_path: str, cutoff: _dt.date = DEFAULT_
             shown = "; ".join(f"response {r.response_id} key {r.date_key!r} {r.field}={r.raw_value!r}" for r in bad)
             raise MalformedPayloadError(f"malformed values, nothing written: {shown}")
     bars = extract_bars(responses, cutoff)
+    if work_path:
+        bars.write.mode("overwrite").parquet(work_path)
+        bars = responses.sparkSession.read.parquet(work_path)
     write_raw_csv(bars, out_path)
     if report_path:
         failures.write.mode("overwrite").parquet(report_path)

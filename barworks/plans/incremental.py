@@ -58,9 +58,9 @@ def backfill(spark: SparkSession, lines: DataFrame, staging: StagingTable, work_
     """Replay every extract run against staging, one staging batch per run.
 
     The loaded lines of all runs come from one distributed computation (see
-    ``backfill_loads``); they are then committed run by run in run order.
-    Runs whose batch is already committed are skipped, so a restart resumes
-    at the first run not yet applied.
+    ``backfill_loads``) and are written once; each run's batch is then
+    published in run order.  Runs whose batch is already published are
+    skipped, so a restart resumes at the first run not yet applied.
     """
     staged = staging.read()
     loads = inc.backfill_loads(lines, staged)
@@ -73,13 +73,9 @@ def backfill(spark: SparkSession, lines: DataFrame, staging: StagingTable, work_
     planned = loads.join(runs, "extract_run", "inner").select(
         "_batch_id", "_run_at", "extract_run", "line_no", *RAW_COLUMNS)
     written = _write_once(spark, planned, f"{work_dir.rstrip('/')}/loads")
-    order = written.select("_batch_id", "_run_at").distinct().orderBy("_batch_id").collect()
-    done = set(staging.committed_batches())
-    for row in order:
-        if row["_batch_id"] in done:
-            continue
-        part = written.filter(F.col("_batch_id") == F.lit(row["_batch_id"]))
-        staging.append(part, batch_id=int(row["_batch_id"]), loaded_at=row["_run_at"])
+    order = [r["_batch_id"] for r in written.select("_batch_id").distinct().orderBy("_batch_id").collect()]
+    staging.append_batches(written.withColumnRenamed("_batch_id", "batch_id")
+                           .withColumnRenamed("_run_at", "loaded_at"), order)
     return written.select("symbol", "date", "extract_run", "line_no", "daily_close")
 
 

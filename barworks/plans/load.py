@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barworks.operators.payloads import latest_usable, payload_bars, validate
-from barworks.operators.quality import quality_gate, quarantine
+from barworks.operators.quality import quality_gate, with_broken_rules
 from barworks.plans.refresh import refresh_aggregates
 from barworks.plans.staging import StagingTable
 from barworks.schemas import DEFAULT_WATERMARK, RAW_COLUMNS
@@ -48,7 +48,9 @@ def newest_bars_with_watermark(responses: DataFrame, staged: DataFrame) -> DataF
     latest dated staged row with exactly the bar's symbol text, or the
     default date."""
     newest = latest_usable(responses).select("response_id")
-    bars = payload_bars(responses).join(newest, "response_id", "left_semi")
+    # Only the chosen responses are flattened: older full histories of the
+    # same symbol are never exploded.
+    bars = payload_bars(responses.join(newest, "response_id", "left_semi"))
     wms = (staged.filter(F.col("date").isNotNull() & F.col("symbol").isNotNull())
            .groupBy(F.col("symbol").alias("_wm_symbol")).agg(F.max("date").alias("_wm")))
     joined = bars.join(wms, bars["symbol"] == wms["_wm_symbol"], "left")
@@ -81,9 +83,12 @@ def load_to_staging(spark: SparkSession, responses: DataFrame, staging: StagingT
         dropped_late_bars(responses, staged).write.mode("overwrite").parquet(f"{work_dir}/dropped")
     candidates = load_candidates(responses, staged)
     if quarantine_mode:
-        good, bad = quarantine(candidates, [])
-        bad.write.mode("overwrite").parquet(f"{work_dir}/quarantine")
+        # Rules are evaluated once; both outputs are cut from that copy.
+        with_broken_rules(candidates, []).write.mode("overwrite").parquet(f"{work_dir}/checked")
+        checked = spark.read.parquet(f"{work_dir}/checked")
+        checked.filter(F.size("broken_rules") > 0).write.mode("overwrite").parquet(f"{work_dir}/quarantine")
         quarantined = spark.read.parquet(f"{work_dir}/quarantine")
+        good = checked.filter(F.size("broken_rules") == 0)
     else:
         gate = quality_gate(candidates.withColumn("_batch", F.lit(0)), ["_batch"]).first()
         if gate is not None and not gate["passed"]:

@@ -101,5 +101,29 @@ class StagingTable:
         rename(self.spark, incoming, f"{self.root}/batch_id={batch_id}")
         return batch_id
 
+    def append_batches(self, rows: DataFrame, order: list[int]) -> list[int]:
+        """Append many batches with one write job, committing them in order.
+
+        ``rows`` carries ``batch_id`` and ``loaded_at`` next to the raw
+        columns.  All batches are written at once into a hidden folder; each
+        is then published by its own rename in the given order, so batch k
+        is visible before batch k+1, and a restart skips batches already
+        published."""
+        done = set(self.committed_batches())
+        todo = [b for b in order if b not in done]
+        if not todo:
+            return []
+        incoming = f"{self.root}/_incoming-{uuid.uuid4().hex}"
+        (rows.filter(F.col("batch_id").isin(todo))
+         .select(*RAW_COLUMNS, "loaded_at", "batch_id")
+         .write.mode("error").partitionBy("batch_id").parquet(incoming))
+        written = {int(n.split("=", 1)[1]) for n in list_subfolders(self.spark, incoming) if n.startswith("batch_id=")}
+        published = []
+        for b in todo:
+            if b in written:
+                rename(self.spark, f"{incoming}/batch_id={b}", f"{self.root}/batch_id={b}")
+                published.append(b)
+        return published
+
     def batch(self, batch_id: int) -> DataFrame:
         return self.read().filter(F.col("batch_id") == F.lit(batch_id))

@@ -12,15 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from barworks.functions.columns import has_bar_key, pick_first
 from barworks.operators import quality
 from barworks.operators.payloads import payload_bars
 from barworks.plans import load as load_plan
 from barworks.plans.staging import StagingTable, list_subfolders
-from barworks.plans.transform import with_run_return
-from barworks.schemas import RAW_BAR_SCHEMA, RAW_COLUMNS
+from barworks.plans.transform import TRANSFORMED_SCHEMA, with_run_return
+from barworks.schemas import RAW_COLUMNS
 from barworks.sources.files import read_raw_csv
 from barworks.streaming.common import publish_batch, run_available
 
@@ -106,12 +105,6 @@ def append_new_keys(spark: SparkSession, lines: DataFrame, staged: DataFrame, ta
     return spark.read.parquet(*[f"{target_root}/batch={b}" for b in done]).select(*cols)
 
 
-TRANSFORMED_SCHEMA = T.StructType(
-    [T.StructField("extract_run", T.LongType()), T.StructField("line_no", T.LongType())]
-    + list(RAW_BAR_SCHEMA.fields)
-    + [T.StructField("daily_return", T.DoubleType())])
-
-
 def transform_files(spark: SparkSession, lines: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
     """Run the transform job on each micro-batch of extract files (a file
     holds whole runs) and write each batch's rows once as CSV."""
