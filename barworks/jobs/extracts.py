@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barworks.operators import approx, audit, incremental, quality
-from barworks.schemas import DEFAULT_CUTOFF, MEASURE_COLUMNS, RAW_COLUMNS
+from barworks.plans import incremental as inc_plan
+from barworks.plans.staging import StagingTable
+from barworks.schemas import DEFAULT_CUTOFF, RAW_COLUMNS
+from barworks.session import scratch_path
 from barworks.sources import tables
 
 RUN = ["extract_run"]
@@ -115,8 +118,17 @@ def dq_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dq_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line breaking a rule, with the rules it breaks."""
-    _, bad = quality.quarantine(_lines(spark, tables_dir), RUN)
+    """Every line breaking a rule, with the rules it breaks.
+
+    The rules are evaluated once into a checked copy; rule-breaking lines
+    are written to the quarantine table and the others to the table passed
+    on to the load.  Returns the quarantine table."""
+    root = scratch_path(spark, "quarantine")
+    quality.with_broken_rules(_lines(spark, tables_dir), RUN).write.parquet(root + "/checked")
+    checked = spark.read.parquet(root + "/checked")
+    checked.filter(F.size("broken_rules") > 0).write.parquet(root + "/quarantine")
+    checked.filter(F.size("broken_rules") == 0).drop("broken_rules").write.parquet(root + "/passed")
+    bad = spark.read.parquet(root + "/quarantine")
     return bad.select("extract_run", "line_no", "date", "symbol", "daily_close", "broken_rules")
 
 
@@ -198,8 +210,11 @@ WHERE rn = 1"""
 
 
 def append_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One line per key that staging lacks: appending it twice adds nothing."""
-    out = incremental.missing_keys_to_append(_lines(spark, tables_dir), tables.staged_bars(spark, tables_dir))
+    """One line per key that staging lacks, appended to staging in one
+    commit; running it again appends nothing.  Returns the appended lines."""
+    work = scratch_path(spark, "append")
+    staging = StagingTable(spark, work + "/staging", base=tables.staged_bars(spark, tables_dir))
+    out = inc_plan.append_missing(spark, _lines(spark, tables_dir), staging, work)
     return out.select(*LINE_COLUMNS)
 
 
@@ -220,8 +235,12 @@ WHERE rn = 1"""
 
 
 def upsert_latest_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staging merged with delivered lines by (symbol, date), newest wins."""
-    return incremental.upsert(_lines(spark, tables_dir), tables.staged_bars(spark, tables_dir))
+    """Staging merged with delivered lines by (symbol, date), newest wins,
+    published as a new staging version by one rename."""
+    root = scratch_path(spark, "upsert")
+    published = inc_plan.upsert_to_new_version(spark, _lines(spark, tables_dir),
+                                               tables.staged_bars(spark, tables_dir), root)
+    return spark.read.parquet(published)
 
 
 LATE_BAR_REPORT_SQL = f"""WITH {SYMBOL_WATERMARK_CTE},

@@ -51,3 +51,8 @@ def symbol_mismatch_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_payload_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pl.latest_usable(_responses(spark, tables_dir))
+
+
+def response_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requested symbol, how its service calls went."""
+    return pl.response_failure_summary(_responses(spark, tables_dir))

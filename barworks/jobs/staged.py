@@ -296,3 +296,20 @@ def approx_close_quantiles_by_symbol(spark: SparkSession, tables_dir: str) -> Da
 
 def approx_return_median_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.return_median_by_date(_current(spark, tables_dir))
+
+
+# Listed symbols behind their exchange's latest bar (or never loaded).
+STALE_SYMBOLS_SQL = f"""WITH {CURRENT_BARS_CTE},
+ps AS (SELECT symbol, max(date) AS last_date FROM current_bars GROUP BY symbol),
+att AS (SELECT symbol, arg_min(exchange_code, symbol_id) AS ex FROM listings GROUP BY symbol),
+pe AS (SELECT att.ex AS exchange_code, max(ps.last_date) AS exchange_last_date
+       FROM ps JOIN att ON ps.symbol = att.symbol GROUP BY att.ex)
+SELECT l.symbol_id, l.symbol, l.exchange_code, ps.last_date, pe.exchange_last_date,
+       CAST(pe.exchange_last_date - ps.last_date AS INTEGER) AS days_behind
+FROM listings l LEFT JOIN ps ON l.symbol = ps.symbol JOIN pe ON l.exchange_code = pe.exchange_code
+WHERE l.delisted_on IS NULL AND (ps.last_date IS NULL OR ps.last_date < pe.exchange_last_date)"""
+
+
+def stale_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed symbols whose staged history stops before their exchange's."""
+    return audit.stale_symbols(_current(spark, tables_dir), tables.listings(spark, tables_dir))

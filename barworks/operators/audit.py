@@ -80,3 +80,24 @@ def symbols_never_loaded(listings: DataFrame, staged: DataFrame) -> DataFrame:
 def volume_overflow(lines: DataFrame) -> DataFrame:
     return (lines.filter(F.col("daily_volume") > F.lit(2147483647))
             .select("extract_run", "line_no", "symbol", "date", "daily_volume"))
+
+
+def stale_symbols(current: DataFrame, listings: DataFrame) -> DataFrame:
+    """Listed, not delisted symbols whose latest current bar is older than
+    their exchange's latest bar, or that have none: their refresh stopped
+    while the exchange kept trading.
+
+    The exchange's latest date comes from bars attributed through listings
+    (smallest symbol_id per symbol); both sides are one row per symbol or
+    exchange before they meet."""
+    per_symbol = current.groupBy("symbol").agg(F.max("date").alias("last_date"))
+    attributed = listings.groupBy("symbol").agg(F.min_by("exchange_code", "symbol_id").alias("_ex"))
+    per_exchange = (per_symbol.join(attributed, "symbol", "inner")
+                    .groupBy(F.col("_ex").alias("exchange_code"))
+                    .agg(F.max("last_date").alias("exchange_last_date")))
+    active = listings.filter(F.col("delisted_on").isNull()).select("symbol_id", "symbol", "exchange_code")
+    out = (active.join(per_symbol, "symbol", "left")
+           .join(per_exchange, "exchange_code", "inner")
+           .filter(F.col("last_date").isNull() | (F.col("last_date") < F.col("exchange_last_date"))))
+    return out.select("symbol_id", "symbol", "exchange_code", "last_date", "exchange_last_date",
+                      F.datediff("exchange_last_date", "last_date").alias("days_behind"))

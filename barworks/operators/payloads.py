@@ -177,3 +177,19 @@ def after_cutoff(bars: DataFrame, cutoff) -> DataFrame:
 
 def keyed(bars: DataFrame) -> DataFrame:
     return bars.filter(F.col("date").isNotNull() & present_text("symbol"))
+
+
+def response_failure_summary(responses: DataFrame) -> DataFrame:
+    """Per requested symbol: calls, outcome counts, the latest usable
+    response time and the latest call's status, to monitor the service."""
+    checked = validate(responses).join(responses.select("response_id", "received_at"), "response_id")
+    st = F.col("status")
+    latest = F.max_by(st, F.struct("received_at", "response_id"))
+    return (checked.groupBy("request_symbol")
+            .agg(F.count(F.lit(1)).alias("calls"),
+                 F.count_if(st == "ok").alias("ok"),
+                 F.count_if(st == "http_error").alias("http_errors"),
+                 F.count_if(st == "malformed_json").alias("malformed"),
+                 F.count_if(st == "missing_series").alias("missing_series"),
+                 F.max(F.when(st == "ok", F.col("received_at"))).alias("last_ok_at"),
+                 latest.alias("last_status")))

@@ -53,6 +53,7 @@ CASES = [
     ("stream_transform_extract_files", streams.stream_transform_extract_files, loads.TRANSFORM_EXTRACT_FILES_SQL),
     ("stream_quality_counts", streams.stream_quality_counts, streams.STREAM_QUALITY_COUNTS_SQL),
     ("stream_append_new_keys", streams.stream_append_new_keys, streams.STREAM_APPEND_NEW_KEYS_SQL),
+    ("stale_symbols", staged.stale_symbols, staged.STALE_SYMBOLS_SQL),
 ]
 
 

@@ -196,3 +196,22 @@ def test_returns_sum_to_last_minus_first(spark, sf_small):
             continue
         total = g["daily_return"].dropna().sum()
         assert math.isclose(total, g["daily_close"].iloc[-1] - g["daily_close"].iloc[0], abs_tol=1e-6)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_response_failure_summary(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    per = {}
+    for r in _responses(spark, d):
+        st, _ = ref.status(r)
+        e = per.setdefault(r["request_symbol"], {"calls": 0, "ok": 0, "http_error": 0, "malformed_json": 0,
+                                                 "missing_series": 0, "last_ok": None, "latest": None})
+        e["calls"] += 1
+        e[st] += 1
+        if st == "ok" and (e["last_ok"] is None or r["received_at"] > e["last_ok"]):
+            e["last_ok"] = r["received_at"]
+        if e["latest"] is None or (r["received_at"], r["response_id"]) > e["latest"][0]:
+            e["latest"] = ((r["received_at"], r["response_id"]), st)
+    expected = [(k, e["calls"], e["ok"], e["http_error"], e["malformed_json"], e["missing_series"], e["last_ok"],
+                 e["latest"][1]) for k, e in per.items()]
+    _same(rows_of(jobs.response_failure_summary(spark, d)), expected)
