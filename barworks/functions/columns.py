@@ -57,3 +57,15 @@ def pick_first(df, keys: list[str], order: list[Column]):
 
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")
+
+
+def keep_where(df, cond: Column):
+    """Keep the rows where ``cond`` is true, evaluating ``cond`` once.
+
+    A plain ``filter`` on a column computed by an expensive expression (JSON
+    parsing) is pushed below the projection that computes it, and Spark then
+    evaluates the expression twice: once in the filter, once in the
+    projection.  Exploding a one-element array that is NULL when the
+    condition fails keeps the evaluation in a single projection.
+    """
+    return df.select(F.inline(F.when(cond, F.array(F.struct(*[F.col(c) for c in df.columns])))))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barworks.functions.columns import pick_first, present_text
+from barworks.functions.columns import keep_where, pick_first, present_text
 from barworks.functions.parsing import measure_fault, parse_date_key, parse_measure, valid_date_key
 from barworks.schemas import META_FIELDS, META_KEY, MEASURE_KEYS, RAW_COLUMNS, SERIES_KEY
 
@@ -50,6 +50,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
             .withColumn("_doc", F.when(F.col("_is_object"), doc))
             .withColumn("_meta", F.col("_doc").getField(META_KEY))
             .withColumn("_series", F.col("_doc").getField(SERIES_KEY))
+            .withColumn("_usable", F.coalesce((F.col("status_code") == 200) & F.col("_is_object")
+                                              & F.col("_series").isNotNull(), F.lit(False)))
             .drop("_doc"))
 
 
@@ -68,11 +70,6 @@ def validate(responses: DataFrame) -> DataFrame:
             .select("response_id", "request_symbol", "status", "series_size"))
 
 
-def usable(parsed: DataFrame) -> Column:
-    """Status 200 and a JSON object body holding an object under the series key."""
-    return (F.col("status_code") == 200) & F.col("_is_object") & F.col("_series").isNotNull()
-
-
 def _meta_value(field: str) -> Column:
     key, default = META_FIELDS[field]
     return F.when(F.map_contains_key(F.col("_meta"), F.lit(key)), F.col("_meta")[key]).otherwise(F.lit(default))
@@ -80,7 +77,8 @@ def _meta_value(field: str) -> Column:
 
 def metadata(responses: DataFrame) -> DataFrame:
     """The five metadata fields of every 200 response with a JSON object body."""
-    p = parse_responses(responses).filter((F.col("status_code") == 200) & F.col("_is_object"))
+    p = parse_responses(responses)
+    p = keep_where(p, (F.col("status_code") == 200) & F.col("_is_object"))
     return p.select(
         "response_id",
         _meta_value("description").alias("description"),
@@ -96,8 +94,10 @@ def series_entries(responses: DataFrame) -> DataFrame:
     """One row per series entry occurrence of every usable response, with its
     position in the body, raw key and the entry parsed to a map of text."""
     p = parse_responses(responses)
-    p = p.filter(usable(p))
-    return (p.select("*", F.posexplode("_series").alias("_pos", "date_key", "_entry_text"))
+    # posexplode yields nothing for a NULL map, so unusable responses drop
+    # out without a filter that would re-parse the body.
+    usable_series = F.when(F.col("_usable"), F.col("_series"))
+    return (p.select("*", F.posexplode(usable_series).alias("_pos", "date_key", "_entry_text"))
             .withColumn("_entry", F.from_json("_entry_text", ENTRY_SCHEMA)))
 
 
@@ -144,9 +144,10 @@ def symbol_mismatches(responses: DataFrame) -> DataFrame:
     p = parse_responses(responses)
     key = META_FIELDS["symbol"][0]
     stated = F.col("_meta")[key]
-    p = p.filter((F.col("status_code") == 200) & F.col("_is_object")
-                 & F.coalesce(F.map_contains_key(F.col("_meta"), F.lit(key)), F.lit(False)))
-    p = p.withColumn("stated_symbol", stated).filter(~F.col("stated_symbol").eqNullSafe(F.col("request_symbol")))
+    listed = ((F.col("status_code") == 200) & F.col("_is_object")
+              & F.coalesce(F.map_contains_key(F.col("_meta"), F.lit(key)), F.lit(False))
+              & ~stated.eqNullSafe(F.col("request_symbol")))
+    p = keep_where(p.withColumn("stated_symbol", stated), listed)
 
     def norm(c: Column) -> Column:
         return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
@@ -159,9 +160,15 @@ def symbol_mismatches(responses: DataFrame) -> DataFrame:
 def latest_usable(responses: DataFrame) -> DataFrame:
     """Each requested symbol's newest usable response (then largest id)."""
     p = parse_responses(responses)
-    p = p.filter(usable(p)).select("request_symbol", "response_id", "received_at",
-                                   F.size("_series").cast("int").alias("series_size"))
-    return pick_first(p, ["request_symbol"], [F.col("received_at").desc(), F.col("response_id").desc()])
+    # An aggregation over usable rows only (the ordering is NULL for the
+    # others, and max_by skips NULL orderings): no filter re-parses bodies,
+    # and partial aggregation keeps one candidate per symbol per task.
+    order = F.when(F.col("_usable"), F.struct("received_at", "response_id"))
+    best = F.max_by(F.struct("response_id", "received_at",
+                             F.size("_series").cast("int").alias("series_size")), order)
+    out = p.groupBy("request_symbol").agg(best.alias("_b"), F.max(order).alias("_o"))
+    return out.filter(F.col("_o").isNotNull()).select(
+        "request_symbol", "_b.response_id", "_b.received_at", "_b.series_size")
 
 
 def latest_bar_per_key(bars: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def api_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "api_responses")
+    """Stored responses, spread out for parsing when the scan is small."""
+    return spread_for_heavy_rows(read_table(spark, tables_dir, "api_responses"))
 
 
 def bar_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,3 +50,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_for_heavy_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a small input over the cluster before CPU-heavy per-row work.
+
+    A few-megabyte Parquet file is one split, so parsing its JSON bodies
+    would run on a single core.  When the scan has fewer partitions than the
+    cluster's default parallelism, rows are redistributed round-robin first;
+    a large input already has enough splits and is left as it is, with no
+    extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
