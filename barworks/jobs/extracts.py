@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from barworks.operators import approx, audit, incremental, quality
 from barworks.plans import incremental as inc_plan
+from barworks.plans.concurrent import run_all
 from barworks.plans.staging import StagingTable
 from barworks.schemas import DEFAULT_CUTOFF, RAW_COLUMNS
 from barworks.session import scratch_path
@@ -126,8 +127,8 @@ def dq_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "quarantine")
     quality.with_broken_rules(_lines(spark, tables_dir), RUN).write.parquet(root + "/checked")
     checked = spark.read.parquet(root + "/checked")
-    checked.filter(F.size("broken_rules") > 0).write.parquet(root + "/quarantine")
-    checked.filter(F.size("broken_rules") == 0).drop("broken_rules").write.parquet(root + "/passed")
+    run_all([lambda: checked.filter(F.size("broken_rules") > 0).write.parquet(root + "/quarantine"),
+             lambda: checked.filter(F.size("broken_rules") == 0).drop("broken_rules").write.parquet(root + "/passed")])
     bad = spark.read.parquet(root + "/quarantine")
     return bad.select("extract_run", "line_no", "date", "symbol", "daily_close", "broken_rules")
 

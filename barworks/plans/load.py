@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from barworks.operators.payloads import latest_usable, payload_bars, validate
 from barworks.operators.quality import quality_gate, with_broken_rules
+from barworks.plans.concurrent import run_all
 from barworks.plans.refresh import refresh_aggregates
 from barworks.plans.staging import StagingTable
 from barworks.schemas import DEFAULT_WATERMARK, RAW_COLUMNS
@@ -76,26 +77,31 @@ def load_to_staging(spark: SparkSession, responses: DataFrame, staging: StagingT
                     loaded_at: _dt.datetime | None = None, record_dropped: bool = False) -> LoadResult:
     work_dir = work_dir.rstrip("/")
     failures = validate(responses).filter(F.col("status") != "ok")
-    failures.write.mode("overwrite").parquet(f"{work_dir}/failed_responses")
-
     staged = staging.read()
-    if record_dropped:
-        dropped_late_bars(responses, staged).write.mode("overwrite").parquet(f"{work_dir}/dropped")
     candidates = load_candidates(responses, staged)
+    side = [lambda: failures.write.mode("overwrite").parquet(f"{work_dir}/failed_responses")]
+    if record_dropped:
+        side.append(lambda: dropped_late_bars(responses, staged).write.mode("overwrite")
+                    .parquet(f"{work_dir}/dropped"))
     if quarantine_mode:
         # Rules are evaluated once; both outputs are cut from that copy.
-        with_broken_rules(candidates, []).write.mode("overwrite").parquet(f"{work_dir}/checked")
+        side.append(lambda: with_broken_rules(candidates, []).write.mode("overwrite")
+                    .parquet(f"{work_dir}/checked"))
+        run_all(side)
         checked = spark.read.parquet(f"{work_dir}/checked")
-        checked.filter(F.size("broken_rules") > 0).write.mode("overwrite").parquet(f"{work_dir}/quarantine")
-        quarantined = spark.read.parquet(f"{work_dir}/quarantine")
+        bad = checked.filter(F.size("broken_rules") > 0)
         good = checked.filter(F.size("broken_rules") == 0)
+        run_all([lambda: bad.write.mode("overwrite").parquet(f"{work_dir}/quarantine"),
+                 lambda: good.select("response_id", *RAW_COLUMNS).write.mode("overwrite")
+                 .parquet(f"{work_dir}/accepted")])
+        quarantined = spark.read.parquet(f"{work_dir}/quarantine")
     else:
+        run_all(side)
         gate = quality_gate(candidates.withColumn("_batch", F.lit(0)), ["_batch"]).first()
         if gate is not None and not gate["passed"]:
             raise QualityGateError(f"rule {gate['failed_rule']} broken {gate['violations']} times; nothing staged")
-        good, quarantined = candidates, None
-
-    good.select("response_id", *RAW_COLUMNS).write.mode("overwrite").parquet(f"{work_dir}/accepted")
+        candidates.select("response_id", *RAW_COLUMNS).write.mode("overwrite").parquet(f"{work_dir}/accepted")
+        quarantined = None
     accepted = spark.read.parquet(f"{work_dir}/accepted")
     batch_id = None
     refreshed = None

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from barworks.operators import aggregates as agg
 from barworks.operators.bars import current_bars
+from barworks.plans.concurrent import run_all
 from barworks.plans.staging import rename
 
 AGGREGATE_TABLES = ["market_summary", "weekly_bars", "monthly_bars", "yearly_bars", "symbol_summary", "daily_trend"]
@@ -39,8 +40,10 @@ def refresh_aggregates(spark: SparkSession, staged: DataFrame, root: str, trend_
     building = f"{root}/_building-{uuid.uuid4().hex}"
     current_bars(staged).write.mode("error").parquet(f"{building}/current_bars")
     current = spark.read.parquet(f"{building}/current_bars")
-    for name, df in build_aggregates(current, trend_n).items():
-        df.write.mode("error").parquet(f"{building}/{name}")
+    run_all([
+        (lambda df=df, name=name: df.write.mode("error").parquet(f"{building}/{name}"))
+        for name, df in build_aggregates(current, trend_n).items()
+    ])
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     published = f"{root}/refresh-{stamp}"
     rename(spark, building, published)
