@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from barworks.operators import approx, audit, incremental, quality
 from barworks.plans import incremental as inc_plan
-from barworks.plans.concurrent import run_all
-from barworks.plans.staging import StagingTable
+from barworks.plans.staging import StagingTable, write_split
 from barworks.schemas import DEFAULT_CUTOFF, RAW_COLUMNS
 from barworks.session import scratch_path
 from barworks.sources import tables
@@ -121,15 +120,12 @@ def dq_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dq_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line breaking a rule, with the rules it breaks.
 
-    The rules are evaluated once into a checked copy; rule-breaking lines
-    are written to the quarantine table and the others to the table passed
-    on to the load.  Returns the quarantine table."""
+    The rules are evaluated once; one write puts rule-breaking lines in the
+    quarantine table and the others in the table passed on to the load.
+    Returns the quarantine table."""
     root = scratch_path(spark, "quarantine")
-    quality.with_broken_rules(_lines(spark, tables_dir), RUN).write.parquet(root + "/checked")
-    checked = spark.read.parquet(root + "/checked")
-    run_all([lambda: checked.filter(F.size("broken_rules") > 0).write.parquet(root + "/quarantine"),
-             lambda: checked.filter(F.size("broken_rules") == 0).drop("broken_rules").write.parquet(root + "/passed")])
-    bad = spark.read.parquet(root + "/quarantine")
+    flagged = quality.with_broken_rules(_lines(spark, tables_dir), RUN)
+    bad = write_split(flagged, F.size("broken_rules") > 0, root)["quarantine"]
     return bad.select("extract_run", "line_no", "date", "symbol", "daily_close", "broken_rules")
 
 

@@ -27,7 +27,7 @@ from barworks.operators.payloads import latest_usable, payload_bars, validate
 from barworks.operators.quality import quality_gate, with_broken_rules
 from barworks.plans.concurrent import run_all
 from barworks.plans.refresh import refresh_aggregates
-from barworks.plans.staging import StagingTable
+from barworks.plans.staging import StagingTable, write_split
 from barworks.schemas import DEFAULT_WATERMARK, RAW_COLUMNS
 
 
@@ -84,17 +84,19 @@ def load_to_staging(spark: SparkSession, responses: DataFrame, staging: StagingT
         side.append(lambda: dropped_late_bars(responses, staged).write.mode("overwrite")
                     .parquet(f"{work_dir}/dropped"))
     if quarantine_mode:
-        # Rules are evaluated once; both outputs are cut from that copy.
-        side.append(lambda: with_broken_rules(candidates, []).write.mode("overwrite")
-                    .parquet(f"{work_dir}/checked"))
+        # Rules are evaluated once; the accepted rows and the quarantine are
+        # the two partitions of one write.
+        split = {}
+
+        def checked():
+            flagged = with_broken_rules(candidates, [])
+            split.update(write_split(flagged, F.size("broken_rules") > 0, f"{work_dir}/checked",
+                                     ("accepted", "quarantine")))
+
+        side.append(checked)
         run_all(side)
-        checked = spark.read.parquet(f"{work_dir}/checked")
-        bad = checked.filter(F.size("broken_rules") > 0)
-        good = checked.filter(F.size("broken_rules") == 0)
-        run_all([lambda: bad.write.mode("overwrite").parquet(f"{work_dir}/quarantine"),
-                 lambda: good.select("response_id", *RAW_COLUMNS).write.mode("overwrite")
-                 .parquet(f"{work_dir}/accepted")])
-        quarantined = spark.read.parquet(f"{work_dir}/quarantine")
+        quarantined = split["quarantine"]
+        accepted = split["accepted"].select("response_id", *RAW_COLUMNS)
     else:
         run_all(side)
         gate = quality_gate(candidates.withColumn("_batch", F.lit(0)), ["_batch"]).first()
@@ -102,7 +104,7 @@ def load_to_staging(spark: SparkSession, responses: DataFrame, staging: StagingT
             raise QualityGateError(f"rule {gate['failed_rule']} broken {gate['violations']} times; nothing staged")
         candidates.select("response_id", *RAW_COLUMNS).write.mode("overwrite").parquet(f"{work_dir}/accepted")
         quarantined = None
-    accepted = spark.read.parquet(f"{work_dir}/accepted")
+        accepted = spark.read.parquet(f"{work_dir}/accepted")
     batch_id = None
     refreshed = None
     if not accepted.isEmpty():

@@ -47,6 +47,26 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
+def write_split(df: DataFrame, outcome, root: str, names: tuple[str, str] = ("passed", "quarantine")) -> dict:
+    """Write the rows of ``df`` into two tables with one job.
+
+    ``outcome`` is a boolean column (true for the second name).  The rows
+    are evaluated once and written as two partitions of ``root``; returns
+    name -> DataFrame, empty (with the right columns) when a side has no
+    rows."""
+    spark = df.sparkSession
+    labelled = df.withColumn("outcome", F.when(outcome, F.lit(names[1])).otherwise(F.lit(names[0])))
+    labelled.write.mode("error").partitionBy("outcome").parquet(root)
+    out = {}
+    for name in names:
+        path = f"{root.rstrip('/')}/outcome={name}"
+        if path_exists(spark, path):
+            out[name] = spark.read.parquet(path)
+        else:
+            out[name] = spark.createDataFrame([], df.schema)
+    return out
+
+
 class StagingTable:
     """Append-only bar staging with all-or-nothing batch commits."""
 
