@@ -313,3 +313,17 @@ WHERE l.delisted_on IS NULL AND (ps.last_date IS NULL OR ps.last_date < pe.excha
 def stale_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed symbols whose staged history stops before their exchange's."""
     return audit.stale_symbols(_current(spark, tables_dir), tables.listings(spark, tables_dir))
+
+
+# Current bars on weekdays their exchange does not trade.
+OFF_CALENDAR_BARS_SQL = f"""WITH {CURRENT_BARS_CTE},
+att AS (SELECT symbol, arg_min(exchange_code, symbol_id) AS exchange_code FROM listings GROUP BY symbol)
+SELECT c.symbol, c.date, a.exchange_code, CAST(isodow(c.date) AS INTEGER) AS iso_weekday, c.daily_close, c.batch_id
+FROM current_bars c JOIN att a ON c.symbol = a.symbol JOIN exchanges e ON e.exchange_code = a.exchange_code
+WHERE NOT list_contains(e.trading_weekdays, CAST(isodow(c.date) AS INTEGER))"""
+
+
+def off_calendar_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged bars dated on a weekday their exchange does not trade."""
+    return audit.off_calendar_bars(_current(spark, tables_dir), tables.listings(spark, tables_dir),
+                                   tables.exchanges(spark, tables_dir))

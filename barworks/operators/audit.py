@@ -101,3 +101,19 @@ def stale_symbols(current: DataFrame, listings: DataFrame) -> DataFrame:
            .filter(F.col("last_date").isNull() | (F.col("last_date") < F.col("exchange_last_date"))))
     return out.select("symbol_id", "symbol", "exchange_code", "last_date", "exchange_last_date",
                       F.datediff("exchange_last_date", "last_date").alias("days_behind"))
+
+
+def off_calendar_bars(current: DataFrame, listings: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """Current bars dated on an ISO weekday their exchange has no sessions
+    on (for example a Saturday bar on a Monday-to-Friday exchange).
+
+    Bars reach their exchange through the listing with the smallest
+    symbol_id for the exact symbol; bars of unlisted symbols or unknown
+    exchanges are not judged."""
+    attributed = listings.groupBy("symbol").agg(F.min_by("exchange_code", "symbol_id").alias("exchange_code"))
+    cal = exchanges.select("exchange_code", "trading_weekdays")
+    iso_day = (F.weekday("date") + 1).cast("int")
+    return (current.join(attributed, "symbol", "inner").join(cal, "exchange_code", "inner")
+            .withColumn("iso_weekday", iso_day)
+            .filter(~F.array_contains("trading_weekdays", F.col("iso_weekday")))
+            .select("symbol", "date", "exchange_code", "iso_weekday", "daily_close", "batch_id"))

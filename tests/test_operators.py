@@ -128,3 +128,18 @@ def test_current_bars_picks_latest_load(spark):
               "daily_close double, daily_volume long, symbol string, loaded_at timestamp_ntz")
     out = {(r.symbol, r.date): r.batch_id for r in bars.current_bars(spark.createDataFrame(rows, schema)).collect()}
     assert out == {("A", D(2024, 1, 2)): 3, ("a", D(2024, 1, 3)): 5}
+
+
+def test_off_calendar_bars_flags_weekend_bar(spark):
+    from barworks.operators.audit import off_calendar_bars
+    current = spark.createDataFrame(
+        [("AAA", D(2024, 1, 5), 1.0, 1), ("AAA", D(2024, 1, 6), 2.0, 1), ("ZZZ", D(2024, 1, 6), 3.0, 1),
+         ("BBB", D(2024, 1, 7), 4.0, 2)],
+        "symbol string, date date, daily_close double, batch_id long")
+    listings = spark.createDataFrame([(1, "AAA", "NAX"), (2, "BBB", "SUN"), (3, "AAA", "SUN")],
+                                     "symbol_id long, symbol string, exchange_code string")
+    exchanges = spark.createDataFrame([("NAX", [1, 2, 3, 4, 5]), ("SUN", [1, 2, 3, 4, 5, 7])],
+                                      "exchange_code string, trading_weekdays array<int>")
+    got = [(r.symbol, r.date, r.exchange_code, r.iso_weekday) for r in
+           off_calendar_bars(current, listings, exchanges).collect()]
+    assert got == [("AAA", D(2024, 1, 6), "NAX", 6)]

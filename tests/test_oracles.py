@@ -54,6 +54,7 @@ CASES = [
     ("stream_quality_counts", streams.stream_quality_counts, streams.STREAM_QUALITY_COUNTS_SQL),
     ("stream_append_new_keys", streams.stream_append_new_keys, streams.STREAM_APPEND_NEW_KEYS_SQL),
     ("stale_symbols", staged.stale_symbols, staged.STALE_SYMBOLS_SQL),
+    ("off_calendar_bars", staged.off_calendar_bars, staged.OFF_CALENDAR_BARS_SQL),
 ]
 
 
