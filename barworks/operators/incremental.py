@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barworks.functions.columns import has_bar_key, pick_first, present_text
-from barworks.schemas import DEFAULT_WATERMARK, MEASURE_COLUMNS, RAW_COLUMNS
+from barworks.schemas import DEFAULT_WATERMARK, MEASURE_COLUMNS
 
 def line_order():
     """Latest delivery first: extracted_at, then extract_run, then line_no."""
@@ -170,7 +170,3 @@ def backfill_loads(lines: DataFrame, staged: DataFrame) -> DataFrame:
     loaded = (keyed.join(per_run, ["symbol", "extract_run"], "inner")
               .filter(F.col("date") > F.col("_wm_before")).drop("_wm_before"))
     return pick_first(loaded, ["extract_run", "symbol", "date"], [F.col("line_no").desc()])
-
-
-def raw_projection(df: DataFrame, leading: list[str]) -> DataFrame:
-    return df.select(*leading, *RAW_COLUMNS)

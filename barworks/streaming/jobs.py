@@ -17,7 +17,7 @@ from barworks.functions.columns import has_bar_key, pick_first
 from barworks.operators import quality
 from barworks.operators.payloads import payload_bars
 from barworks.plans import load as load_plan
-from barworks.plans.staging import StagingTable, list_subfolders
+from barworks.plans.staging import StagingTable, list_subfolders, path_exists
 from barworks.plans.transform import TRANSFORMED_SCHEMA, with_run_return
 from barworks.schemas import RAW_COLUMNS
 from barworks.sources.files import read_raw_csv
@@ -86,7 +86,12 @@ def append_new_keys(spark: SparkSession, lines: DataFrame, staged: DataFrame, ta
     delivery order (extracted_at, extract_run, line_no); keys already staged
     or appended are ignored."""
     cols = ["extract_run", "line_no"] + RAW_COLUMNS
-    staged_keys = staged.filter(has_bar_key()).select("symbol", "date").distinct()
+    # The staged keys are reduced to one narrow table once per stream, not
+    # re-aggregated from staging in every micro-batch.
+    keys_path = f"{target_root.rstrip('/')}/_staged_keys"
+    if not path_exists(spark, keys_path):
+        staged.filter(has_bar_key()).select("symbol", "date").distinct().write.parquet(keys_path)
+    staged_keys = spark.read.parquet(keys_path)
 
     def sink(df: DataFrame, batch_id: int) -> None:
         first = pick_first(df.filter(has_bar_key()), ["symbol", "date"],
