@@ -77,3 +77,70 @@ def test_replayed_batch_is_not_written_twice(spark, tmp_path):
     assert publish_batch(spark, df, str(tmp_path / "t"), 0)
     assert not publish_batch(spark, df, str(tmp_path / "t"), 0)
     assert spark.read.parquet(str(tmp_path / "t")).count() == 3
+
+
+def test_ingest_stream_equals_sequential_loads(spark, sf_small, tmp_path):
+    """Responses landing as three files equal three loads run one after the
+    other, each against the watermarks its predecessors left."""
+    import datetime as dt
+
+    from barworks.plans.staging import StagingTable
+    from barworks.schemas import API_RESPONSE_SCHEMA, RAW_COLUMNS
+    from barworks.sources import tables
+    from tests import payload_reference as ref
+    from tests.test_loads import _rules
+
+    table = pq.read_table(os.path.join(sf_small, "api_responses.parquet")).sort_by("received_at")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    n = table.num_rows
+    cuts = [0, n // 3, 2 * n // 3, n]
+    batches = []
+    for i in range(3):
+        part = table.slice(cuts[i], cuts[i + 1] - cuts[i])
+        path = landing / f"part-{i}.parquet"
+        pq.write_table(part, path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        batches.append(part.to_pylist())
+
+    staged = tables.staged_bars(spark, sf_small)
+    wm = {}
+    for r in staged.select("symbol", "date").collect():
+        if r.symbol is not None and r.date is not None:
+            wm[r.symbol] = max(wm.get(r.symbol, r.date), r.date)
+    expected_rows, expected_dropped = [], {}
+    for rows in batches:
+        newest = {}
+        for r in rows:
+            if ref.usable_doc(r) is None:
+                continue
+            k = r["request_symbol"]
+            if k not in newest or (r["received_at"], r["response_id"]) > (newest[k]["received_at"], newest[k]["response_id"]):
+                newest[k] = r
+        bars = [bar for r in newest.values() for _, _, bar in ref.bars(r)]
+        cands = []
+        for bar in bars:
+            w = wm.get(bar["symbol"], dt.date(2000, 1, 1))
+            if bar["date"] is None:
+                continue
+            if bar["date"] > w:
+                cands.append(bar)
+            else:
+                expected_dropped[bar["symbol"]] = expected_dropped.get(bar["symbol"], 0) + 1
+        accepted = [b for b, broken in zip(cands, _rules(cands)) if not broken]
+        for b in accepted:
+            expected_rows.append(tuple(b[c] for c in RAW_COLUMNS))
+            if b["symbol"] is not None:
+                wm[b["symbol"]] = max(wm.get(b["symbol"], b["date"]), b["date"])
+
+    stream = file_stream(spark, str(landing), API_RESPONSE_SCHEMA, max_files_per_trigger=1)
+    staging = StagingTable(spark, str(tmp_path / "staging"), base=staged)
+    sj.ingest_payloads(spark, stream, staging, str(tmp_path / "work"), str(tmp_path / "ck"))
+    got = staging.appended().select(*RAW_COLUMNS)
+    from tests.compare import _close, _norm, _sort_key, rows_of
+    g = sorted(rows_of(got), key=_sort_key)
+    e = sorted([tuple(_norm(v) for v in r) for r in expected_rows], key=_sort_key)
+    assert len(g) == len(e)
+    assert all(all(_close(x, y) for x, y in zip(a, b)) for a, b in zip(g, e))
+    dropped = {r.symbol: r.dropped_bars for r in sj.dropped_counts(spark, str(tmp_path / "work")).collect()}
+    assert dropped == expected_dropped
