@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barworks.operators.incremental import symbol_watermarks
 from barworks.operators.payloads import latest_usable, payload_bars, validate
 from barworks.operators.quality import quality_gate, with_broken_rules
 from barworks.plans.concurrent import run_all
@@ -44,44 +45,48 @@ class LoadResult:
     refreshed: str | None
 
 
-def newest_bars_with_watermark(responses: DataFrame, staged: DataFrame) -> DataFrame:
+def newest_bars_with_watermark(responses: DataFrame, staged: DataFrame,
+                               watermarks: DataFrame | None = None) -> DataFrame:
     """Bars of each symbol's newest usable response with ``watermark``: the
     latest dated staged row with exactly the bar's symbol text, or the
-    default date."""
+    default date.  ``watermarks`` (symbol, watermark) can be given instead of
+    deriving them from ``staged``."""
     newest = latest_usable(responses).select("response_id")
     # Only the chosen responses are flattened: older full histories of the
     # same symbol are never exploded.
     bars = payload_bars(responses.join(newest, "response_id", "left_semi"))
-    wms = (staged.filter(F.col("date").isNotNull() & F.col("symbol").isNotNull())
-           .groupBy(F.col("symbol").alias("_wm_symbol")).agg(F.max("date").alias("_wm")))
+    if watermarks is None:
+        watermarks = symbol_watermarks(staged)
+    wms = watermarks.select(F.col("symbol").alias("_wm_symbol"), F.col("watermark").alias("_wm"))
     joined = bars.join(wms, bars["symbol"] == wms["_wm_symbol"], "left")
     return joined.withColumn("watermark", F.coalesce(F.col("_wm"), F.lit(DEFAULT_WATERMARK))).drop("_wm", "_wm_symbol")
 
 
-def load_candidates(responses: DataFrame, staged: DataFrame) -> DataFrame:
+def load_candidates(responses: DataFrame, staged: DataFrame, watermarks: DataFrame | None = None) -> DataFrame:
     """Bars of each symbol's newest usable response dated after the watermark."""
-    bars = newest_bars_with_watermark(responses, staged)
+    bars = newest_bars_with_watermark(responses, staged, watermarks)
     return bars.filter(F.col("date") > F.col("watermark")).select("response_id", *RAW_COLUMNS)
 
 
-def dropped_late_bars(responses: DataFrame, staged: DataFrame) -> DataFrame:
+def dropped_late_bars(responses: DataFrame, staged: DataFrame, watermarks: DataFrame | None = None) -> DataFrame:
     """Per symbol, the bars a load skips because they are dated on or before
     the symbol's watermark."""
-    bars = newest_bars_with_watermark(responses, staged)
+    bars = newest_bars_with_watermark(responses, staged, watermarks)
     return (bars.filter(F.col("date").isNotNull() & (F.col("date") <= F.col("watermark")))
             .groupBy("symbol").agg(F.count(F.lit(1)).alias("dropped_bars")))
 
 
 def load_to_staging(spark: SparkSession, responses: DataFrame, staging: StagingTable, work_dir: str,
                     quarantine_mode: bool = True, refresh_root: str | None = None,
-                    loaded_at: _dt.datetime | None = None, record_dropped: bool = False) -> LoadResult:
+                    loaded_at: _dt.datetime | None = None, record_dropped: bool = False,
+                    watermarks: DataFrame | None = None) -> LoadResult:
     work_dir = work_dir.rstrip("/")
     failures = validate(responses).filter(F.col("status") != "ok")
     staged = staging.read()
-    candidates = load_candidates(responses, staged)
+    candidates = load_candidates(responses, staged, watermarks)
     side = [lambda: failures.write.mode("overwrite").parquet(f"{work_dir}/failed_responses")]
     if record_dropped:
-        side.append(lambda: dropped_late_bars(responses, staged).write.mode("overwrite")
+        side.append(lambda: dropped_late_bars(responses, staged, watermarks).write.mode("overwrite")
                     .parquet(f"{work_dir}/dropped"))
     if quarantine_mode:
         # Rules are evaluated once; the accepted rows and the quarantine are

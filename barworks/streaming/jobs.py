@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from barworks.functions.columns import has_bar_key, pick_first
 from barworks.operators import quality
+from barworks.operators.incremental import symbol_watermarks
 from barworks.operators.payloads import payload_bars
 from barworks.plans import load as load_plan
 from barworks.plans.staging import StagingTable, list_subfolders, path_exists
@@ -131,13 +132,23 @@ def ingest_payloads(spark: SparkSession, responses: DataFrame, staging: StagingT
                     checkpoint: str, refresh_root: str | None = None) -> None:
     """Run the whole daily load for each micro-batch of responses.
 
-    A replayed micro-batch recomputes its candidates against staging, whose
-    watermarks already include the batch if it was appended, so it appends
-    nothing twice."""
+    Watermarks come from a per-symbol table of the staging table as it stood
+    when the stream started (written once) combined with the rows this
+    stream appended since, so a micro-batch never rescans all of staging.
+    A replayed micro-batch sees its own appended rows in that combination,
+    so it appends nothing twice."""
+    initial = f"{work_root.rstrip('/')}/_initial_watermarks"
+    if not path_exists(spark, initial):
+        base = staging.base if staging.base is not None else staging.appended()
+        symbol_watermarks(base).write.parquet(initial)
 
     def sink(df: DataFrame, batch_id: int) -> None:
+        added = symbol_watermarks(staging.appended())
+        wms = (spark.read.parquet(initial).unionByName(added)
+               .groupBy("symbol").agg(F.max("watermark").alias("watermark")))
         load_plan.load_to_staging(spark, df, staging, f"{work_root}/batch={batch_id}",
-                                  quarantine_mode=True, refresh_root=refresh_root, record_dropped=True)
+                                  quarantine_mode=True, refresh_root=refresh_root, record_dropped=True,
+                                  watermarks=wms)
 
     run_available(responses.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint))
 
