@@ -36,11 +36,6 @@ def symbol_or_null(c: str | Column = "symbol") -> Column:
     return F.nullif(col(c), F.lit(""))
 
 
-def is_nan_or_null(c: str | Column) -> Column:
-    c = col(c)
-    return c.isNull() | F.isnan(c)
-
-
 def count_where(cond: Column) -> Column:
     """Rows where ``cond`` is true; NULL counts as false."""
     return F.count_if(F.coalesce(cond, F.lit(False)))

@@ -5,11 +5,10 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barworks.operators import payloads as pl
 from barworks.operators.bars import with_symbol_return
-from barworks.schemas import DEFAULT_CUTOFF, RAW_COLUMNS
+from barworks.schemas import DEFAULT_CUTOFF
 from barworks.sources import tables
 
 
