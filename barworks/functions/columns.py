@@ -1,4 +1,4 @@
-"""Small column predicates and orderings shared by the operators.
+"""Column predicates and row picks shared by the operators.
 
 Spark compares doubles the way the bar rules need: NaN equals NaN and is
 greater than every number, and a comparison with NULL is NULL (no violation
@@ -7,7 +7,7 @@ inside a filter).  The helpers below only add the NULL / '' handling.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -41,20 +41,18 @@ def count_where(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
-def pick_first(df, keys: list[str], order: list[Column]):
+def pick_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """Keep one row per ``keys``: the first in ``order``.
 
     Written as ``row_number() = 1`` so that Spark plans a partial
     window-group limit before the shuffle: repeated copies of a hot key are
     thinned out map-side instead of all landing in one task.
     """
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")
 
 
-def keep_where(df, cond: Column):
+def keep_where(df: DataFrame, cond: Column) -> DataFrame:
     """Keep the rows where ``cond`` is true, evaluating ``cond`` once.
 
     A plain ``filter`` on a column computed by an expensive expression (JSON
