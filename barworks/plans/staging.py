@@ -114,8 +114,9 @@ class StagingTable:
             raise ValueError(f"batch {batch_id} is already committed")
         if loaded_at is None:
             loaded_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        rows = bars.select(*RAW_COLUMNS).withColumn(
-            "loaded_at", F.lit(loaded_at).cast(T.TimestampNTZType()))
+        # Through text, so the wall-clock time is kept whatever the session zone.
+        stamp = F.lit(loaded_at.isoformat(sep=" ")).cast(T.TimestampNTZType())
+        rows = bars.select(*RAW_COLUMNS).withColumn("loaded_at", stamp)
         incoming = f"{self.root}/_incoming-{uuid.uuid4().hex}"
         rows.write.mode("error").parquet(incoming)
         rename(self.spark, incoming, f"{self.root}/batch_id={batch_id}")

@@ -61,7 +61,12 @@ def spread_for_heavy_rows(df: DataFrame, min_partitions: int | None = None) -> D
     a large input already has enough splits and is left as it is, with no
     extra shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan as it is.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)
