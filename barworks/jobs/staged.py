@@ -131,8 +131,9 @@ GROUP BY m.exchange_code, c.date, e.exchange_name, e.currency"""
 
 
 def exchange_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return agg.exchange_daily_activity(_current(spark, tables_dir), tables.listings(spark, tables_dir),
-                                       tables.exchanges(spark, tables_dir))
+    listings = tables.listings(spark, tables_dir)
+    return agg.exchange_daily_activity(_current(spark, tables_dir), listings, tables.exchanges(spark, tables_dir),
+                                       broadcast_dims=tables.fits_broadcast(listings))
 
 
 MEAN_VOLUME_BY_EXCHANGE_SQL = f"""WITH {SYMBOL_EXCHANGE_CTE}
@@ -142,7 +143,9 @@ GROUP BY m.exchange_code"""
 
 
 def mean_volume_by_exchange(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return agg.mean_volume_by_exchange(tables.staged_bars(spark, tables_dir), tables.listings(spark, tables_dir))
+    listings = tables.listings(spark, tables_dir)
+    return agg.mean_volume_by_exchange(tables.staged_bars(spark, tables_dir), listings,
+                                       broadcast_dims=tables.fits_broadcast(listings))
 
 
 RELOADED_BATCHES_SQL = """WITH b AS (
@@ -235,8 +238,9 @@ FROM current_bars c LEFT JOIN pos p ON c.symbol = p.symbol"""
 def return_table_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Close minus the previous row's close across all symbols in
     (date, list position) order, kept for parity with the original job."""
-    positions = bars.symbol_positions(tables.listings(spark, tables_dir))
-    out = bars.with_table_wide_return(_current(spark, tables_dir), positions)
+    listings = tables.listings(spark, tables_dir)
+    out = bars.with_table_wide_return(_current(spark, tables_dir), bars.symbol_positions(listings),
+                                      broadcast_positions=tables.fits_broadcast(listings))
     return out.select("symbol", "date", "list_position", "daily_close", "daily_return")
 
 
@@ -312,7 +316,8 @@ WHERE l.delisted_on IS NULL AND (ps.last_date IS NULL OR ps.last_date < pe.excha
 
 def stale_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed symbols whose staged history stops before their exchange's."""
-    return audit.stale_symbols(_current(spark, tables_dir), tables.listings(spark, tables_dir))
+    listings = tables.listings(spark, tables_dir)
+    return audit.stale_symbols(_current(spark, tables_dir), listings, broadcast_dims=tables.fits_broadcast(listings))
 
 
 # Current bars on weekdays their exchange does not trade.
@@ -325,5 +330,6 @@ WHERE NOT list_contains(e.trading_weekdays, CAST(isodow(c.date) AS INTEGER))"""
 
 def off_calendar_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged bars dated on a weekday their exchange does not trade."""
-    return audit.off_calendar_bars(_current(spark, tables_dir), tables.listings(spark, tables_dir),
-                                   tables.exchanges(spark, tables_dir))
+    listings = tables.listings(spark, tables_dir)
+    return audit.off_calendar_bars(_current(spark, tables_dir), listings, tables.exchanges(spark, tables_dir),
+                                   broadcast_dims=tables.fits_broadcast(listings))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from barworks.functions.columns import count_where
 from barworks.operators.bars import with_moving_average, with_pct_return, with_symbol_return
+from barworks.sources.tables import maybe_broadcast
 
 PERIOD_UNITS = {"week": "week", "month": "month", "year": "year"}
 
@@ -66,22 +67,24 @@ def symbol_exchanges(listings: DataFrame) -> DataFrame:
     return listings.groupBy("symbol").agg(F.min_by("exchange_code", "symbol_id").alias("exchange_code"))
 
 
-def exchange_daily_activity(current: DataFrame, listings: DataFrame, exchanges: DataFrame) -> DataFrame:
+def exchange_daily_activity(current: DataFrame, listings: DataFrame, exchanges: DataFrame,
+                            broadcast_dims: bool = False) -> DataFrame:
     """Per (exchange, date): symbols with a bar and their total volume.
 
     Bars whose symbol has no listing are left out.  The symbol->exchange map
-    and the exchanges table are dimension-sized; AQE broadcasts them once
-    their measured size is under the broadcast threshold.
+    (at most one row per listing) and the exchanges table are broadcast when
+    the caller has proved them small (``broadcast_dims``); otherwise AQE
+    chooses the joins from measured sizes.
     """
-    ex = exchanges.select("exchange_code", "exchange_name", "currency")
-    return (current.join(symbol_exchanges(listings), "symbol", "inner")
+    ex = maybe_broadcast(exchanges.select("exchange_code", "exchange_name", "currency"), broadcast_dims)
+    return (current.join(maybe_broadcast(symbol_exchanges(listings), broadcast_dims), "symbol", "inner")
             .groupBy("exchange_code", "date")
             .agg(F.count(F.lit(1)).alias("symbols"), F.sum("daily_volume").alias("total_volume"))
             .join(ex, "exchange_code", "left")
             .select("exchange_code", "date", "exchange_name", "currency", "symbols", "total_volume"))
 
 
-def mean_volume_by_exchange(staged: DataFrame, listings: DataFrame) -> DataFrame:
+def mean_volume_by_exchange(staged: DataFrame, listings: DataFrame, broadcast_dims: bool = False) -> DataFrame:
     """Mean daily volume per exchange over every staged row as loaded.
 
     Rows are first reduced to one partial (count, exact decimal sum) per
@@ -91,7 +94,7 @@ def mean_volume_by_exchange(staged: DataFrame, listings: DataFrame) -> DataFrame
     per_symbol = (staged.groupBy("symbol")
                   .agg(F.count("daily_volume").alias("_n"),
                        F.sum(F.col("daily_volume").cast("decimal(38,0)")).alias("_s")))
-    return (per_symbol.join(symbol_exchanges(listings), "symbol", "left")
+    return (per_symbol.join(maybe_broadcast(symbol_exchanges(listings), broadcast_dims), "symbol", "left")
             .groupBy("exchange_code")
             .agg(F.sum("_n").alias("bars"), F.sum("_s").alias("_total"))
             .select("exchange_code", F.col("bars").cast("bigint").alias("bars"),

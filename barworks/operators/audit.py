@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barworks.functions.columns import has_bar_key, present_text
 from barworks.schemas import RAW_COLUMNS
+from barworks.sources.tables import maybe_broadcast
 
 
 def extract_run_manifest(lines: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def volume_overflow(lines: DataFrame) -> DataFrame:
             .select("extract_run", "line_no", "symbol", "date", "daily_volume"))
 
 
-def stale_symbols(current: DataFrame, listings: DataFrame) -> DataFrame:
+def stale_symbols(current: DataFrame, listings: DataFrame, broadcast_dims: bool = False) -> DataFrame:
     """Listed, not delisted symbols whose latest current bar is older than
     their exchange's latest bar, or that have none: their refresh stopped
     while the exchange kept trading.
@@ -92,7 +93,7 @@ def stale_symbols(current: DataFrame, listings: DataFrame) -> DataFrame:
     exchange before they meet."""
     per_symbol = current.groupBy("symbol").agg(F.max("date").alias("last_date"))
     attributed = listings.groupBy("symbol").agg(F.min_by("exchange_code", "symbol_id").alias("_ex"))
-    per_exchange = (per_symbol.join(attributed, "symbol", "inner")
+    per_exchange = (per_symbol.join(maybe_broadcast(attributed, broadcast_dims), "symbol", "inner")
                     .groupBy(F.col("_ex").alias("exchange_code"))
                     .agg(F.max("last_date").alias("exchange_last_date")))
     active = listings.filter(F.col("delisted_on").isNull()).select("symbol_id", "symbol", "exchange_code")
@@ -103,7 +104,8 @@ def stale_symbols(current: DataFrame, listings: DataFrame) -> DataFrame:
                       F.datediff("exchange_last_date", "last_date").alias("days_behind"))
 
 
-def off_calendar_bars(current: DataFrame, listings: DataFrame, exchanges: DataFrame) -> DataFrame:
+def off_calendar_bars(current: DataFrame, listings: DataFrame, exchanges: DataFrame,
+                      broadcast_dims: bool = False) -> DataFrame:
     """Current bars dated on an ISO weekday their exchange has no sessions
     on (for example a Saturday bar on a Monday-to-Friday exchange).
 
@@ -113,7 +115,8 @@ def off_calendar_bars(current: DataFrame, listings: DataFrame, exchanges: DataFr
     attributed = listings.groupBy("symbol").agg(F.min_by("exchange_code", "symbol_id").alias("exchange_code"))
     cal = exchanges.select("exchange_code", "trading_weekdays")
     iso_day = (F.weekday("date") + 1).cast("int")
-    return (current.join(attributed, "symbol", "inner").join(cal, "exchange_code", "inner")
+    return (current.join(maybe_broadcast(attributed, broadcast_dims), "symbol", "inner")
+            .join(maybe_broadcast(cal, broadcast_dims), "exchange_code", "inner")
             .withColumn("iso_weekday", iso_day)
             .filter(~F.array_contains("trading_weekdays", F.col("iso_weekday")))
             .select("symbol", "date", "exchange_code", "iso_weekday", "daily_close", "batch_id"))

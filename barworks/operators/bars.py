@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barworks.functions.columns import has_bar_key, pick_first
 from barworks.operators.sequence import blocked_lag
+from barworks.sources.tables import maybe_broadcast
 from barworks.schemas import MEASURE_COLUMNS
 
 CURRENT_COLUMNS = ["symbol", "date"] + MEASURE_COLUMNS + ["batch_id", "loaded_at"]
@@ -65,14 +66,14 @@ def symbol_positions(listings: DataFrame) -> DataFrame:
     return listings.groupBy("symbol").agg(F.min("symbol_id").alias("list_position"))
 
 
-def with_table_wide_return(bars: DataFrame, positions: DataFrame) -> DataFrame:
+def with_table_wide_return(bars: DataFrame, positions: DataFrame, broadcast_positions: bool = False) -> DataFrame:
     """Close minus the previous row's close across all symbols.
 
     Order: date, then list position (unlisted symbols after listed ones),
     then symbol.  Computed as a blocked lag with one block per date, so no
     task ever holds more than one date's bars.
     """
-    ranked = (bars.join(positions, "symbol", "left")
+    ranked = (bars.join(maybe_broadcast(positions, broadcast_positions), "symbol", "left")
                   .withColumn("_unlisted", F.col("list_position").isNull()))
     with_prev = blocked_lag(ranked, "daily_close", [], "date",
                             ["_unlisted", "list_position", "symbol"], out="_prev_close")

@@ -40,16 +40,23 @@ def exchanges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "exchanges")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Hint a broadcast only after counting the rows.
+# Largest dimension table (rows) that jobs broadcast; listings-derived maps
+# hold at most one row per listing, a few dozen bytes each.
+MAX_BROADCAST_ROWS = 500_000
 
-    Dimension tables (listings, exchanges) grow with the market, not with
-    the bar volume, but their size is still checked before every broadcast.
-    Above the bound the plain DataFrame is returned and Spark (with AQE's
-    measured sizes) chooses the join.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Prove a dimension table small enough to broadcast by counting it.
+
+    On a plain Parquet table the count is served from file footers.  When
+    the table is larger, callers join without a hint and AQE picks the join
+    from measured sizes (sort-merge with skew splitting beyond the broadcast
+    threshold)."""
+    return df.count() <= max_rows
+
+
+def maybe_broadcast(df: DataFrame, allowed: bool) -> DataFrame:
+    return F.broadcast(df) if allowed else df
 
 
 def spread_for_heavy_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
