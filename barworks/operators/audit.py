@@ -111,7 +111,7 @@ def off_calendar_bars(current: DataFrame, listings: DataFrame, exchanges: DataFr
 
     Bars reach their exchange through the listing with the smallest
     symbol_id for the exact symbol; bars of unlisted symbols or unknown
-    exchanges are not judged."""
+    exchanges are not checked."""
     attributed = listings.groupBy("symbol").agg(F.min_by("exchange_code", "symbol_id").alias("exchange_code"))
     cal = exchanges.select("exchange_code", "trading_weekdays")
     iso_day = (F.weekday("date") + 1).cast("int")

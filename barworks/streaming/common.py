@@ -3,7 +3,7 @@
 Micro-batch writers publish each batch under a folder named after its batch
 id, written to a hidden folder first and renamed into place.  When a batch
 is replayed after a failure (Structured Streaming's at-least-once
-``foreachBatch`` contract), an already published batch is skipped, which
+``foreachBatch`` guarantee), an already published batch is skipped, which
 makes the sink exactly-once.
 """
 

@@ -8,7 +8,7 @@ import pytest
 from barworks.jobs import extracts, loads, staged, streams
 from barworks.schemas import RAW_COLUMNS
 from barworks.sources import tables
-from tests import payload_reference as ref
+from tests import plain_reading as ref
 from tests.compare import _close, _norm, _sort_key, duck_rows, rows_of
 
 FOLDERS = ["sf_small", "odd"]

@@ -9,7 +9,7 @@ from barworks.jobs import payloads as jobs
 from barworks.operators import payloads as pl
 from barworks.schemas import API_RESPONSE_SCHEMA, RAW_COLUMNS
 from barworks.sources import tables
-from tests import payload_reference as ref
+from tests import plain_reading as ref
 from tests.compare import _close, _norm, _sort_key, rows_of
 
 FOLDERS = ["sf_small", "odd"]

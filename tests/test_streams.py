@@ -87,7 +87,7 @@ def test_ingest_stream_equals_sequential_loads(spark, sf_small, tmp_path):
     from barworks.plans.staging import StagingTable
     from barworks.schemas import API_RESPONSE_SCHEMA, RAW_COLUMNS
     from barworks.sources import tables
-    from tests import payload_reference as ref
+    from tests import plain_reading as ref
     from tests.test_loads import _rules
 
     table = pq.read_table(os.path.join(sf_small, "api_responses.parquet")).sort_by("received_at")
