@@ -144,3 +144,45 @@ def test_ingest_stream_equals_sequential_loads(spark, sf_small, tmp_path):
     assert all(all(_close(x, y) for x, y in zip(a, b)) for a, b in zip(g, e))
     dropped = {r.symbol: r.dropped_bars for r in sj.dropped_counts(spark, str(tmp_path / "work")).collect()}
     assert dropped == expected_dropped
+
+
+def test_latest_bar_per_symbol_survives_restart(spark, sf_small, tmp_path):
+    """Responses landing in two phases, with a restart between them, give
+    each symbol's latest bar as if read at once."""
+    from barworks.schemas import API_RESPONSE_SCHEMA
+    from tests import plain_reading as ref
+    from tests.compare import _close, _norm, _sort_key, rows_of
+
+    table = pq.read_table(os.path.join(sf_small, "api_responses.parquet")).sort_by("received_at")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    n = table.num_rows
+    parts = [table.slice(0, n // 2), table.slice(n // 2, n - n // 2)]
+
+    def land(i):
+        path = landing / f"part-{i}.parquet"
+        pq.write_table(parts[i], path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+    def run():
+        stream = file_stream(spark, str(landing), API_RESPONSE_SCHEMA, max_files_per_trigger=1)
+        return sj.latest_bar_per_symbol(spark, stream, str(tmp_path / "table"), str(tmp_path / "ck"))
+
+    land(0)
+    run()
+    land(1)
+    got = rows_of(run())
+
+    best = {}
+    for r in table.to_pylist():
+        for pos, _, bar in ref.bars(r):
+            if bar["date"] is None or bar["symbol"] in (None, ""):
+                continue
+            rank = (bar["date"], r["received_at"], r["response_id"], pos)
+            if bar["symbol"] not in best or rank > best[bar["symbol"]][0]:
+                best[bar["symbol"]] = (rank, bar)
+    want = [tuple(_norm(v) for v in (s, b["date"], b["daily_close"], b["daily_volume"], b["response_id"]))
+            for s, (_, b) in best.items()]
+    got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
+    assert len(got) == len(want)
+    assert all(all(_close(x, y) for x, y in zip(a, b)) for a, b in zip(got, want))
