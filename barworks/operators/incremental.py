@@ -54,16 +54,24 @@ def new_after_global(lines: DataFrame, staged: DataFrame) -> DataFrame:
     return lines.filter(F.col("date").isNotNull() & (F.col("date") > wm))
 
 
-def with_symbol_watermark(lines: DataFrame, staged: DataFrame) -> DataFrame:
-    wms = symbol_watermarks(staged).withColumnRenamed("symbol", "_wm_symbol")
+def with_symbol_watermark(lines: DataFrame, staged: DataFrame, watermarks: DataFrame | None = None) -> DataFrame:
+    """Add each line's symbol watermark (default date for unknown symbols).
+
+    ``watermarks`` (symbol, watermark) may be passed in already computed,
+    for example written once and hinted for broadcast after its size was
+    checked; otherwise it is derived from ``staged``."""
+    if watermarks is None:
+        watermarks = symbol_watermarks(staged)
+    wms = watermarks.withColumnRenamed("symbol", "_wm_symbol")
     joined = lines.join(wms, lines["symbol"] == wms["_wm_symbol"], "left").drop("_wm_symbol")
     return joined.withColumn("watermark", F.coalesce(F.col("watermark"), F.lit(DEFAULT_WATERMARK)))
 
 
-def new_after_symbol_watermark(lines: DataFrame, staged: DataFrame) -> DataFrame:
+def new_after_symbol_watermark(lines: DataFrame, staged: DataFrame,
+                               watermarks: DataFrame | None = None) -> DataFrame:
     """Lines with a usable key dated after their own symbol's watermark."""
     keyed = lines.filter(has_bar_key())
-    return with_symbol_watermark(keyed, staged).filter(F.col("date") > F.col("watermark")).drop("watermark")
+    return with_symbol_watermark(keyed, staged, watermarks).filter(F.col("date") > F.col("watermark")).drop("watermark")
 
 
 def latest_line_per_key(lines: DataFrame) -> DataFrame:
@@ -109,10 +117,12 @@ def upsert(lines: DataFrame, staged: DataFrame) -> DataFrame:
     return merged.select(*cols, "source", "version_at")
 
 
-def late_lines(lines: DataFrame, staged: DataFrame) -> DataFrame:
+def late_lines(lines: DataFrame, staged: DataFrame, watermarks: DataFrame | None = None) -> DataFrame:
     """Lines at or before their symbol's watermark that still carry news:
     keys staging lacks ('missing') or closes that differ ('corrected')."""
-    wms = symbol_watermarks(staged).withColumnRenamed("symbol", "_wm_symbol")
+    if watermarks is None:
+        watermarks = symbol_watermarks(staged)
+    wms = watermarks.withColumnRenamed("symbol", "_wm_symbol")
     keyed = lines.filter(has_bar_key())
     old = (keyed.join(wms, keyed["symbol"] == wms["_wm_symbol"], "inner")
            .filter(F.col("date") <= F.col("watermark")).drop("_wm_symbol", "watermark"))

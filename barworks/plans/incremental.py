@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from barworks.operators import incremental as inc
 from barworks.plans.staging import StagingTable, path_exists, rename
+from barworks.sources.tables import fits_broadcast, maybe_broadcast
 from barworks.schemas import MEASURE_COLUMNS, RAW_COLUMNS
 
 INCREMENTAL_COLUMNS = ["symbol", "date", "extract_run", "line_no"] + MEASURE_COLUMNS + ["daily_return"]
@@ -31,11 +32,28 @@ def _write_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def written_watermarks(spark: SparkSession, staged: DataFrame, path: str) -> DataFrame:
+    """Per-symbol watermarks computed once, written, and hinted for broadcast
+    when their row count (read from Parquet footers) is proven small.
+
+    Joining the large, symbol-skewed line table to a broadcast watermark
+    table needs no shuffle of the lines at all; above the bound the plain
+    table is returned and AQE picks the join."""
+    if not path_exists(spark, path):
+        inc.symbol_watermarks(staged).write.parquet(path)
+    wms = spark.read.parquet(path)
+    return maybe_broadcast(wms, fits_broadcast(wms))
+
+
 def incremental_load(spark: SparkSession, lines: DataFrame, staging: StagingTable, work_dir: str,
                      loaded_at: _dt.datetime | None = None) -> DataFrame:
-    """Per-symbol incremental load with returns that continue staging."""
+    """Per-symbol incremental load with returns that continue staging.
+
+    The watermarks are written under the work folder with the batch, so a
+    retry of the batch reuses them."""
     staged = staging.read()
-    kept = inc.latest_line_per_key(inc.new_after_symbol_watermark(lines, staged))
+    wms = written_watermarks(spark, staged, f"{work_dir.rstrip('/')}/watermarks")
+    kept = inc.latest_line_per_key(inc.new_after_symbol_watermark(lines, staged, wms))
     with_returns = inc.continue_returns(kept, staged).select(*INCREMENTAL_COLUMNS, *[
         c for c in RAW_COLUMNS if c not in INCREMENTAL_COLUMNS])
     batch = _write_once(spark, with_returns, f"{work_dir.rstrip('/')}/batch")
