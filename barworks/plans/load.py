@@ -11,8 +11,9 @@
 6. refresh the aggregate tables.
 
 The accepted rows are written before the append, and the returned frame
-reads that copy: it does not change when staging moves on, and a retry of
-the same batch can reuse it instead of recomputing against new watermarks.
+reads that copy: it does not change when staging moves on.  ``work_dir``
+belongs to one batch: running again with the same folder is a retry and
+reuses the watermarks the batch first computed.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from barworks.operators.incremental import symbol_watermarks
 from barworks.operators.payloads import latest_usable, payload_bars, validate
 from barworks.operators.quality import quality_gate, with_broken_rules
 from barworks.plans.concurrent import run_all
+from barworks.plans.incremental import written_watermarks
 from barworks.plans.refresh import refresh_aggregates
 from barworks.plans.staging import StagingTable, write_split
 from barworks.schemas import DEFAULT_WATERMARK, RAW_COLUMNS
@@ -83,6 +85,10 @@ def load_to_staging(spark: SparkSession, responses: DataFrame, staging: StagingT
     work_dir = work_dir.rstrip("/")
     failures = validate(responses).filter(F.col("status") != "ok")
     staged = staging.read()
+    if watermarks is None:
+        # Computed once for this load and broadcast when proven small; the
+        # candidates and the dropped-bar report share them.
+        watermarks = written_watermarks(spark, staged, f"{work_dir}/watermarks")
     candidates = load_candidates(responses, staged, watermarks)
     side = [lambda: failures.write.mode("overwrite").parquet(f"{work_dir}/failed_responses")]
     if record_dropped:
