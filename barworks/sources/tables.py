@@ -69,7 +69,12 @@ def spread_for_heavy_rows(df: DataFrame, min_partitions: int | None = None) -> D
     extra shuffle.
     """
     try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        spark = df.sparkSession
+        # At most as many partitions as a shuffle of this session would use:
+        # enough to occupy the cores without thousands of tiny tasks on a
+        # large cluster.
+        shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        target = min_partitions or min(spark.sparkContext.defaultParallelism, shuffle)
         current = df.rdd.getNumPartitions()
     except Exception:
         # Sessions without RDD access (remote clients) keep the scan as it is.
