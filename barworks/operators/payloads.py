@@ -183,7 +183,12 @@ def after_cutoff(bars: DataFrame, cutoff) -> DataFrame:
 
 
 def keyed(bars: DataFrame) -> DataFrame:
-    return bars.filter(F.col("date").isNotNull() & present_text("symbol"))
+    """Bars with a date and a symbol that is neither NULL nor ''.
+
+    The symbol comes from the parsed metadata; a plain filter on it would be
+    pushed below the parse and parse every body again, so it goes through
+    ``keep_where``."""
+    return keep_where(bars, F.col("date").isNotNull() & present_text("symbol"))
 
 
 def response_failure_summary(responses: DataFrame) -> DataFrame:

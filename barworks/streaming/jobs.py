@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from barworks.functions.columns import has_bar_key, pick_first
 from barworks.operators import quality
 from barworks.operators.incremental import symbol_watermarks
-from barworks.operators.payloads import payload_bars
+from barworks.operators.payloads import keyed, payload_bars
 from barworks.plans import load as load_plan
 from barworks.plans.staging import StagingTable, list_subfolders, path_exists
 from barworks.plans.transform import TRANSFORMED_SCHEMA, with_run_return
@@ -56,7 +56,7 @@ def latest_bar_per_symbol(spark: SparkSession, responses: DataFrame, table_root:
     The latest bar is a streaming ``max`` over (date, received_at,
     response_id, position in body): state holds one row per symbol, and
     each micro-batch's changed symbols are merged into the table by key."""
-    bars = payload_bars(responses).filter(has_bar_key())
+    bars = keyed(payload_bars(responses))
     best = bars.groupBy("symbol").agg(F.max(F.struct(
         "date", "received_at", "response_id", "_pos", "daily_close", "daily_volume")).alias("b"))
     updates_cols = [F.col("symbol"), F.col("b.date").alias("date"), F.col("b.daily_close").alias("daily_close"),

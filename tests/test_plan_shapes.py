@@ -46,3 +46,13 @@ def test_pruned_scan_for_narrow_reports(spark, sf_small):
 def test_csv_scan_reads_with_fixed_schema(spark, sf_small):
     plan = _plan(loads.raw_csv_roundtrip(spark, sf_small))
     assert "csv" in plan.lower()
+
+
+def test_each_body_is_parsed_once(spark, sf_small):
+    from barworks.operators import payloads as pl
+    responses = tables.api_responses(spark, sf_small)
+    for df in [payloads.payload_returns_by_symbol(spark, sf_small), pl.keyed(pl.payload_bars(responses)),
+               pl.value_faults(responses), pl.metadata(responses), pl.symbol_mismatches(responses)]:
+        plan = _plan(df)
+        assert plan.count("from_json(StructField") <= 1
+        assert plan.count("jsonObjectKeys") == 1
