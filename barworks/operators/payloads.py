@@ -70,6 +70,15 @@ def validate(responses: DataFrame) -> DataFrame:
             .select("response_id", "request_symbol", "status", "series_size"))
 
 
+def validation_failures(responses: DataFrame) -> DataFrame:
+    """The responses whose status is not 'ok', with their status.
+
+    Filtered with ``keep_where``: a plain filter on the status would be
+    pushed below the validation and parse every body again."""
+    checked = validate(responses)
+    return keep_where(checked, F.col("status") != "ok")
+
+
 def _meta_value(field: str) -> Column:
     key, default = META_FIELDS[field]
     return F.when(F.map_contains_key(F.col("_meta"), F.lit(key)), F.col("_meta")[key]).otherwise(F.lit(default))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barworks.operators.payloads import after_cutoff, payload_bars, validate, value_faults
+from barworks.operators.payloads import after_cutoff, payload_bars, validate, validation_failures, value_faults
 from barworks.schemas import DEFAULT_CUTOFF, RAW_COLUMNS
 from barworks.sources.files import write_raw_csv
 
@@ -51,7 +51,7 @@ def run_extract(responses: DataFrame, out_path: str, cutoff: _dt.date = DEFAULT_
     once into a Parquet copy there, and the CSV and the returned frame both
     read that copy."""
     report = validate(responses)
-    failures = report.filter(F.col("status") != "ok")
+    failures = validation_failures(responses)
     if not lenient:
         bad = strict_faults(responses, cutoff).limit(5).collect()
         if bad:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barworks.operators.incremental import symbol_watermarks
-from barworks.operators.payloads import latest_usable, payload_bars, validate
+from barworks.operators.payloads import latest_usable, payload_bars, validation_failures
 from barworks.operators.quality import quality_gate, with_broken_rules
 from barworks.plans.concurrent import run_all
 from barworks.plans.incremental import written_watermarks
@@ -83,7 +83,7 @@ def load_to_staging(spark: SparkSession, responses: DataFrame, staging: StagingT
                     loaded_at: _dt.datetime | None = None, record_dropped: bool = False,
                     watermarks: DataFrame | None = None) -> LoadResult:
     work_dir = work_dir.rstrip("/")
-    failures = validate(responses).filter(F.col("status") != "ok")
+    failures = validation_failures(responses)
     staged = staging.read()
     if watermarks is None:
         # Computed once for this load and broadcast when proven small; the
