@@ -10,7 +10,7 @@ from barworks.operators import aggregates as agg
 from barworks.operators import approx, audit, bars, incremental, quality
 from barworks.schemas import DEFAULT_WATERMARK, RAW_COLUMNS
 from barworks.sources import tables
-from barworks.plans.staging import path_exists
+from barworks.sources.publish import path_exists
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from barworks.operators.payloads import after_cutoff, payload_bars, validate, validation_failures, value_faults
 from barworks.schemas import DEFAULT_CUTOFF, RAW_COLUMNS
 from barworks.sources.files import write_raw_csv
+from barworks.sources.publish import publish_replacing, write_once
 
 
 class MalformedPayloadError(ValueError):
@@ -59,9 +60,9 @@ def run_extract(responses: DataFrame, out_path: str, cutoff: _dt.date = DEFAULT_
             raise MalformedPayloadError(f"malformed values, nothing written: {shown}")
     bars = extract_bars(responses, cutoff)
     if work_path:
-        bars.write.mode("overwrite").parquet(work_path)
-        bars = responses.sparkSession.read.parquet(work_path)
+        bars = write_once(bars, work_path)
     write_raw_csv(bars, out_path)
     if report_path:
-        failures.write.mode("overwrite").parquet(report_path)
+        publish_replacing(responses.sparkSession, lambda folder: failures.write.mode("error").parquet(folder),
+                          report_path)
     return ExtractResult(bars=bars, report=report, failures=failures)

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barworks.operators import incremental as inc
-from barworks.plans.staging import StagingTable, path_exists, rename
+from barworks.plans.staging import StagingTable
+from barworks.sources.publish import rename
+from barworks.sources.publish import publish_replacing, write_once
 from barworks.sources.tables import fits_broadcast, maybe_broadcast
 from barworks.schemas import MEASURE_COLUMNS, RAW_COLUMNS
 
@@ -25,11 +27,7 @@ INCREMENTAL_COLUMNS = ["symbol", "date", "extract_run", "line_no"] + MEASURE_COL
 
 def _write_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` unless a previous attempt already did."""
-    if not path_exists(spark, path):
-        tmp = path.rstrip("/") + ".inprogress"
-        df.write.mode("overwrite").parquet(tmp)
-        rename(spark, tmp, path)
-    return spark.read.parquet(path)
+    return write_once(df, path)
 
 
 def written_watermarks(spark: SparkSession, staged: DataFrame, path: str) -> DataFrame:
@@ -39,9 +37,7 @@ def written_watermarks(spark: SparkSession, staged: DataFrame, path: str) -> Dat
     Joining the large, symbol-skewed line table to a broadcast watermark
     table needs no shuffle of the lines at all; above the bound the plain
     table is returned and AQE picks the join."""
-    if not path_exists(spark, path):
-        inc.symbol_watermarks(staged).write.parquet(path)
-    wms = spark.read.parquet(path)
+    wms = write_once(inc.symbol_watermarks(staged), path)
     return maybe_broadcast(wms, fits_broadcast(wms))
 
 
@@ -98,10 +94,11 @@ def backfill(spark: SparkSession, lines: DataFrame, staging: StagingTable, work_
 
 
 def write_if_nonempty(batch: DataFrame, target: str) -> bool:
-    """Replace ``target`` with ``batch`` only when the batch has rows."""
+    """Replace ``target`` with ``batch`` only when the batch has rows (the
+    old folder is renamed aside, not deleted)."""
     if batch.isEmpty():
         return False
-    batch.write.mode("overwrite").parquet(target)
+    publish_replacing(batch.sparkSession, lambda folder: batch.write.mode("error").parquet(folder), target)
     return True
 
 

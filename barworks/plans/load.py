@@ -32,6 +32,7 @@ from barworks.plans.incremental import written_watermarks
 from barworks.plans.refresh import refresh_aggregates
 from barworks.plans.staging import StagingTable, write_split
 from barworks.schemas import DEFAULT_WATERMARK, RAW_COLUMNS
+from barworks.sources.publish import write_once
 
 
 class QualityGateError(RuntimeError):
@@ -90,10 +91,9 @@ def load_to_staging(spark: SparkSession, responses: DataFrame, staging: StagingT
         # candidates and the dropped-bar report share them.
         watermarks = written_watermarks(spark, staged, f"{work_dir}/watermarks")
     candidates = load_candidates(responses, staged, watermarks)
-    side = [lambda: failures.write.mode("overwrite").parquet(f"{work_dir}/failed_responses")]
+    side = [lambda: write_once(failures, f"{work_dir}/failed_responses")]
     if record_dropped:
-        side.append(lambda: dropped_late_bars(responses, staged, watermarks).write.mode("overwrite")
-                    .parquet(f"{work_dir}/dropped"))
+        side.append(lambda: write_once(dropped_late_bars(responses, staged, watermarks), f"{work_dir}/dropped"))
     if quarantine_mode:
         # Rules are evaluated once; the accepted rows and the quarantine are
         # the two partitions of one write.
@@ -113,9 +113,8 @@ def load_to_staging(spark: SparkSession, responses: DataFrame, staging: StagingT
         gate = quality_gate(candidates.withColumn("_batch", F.lit(0)), ["_batch"]).first()
         if gate is not None and not gate["passed"]:
             raise QualityGateError(f"rule {gate['failed_rule']} broken {gate['violations']} times; nothing staged")
-        candidates.select("response_id", *RAW_COLUMNS).write.mode("overwrite").parquet(f"{work_dir}/accepted")
+        accepted = write_once(candidates.select("response_id", *RAW_COLUMNS), f"{work_dir}/accepted")
         quarantined = None
-        accepted = spark.read.parquet(f"{work_dir}/accepted")
     batch_id = None
     refreshed = None
     if not accepted.isEmpty():

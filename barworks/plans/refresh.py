@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from barworks.operators import aggregates as agg
 from barworks.operators.bars import current_bars
 from barworks.plans.concurrent import run_all
-from barworks.plans.staging import rename
+from barworks.sources.publish import rename
 
 AGGREGATE_TABLES = ["market_summary", "weekly_bars", "monthly_bars", "yearly_bars", "symbol_summary", "daily_trend"]
 

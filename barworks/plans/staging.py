@@ -17,34 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barworks.schemas import RAW_COLUMNS, STAGED_BAR_SCHEMA
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    parent = d.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(s, d):
-        raise RuntimeError(f"could not publish {src} as {dst}")
-
-
-def list_subfolders(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+from barworks.sources.publish import list_subfolders, path_exists, rename
 
 
 def write_split(df: DataFrame, outcome, root: str, names: tuple[str, str] = ("passed", "quarantine")) -> dict:
@@ -56,7 +29,11 @@ def write_split(df: DataFrame, outcome, root: str, names: tuple[str, str] = ("pa
     rows."""
     spark = df.sparkSession
     labelled = df.withColumn("outcome", F.when(outcome, F.lit(names[1])).otherwise(F.lit(names[0])))
-    labelled.write.mode("error").partitionBy("outcome").parquet(root)
+    if not path_exists(spark, root):
+        # A retry finds the split already published and reuses it.
+        incoming = f"{root.rstrip('/')}.incoming-{uuid.uuid4().hex}"
+        labelled.write.mode("error").partitionBy("outcome").parquet(incoming)
+        rename(spark, incoming, root)
     out = {}
     for name in names:
         path = f"{root.rstrip('/')}/outcome={name}"

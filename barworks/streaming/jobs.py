@@ -18,7 +18,8 @@ from barworks.operators import quality
 from barworks.operators.incremental import symbol_watermarks
 from barworks.operators.payloads import keyed, payload_bars
 from barworks.plans import load as load_plan
-from barworks.plans.staging import StagingTable, list_subfolders, path_exists
+from barworks.plans.staging import StagingTable
+from barworks.sources.publish import list_subfolders, path_exists
 from barworks.plans.transform import TRANSFORMED_SCHEMA, with_run_return
 from barworks.schemas import RAW_COLUMNS
 from barworks.sources.files import read_raw_csv

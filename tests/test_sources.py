@@ -60,3 +60,16 @@ def test_failed_append_leaves_no_batch(spark, tmp_path):
         pass
     assert staging.committed_batches() == []
     assert staging.read().count() == 0
+
+
+def test_replacing_a_folder_keeps_the_old_one(spark, tmp_path):
+    from barworks.sources.publish import publish_replacing, write_once
+    target = str(tmp_path / "out")
+    publish_replacing(spark, lambda f: spark.range(3).write.mode("error").parquet(f), target)
+    publish_replacing(spark, lambda f: spark.range(5).write.mode("error").parquet(f), target)
+    assert spark.read.parquet(target).count() == 5
+    kept = [p for p in tmp_path.iterdir() if p.name.startswith("out.replaced-")]
+    assert len(kept) == 1 and spark.read.parquet(str(kept[0])).count() == 3
+    first = write_once(spark.range(2), str(tmp_path / "once"))
+    again = write_once(spark.range(9), str(tmp_path / "once"))
+    assert first.count() == again.count() == 2
