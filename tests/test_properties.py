@@ -16,7 +16,9 @@ from tests.compare import _close, _norm, _sort_key, rows_of
 
 def _render(bars):
     """One service document per symbol, measures as text (a Spark job)."""
-    fmt = lambda c: F.format_string("%.4f", F.col(c))
+    def fmt(c):
+        return F.format_string("%.4f", F.col(c))
+
     entry = F.to_json(F.create_map(
         F.lit("1. open"), fmt("daily_open"), F.lit("2. high"), fmt("daily_high"),
         F.lit("3. low"), fmt("daily_low"), F.lit("4. close"), fmt("daily_close"),
