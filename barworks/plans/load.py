@@ -8,7 +8,8 @@
    load (gate mode, nothing is staged);
 5. write the accepted rows once, append them to staging as one batch with a
    new batch id and load time, all or nothing;
-6. refresh the aggregate tables.
+6. refresh the aggregate tables: rebuilt from staging, or, given the
+   previous refresh, recomputed for the batch's symbols only.
 
 The accepted rows are written before the append, and the returned frame
 reads that copy: it does not change when staging moves on.  ``work_dir``
@@ -29,7 +30,7 @@ from barworks.operators.payloads import latest_usable, payload_bars, validation_
 from barworks.operators.quality import quality_gate, with_broken_rules
 from barworks.plans.concurrent import run_all
 from barworks.plans.incremental import written_watermarks
-from barworks.plans.refresh import refresh_aggregates
+from barworks.plans.refresh import refresh_aggregates, refresh_changed
 from barworks.plans.staging import StagingTable, write_split
 from barworks.schemas import DEFAULT_WATERMARK, RAW_COLUMNS
 from barworks.sources.publish import write_once
@@ -82,7 +83,7 @@ def dropped_late_bars(responses: DataFrame, staged: DataFrame, watermarks: DataF
 def load_to_staging(spark: SparkSession, responses: DataFrame, staging: StagingTable, work_dir: str,
                     quarantine_mode: bool = True, refresh_root: str | None = None,
                     loaded_at: _dt.datetime | None = None, record_dropped: bool = False,
-                    watermarks: DataFrame | None = None) -> LoadResult:
+                    watermarks: DataFrame | None = None, previous_refresh: str | None = None) -> LoadResult:
     work_dir = work_dir.rstrip("/")
     failures = validation_failures(responses)
     staged = staging.read()
@@ -119,7 +120,11 @@ def load_to_staging(spark: SparkSession, responses: DataFrame, staging: StagingT
     refreshed = None
     if not accepted.isEmpty():
         batch_id = staging.append(accepted, loaded_at=loaded_at)
-        if refresh_root:
+        if refresh_root and previous_refresh:
+            # Only the symbols of this batch are recomputed.
+            refreshed = refresh_changed(spark, previous_refresh, staging.read(), staging.batch(batch_id),
+                                        refresh_root)
+        elif refresh_root:
             refreshed = refresh_aggregates(spark, staging.read(), refresh_root)
     return LoadResult(accepted=accepted, quarantined=quarantined, failures=failures,
                       batch_id=batch_id, refreshed=refreshed)

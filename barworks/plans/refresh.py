@@ -5,6 +5,11 @@ built from that written copy, which cuts the lineage and avoids repeating
 the latest-version shuffle for each table.  All tables are built in a
 hidden folder and published together by one rename, so readers never see a
 half-refreshed set.
+
+``refresh_changed`` produces the same tables from the previous refresh and
+one new staging batch: only the symbols the batch touches are recomputed,
+and the per-date market summary is corrected by those symbols' old and new
+contributions.
 """
 
 from __future__ import annotations
@@ -15,12 +20,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barworks.functions.columns import count_where, has_bar_key
 from barworks.operators import aggregates as agg
-from barworks.operators.bars import current_bars
+from barworks.operators.bars import current_bars, with_symbol_return
 from barworks.plans.concurrent import run_all
-from barworks.sources.publish import rename
+from barworks.sources.publish import rename, write_once
+from barworks.sources.tables import fits_broadcast, maybe_broadcast
 
 AGGREGATE_TABLES = ["market_summary", "weekly_bars", "monthly_bars", "yearly_bars", "symbol_summary", "daily_trend"]
+SYMBOL_TABLES = ["weekly_bars", "monthly_bars", "yearly_bars", "symbol_summary", "daily_trend"]
+# Per date, how many current bars carry a volume: lets a later refresh tell
+# a zero total from an all-NULL one when it adjusts the market summary.
+VOLUME_BARS_TABLE = "market_volume_bars"
 
 
 def build_aggregates(current: DataFrame, trend_n: int = 5) -> dict[str, DataFrame]:
@@ -40,16 +51,86 @@ def refresh_aggregates(spark: SparkSession, staged: DataFrame, root: str, trend_
     building = f"{root}/_building-{uuid.uuid4().hex}"
     current_bars(staged).write.mode("error").parquet(f"{building}/current_bars")
     current = spark.read.parquet(f"{building}/current_bars")
+    tables = build_aggregates(current, trend_n)
+    tables[VOLUME_BARS_TABLE] = current.groupBy("date").agg(F.count("daily_volume").alias("volume_bars"))
+    _write_all(tables, building)
+    return _publish(spark, building, root)
+
+
+def _write_all(tables: dict[str, DataFrame], building: str) -> None:
     run_all([
         (lambda df=df, name=name: df.write.mode("error").parquet(f"{building}/{name}"))
-        for name, df in build_aggregates(current, trend_n).items()
+        for name, df in tables.items()
     ])
+
+
+def _publish(spark: SparkSession, building: str, root: str) -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     published = f"{root}/refresh-{stamp}"
     rename(spark, building, published)
     return published
 
 
+def _market_contributions(bars: DataFrame) -> DataFrame:
+    """Per date, what a set of symbols' current bars add to the summary."""
+    r = F.col("daily_return")
+    return (with_symbol_return(bars).groupBy("date")
+            .agg(F.count(F.lit(1)).alias("symbols"),
+                 F.coalesce(F.sum("daily_volume"), F.lit(0)).alias("volume"),
+                 F.count("daily_volume").alias("volume_bars"),
+                 count_where(r > 0).alias("rose"),
+                 count_where(r < 0).alias("fell"),
+                 count_where(r == 0).alias("unchanged"),
+                 count_where(r.isNull()).alias("first_bars")))
+
+
+def refresh_changed(spark: SparkSession, previous: str, staged: DataFrame, batch: DataFrame,
+                    root: str, trend_n: int = 5) -> str:
+    """Publish the refresh that ``refresh_aggregates`` would give after
+    ``batch`` was appended to ``staged``, starting from the ``previous``
+    published refresh.
+
+    Only symbols present in the batch change: their current bars and every
+    per-symbol table are recomputed from their staged rows, the others are
+    copied.  The market summary is the previous one minus the changed
+    symbols' old per-date contributions plus their new ones.  ``staged`` is
+    the staging table including the batch.
+    """
+    root = root.rstrip("/")
+    previous = previous.rstrip("/")
+    building = f"{root}/_building-{uuid.uuid4().hex}"
+    changed = write_once(batch.filter(has_bar_key()).select("symbol").distinct(), f"{building}/_changed_symbols")
+    changed = maybe_broadcast(changed, fits_broadcast(changed))
+
+    def prev(name: str) -> DataFrame:
+        return spark.read.parquet(f"{previous}/{name}")
+
+    fresh = write_once(current_bars(staged.join(changed, "symbol", "left_semi")), f"{building}/_changed_current")
+    old = prev("current_bars").join(changed, "symbol", "left_semi")
+    prev("current_bars").join(changed, "symbol", "left_anti").unionByName(fresh) \
+        .write.mode("error").parquet(f"{building}/current_bars")
+
+    rebuilt = build_aggregates(fresh, trend_n)
+    tables = {name: prev(name).join(changed, "symbol", "left_anti").unionByName(rebuilt[name])
+              for name in SYMBOL_TABLES}
+
+    base = prev("market_summary").join(prev(VOLUME_BARS_TABLE), "date", "full")
+    minus = _market_contributions(old)
+    plus = _market_contributions(fresh)
+    counts = ["symbols", "volume_bars", "rose", "fell", "unchanged", "first_bars"]
+    parts = (base.select("date", *counts, F.coalesce(F.col("total_volume"), F.lit(0)).alias("volume"))
+             .unionByName(minus.select("date", *[(-F.col(c)).alias(c) for c in counts], (-F.col("volume")).alias("volume")))
+             .unionByName(plus.select("date", *counts, "volume")))
+    summed = parts.groupBy("date").agg(*[F.sum(c).alias(c) for c in counts + ["volume"]]).filter(F.col("symbols") > 0)
+    tables["market_summary"] = summed.select(
+        "date", F.col("symbols").cast("bigint").alias("symbols"),
+        F.when(F.col("volume_bars") > 0, F.col("volume")).cast("bigint").alias("total_volume"),
+        *[F.col(c).cast("bigint").alias(c) for c in ["rose", "fell", "unchanged", "first_bars"]])
+    tables[VOLUME_BARS_TABLE] = summed.select("date", F.col("volume_bars").cast("bigint").alias("volume_bars"))
+    _write_all(tables, building)
+    return _publish(spark, building, root)
+
+
 def refresh_manifest(spark: SparkSession, published: str) -> DataFrame:
     """Row count of every table of a published refresh."""
     parts = []

@@ -16,7 +16,7 @@ from barworks.plans import transform as transform_plan
 from barworks.plans.staging import StagingTable
 from barworks.schemas import RAW_COLUMNS
 from barworks.sources import files, tables
-from tests.compare import rows_of
+from tests.compare import _close, _sort_key, rows_of
 
 
 def test_incremental_load_rerun_adds_nothing(spark, sf_small, tmp_path):
@@ -125,3 +125,39 @@ def test_load_appends_then_rerun_adds_nothing(spark, sf_small, tmp_path):
     assert second.accepted.count() == 0 and second.batch_id is None
     manifest = {r.table_name: r.rows for r in refresh_plan.refresh_manifest(spark, first.refreshed).collect()}
     assert set(manifest) == {"current_bars", *refresh_plan.AGGREGATE_TABLES}
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd"])
+def test_changed_refresh_equals_full_rebuild(spark, request, folder, tmp_path):
+    d = request.getfixturevalue(folder)
+    lines = tables.bar_extracts(spark, d)
+    staging = StagingTable(spark, str(tmp_path / "staging"), base=tables.staged_bars(spark, d))
+    before = refresh_plan.refresh_aggregates(spark, staging.read(), str(tmp_path / "full0"))
+    run = lines.agg(F.max("extract_run")).first()[0]
+    batch_id = staging.append(lines.filter(F.col("extract_run") == run), loaded_at=dt.datetime(2031, 1, 1))
+    batch = staging.batch(batch_id)
+    full = refresh_plan.refresh_aggregates(spark, staging.read(), str(tmp_path / "full1"))
+    changed = refresh_plan.refresh_changed(spark, before, staging.read(), batch, str(tmp_path / "inc"))
+    for name in ["current_bars", *refresh_plan.AGGREGATE_TABLES, refresh_plan.VOLUME_BARS_TABLE]:
+        want = spark.read.parquet(f"{full}/{name}")
+        got = spark.read.parquet(f"{changed}/{name}").select(*want.columns)
+        a = sorted(rows_of(got), key=_sort_key)
+        b = sorted(rows_of(want), key=_sort_key)
+        assert len(a) == len(b), name
+        for x, y in zip(a, b):
+            assert all(_close(u, v) for u, v in zip(x, y)), (name, x, y)
+
+
+def test_load_with_previous_refresh_matches_full_rebuild(spark, sf_small, tmp_path):
+    responses = tables.api_responses(spark, sf_small)
+    staging = StagingTable(spark, str(tmp_path / "staging"), base=tables.staged_bars(spark, sf_small))
+    before = refresh_plan.refresh_aggregates(spark, staging.read(), str(tmp_path / "agg0"))
+    result = load_plan.load_to_staging(spark, responses, staging, str(tmp_path / "w"),
+                                       refresh_root=str(tmp_path / "agg1"), previous_refresh=before)
+    full = refresh_plan.refresh_aggregates(spark, staging.read(), str(tmp_path / "agg2"))
+    for name in ["market_summary", "symbol_summary"]:
+        got = spark.read.parquet(f"{result.refreshed}/{name}")
+        want = spark.read.parquet(f"{full}/{name}").select(*got.columns)
+        a, b = sorted(rows_of(got), key=_sort_key), sorted(rows_of(want), key=_sort_key)
+        assert len(a) == len(b)
+        assert all(all(_close(u, v) for u, v in zip(x, y)) for x, y in zip(a, b))
