@@ -24,7 +24,7 @@ from barworks.functions.columns import count_where, has_bar_key
 from barworks.operators import aggregates as agg
 from barworks.operators.bars import current_bars, with_symbol_return
 from barworks.plans.concurrent import run_all
-from barworks.sources.publish import rename, write_once
+from barworks.sources.publish import list_subfolders, rename, write_once
 from barworks.sources.tables import fits_broadcast, maybe_broadcast
 
 AGGREGATE_TABLES = ["market_summary", "weekly_bars", "monthly_bars", "yearly_bars", "symbol_summary", "daily_trend"]
@@ -131,6 +131,12 @@ def refresh_changed(spark: SparkSession, previous: str, staged: DataFrame, batch
     return _publish(spark, building, root)
 
 
+def latest_refresh(spark: SparkSession, root: str) -> str | None:
+    """The newest published refresh under ``root``, if any."""
+    names = sorted(n for n in list_subfolders(spark, root) if n.startswith("refresh-"))
+    return f"{root.rstrip('/')}/{names[-1]}" if names else None
+
+
 def refresh_manifest(spark: SparkSession, published: str) -> DataFrame:
     """Row count of every table of a published refresh."""
     parts = []

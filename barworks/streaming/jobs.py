@@ -18,6 +18,7 @@ from barworks.operators import quality
 from barworks.operators.incremental import symbol_watermarks
 from barworks.operators.payloads import keyed, payload_bars
 from barworks.plans import load as load_plan
+from barworks.plans.refresh import latest_refresh
 from barworks.plans.staging import StagingTable
 from barworks.sources.publish import list_subfolders, path_exists
 from barworks.plans.transform import TRANSFORMED_SCHEMA, with_run_return
@@ -137,7 +138,9 @@ def ingest_payloads(spark: SparkSession, responses: DataFrame, staging: StagingT
     when the stream started (written once) combined with the rows this
     stream appended since, so a micro-batch never rescans all of staging.
     A replayed micro-batch sees its own appended rows in that combination,
-    so it appends nothing twice."""
+    so it appends nothing twice.  With ``refresh_root`` each micro-batch
+    refreshes the aggregates for its own symbols, starting from the newest
+    published refresh (the first one is a full rebuild)."""
     initial = f"{work_root.rstrip('/')}/_initial_watermarks"
     if not path_exists(spark, initial):
         base = staging.base if staging.base is not None else staging.appended()
@@ -147,9 +150,10 @@ def ingest_payloads(spark: SparkSession, responses: DataFrame, staging: StagingT
         added = symbol_watermarks(staging.appended())
         wms = (spark.read.parquet(initial).unionByName(added)
                .groupBy("symbol").agg(F.max("watermark").alias("watermark")))
+        previous = latest_refresh(spark, refresh_root) if refresh_root else None
         load_plan.load_to_staging(spark, df, staging, f"{work_root}/batch={batch_id}",
                                   quarantine_mode=True, refresh_root=refresh_root, record_dropped=True,
-                                  watermarks=wms)
+                                  watermarks=wms, previous_refresh=previous)
 
     run_available(responses.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint))
 

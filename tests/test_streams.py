@@ -186,3 +186,34 @@ def test_latest_bar_per_symbol_survives_restart(spark, sf_small, tmp_path):
     got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
     assert len(got) == len(want)
     assert all(all(_close(x, y) for x, y in zip(a, b)) for a, b in zip(got, want))
+
+
+def test_ingest_with_refresh_keeps_aggregates_current(spark, sf_small, tmp_path):
+    """Each micro-batch refreshes its own symbols; the last refresh equals a
+    full rebuild of the final staging table."""
+    from barworks.plans import refresh as refresh_plan
+    from barworks.plans.staging import StagingTable
+    from barworks.schemas import API_RESPONSE_SCHEMA
+    from barworks.sources import tables
+    from tests.compare import _close, _sort_key, rows_of
+
+    table = pq.read_table(os.path.join(sf_small, "api_responses.parquet")).sort_by("received_at")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    n = table.num_rows
+    for i, (a, b) in enumerate([(0, n // 2), (n // 2, n)]):
+        path = landing / f"part-{i}.parquet"
+        pq.write_table(table.slice(a, b - a), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    staging = StagingTable(spark, str(tmp_path / "staging"), base=tables.staged_bars(spark, sf_small))
+    stream = file_stream(spark, str(landing), API_RESPONSE_SCHEMA, max_files_per_trigger=1)
+    sj.ingest_payloads(spark, stream, staging, str(tmp_path / "work"), str(tmp_path / "ck"),
+                       refresh_root=str(tmp_path / "agg"))
+    last = refresh_plan.latest_refresh(spark, str(tmp_path / "agg"))
+    full = refresh_plan.refresh_aggregates(spark, staging.read(), str(tmp_path / "full"))
+    for name in ["current_bars", "market_summary", "daily_trend"]:
+        got = spark.read.parquet(f"{last}/{name}")
+        want = spark.read.parquet(f"{full}/{name}").select(*got.columns)
+        a, b = sorted(rows_of(got), key=_sort_key), sorted(rows_of(want), key=_sort_key)
+        assert len(a) == len(b), name
+        assert all(all(_close(u, v) for u, v in zip(x, y)) for x, y in zip(a, b)), name
