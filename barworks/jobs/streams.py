@@ -67,12 +67,13 @@ def stream_transform_extract_files(spark: SparkSession, tables_dir: str) -> Data
 
 
 def stream_ingest_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole daily load run on every micro-batch of streamed responses;
-    returns the rows appended to staging, with their batch ids."""
+    """The whole daily load run on every micro-batch of streamed responses,
+    aggregate refresh included; returns the rows appended to staging, with
+    their batch ids."""
     root = scratch_path(spark, "stream-ingest")
     staging = StagingTable(spark, root + "/staging", base=tables.staged_bars(spark, tables_dir))
     sj.ingest_payloads(spark, _stream(spark, tables_dir, "api_responses"), staging, root + "/work",
-                       root + "/checkpoint")
+                       root + "/checkpoint", refresh_root=root + "/aggregates")
     return staging.appended()
 
 
