@@ -194,8 +194,8 @@ WHERE b.date IS NOT NULL AND b.symbol IS NOT NULL AND b.symbol <> ''
 def new_bars_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines after their own symbol's staged watermark."""
     staged = tables.staged_bars(spark, tables_dir)
-    wms = inc_plan.written_watermarks(spark, staged, scratch_path(spark, "watermarks"))
-    out = incremental.new_after_symbol_watermark(_lines(spark, tables_dir), staged, wms)
+    wms, small = inc_plan.written_watermarks(spark, staged, scratch_path(spark, "watermarks"))
+    out = incremental.new_after_symbol_watermark(_lines(spark, tables_dir), staged, wms, small)
     return out.select(*LINE_COLUMNS)
 
 
@@ -259,8 +259,8 @@ WHERE b.date IS NOT NULL AND b.symbol <> '' AND b.date <= wm.watermark
 def late_bar_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines a per-symbol watermark load drops although they carry news."""
     staged = tables.staged_bars(spark, tables_dir)
-    wms = inc_plan.written_watermarks(spark, staged, scratch_path(spark, "watermarks"))
-    return incremental.late_lines(_lines(spark, tables_dir), staged, wms)
+    wms, small = inc_plan.written_watermarks(spark, staged, scratch_path(spark, "watermarks"))
+    return incremental.late_lines(_lines(spark, tables_dir), staged, wms, small)
 
 
 UNION_FEEDS_SQL = f"""SELECT {", ".join(RAW_COLUMNS)}, 'extract' AS source FROM bar_extracts UNION ALL

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barworks.functions.columns import has_bar_key, pick_first, present_text
+from barworks.operators.joins import join_per_key
 from barworks.schemas import DEFAULT_WATERMARK, MEASURE_COLUMNS
 
 def line_order():
@@ -54,24 +55,28 @@ def new_after_global(lines: DataFrame, staged: DataFrame) -> DataFrame:
     return lines.filter(F.col("date").isNotNull() & (F.col("date") > wm))
 
 
-def with_symbol_watermark(lines: DataFrame, staged: DataFrame, watermarks: DataFrame | None = None) -> DataFrame:
+def with_symbol_watermark(lines: DataFrame, staged: DataFrame, watermarks: DataFrame | None = None,
+                          small: bool | None = None) -> DataFrame:
     """Add each line's symbol watermark (default date for unknown symbols).
 
     ``watermarks`` (symbol, watermark) may be passed in already computed,
-    for example written once and hinted for broadcast after its size was
-    checked; otherwise it is derived from ``staged``."""
+    for example written once; ``small`` says whether its size was proven
+    small enough to broadcast.  Without that proof the join is salted, so a
+    hot symbol's lines spread over many tasks (see ``operators.joins``)."""
     if watermarks is None:
         watermarks = symbol_watermarks(staged)
-    wms = watermarks.withColumnRenamed("symbol", "_wm_symbol")
-    joined = lines.join(wms, lines["symbol"] == wms["_wm_symbol"], "left").drop("_wm_symbol")
+    if small is None:
+        joined = lines.join(watermarks, "symbol", "left")
+    else:
+        joined = join_per_key(lines, watermarks, "symbol", "left", broadcast=small)
     return joined.withColumn("watermark", F.coalesce(F.col("watermark"), F.lit(DEFAULT_WATERMARK)))
 
 
 def new_after_symbol_watermark(lines: DataFrame, staged: DataFrame,
-                               watermarks: DataFrame | None = None) -> DataFrame:
+                               watermarks: DataFrame | None = None, small: bool | None = None) -> DataFrame:
     """Lines with a usable key dated after their own symbol's watermark."""
     keyed = lines.filter(has_bar_key())
-    return with_symbol_watermark(keyed, staged, watermarks).filter(F.col("date") > F.col("watermark")).drop("watermark")
+    return with_symbol_watermark(keyed, staged, watermarks, small).filter(F.col("date") > F.col("watermark")).drop("watermark")
 
 
 def latest_line_per_key(lines: DataFrame) -> DataFrame:
@@ -117,15 +122,18 @@ def upsert(lines: DataFrame, staged: DataFrame) -> DataFrame:
     return merged.select(*cols, "source", "version_at")
 
 
-def late_lines(lines: DataFrame, staged: DataFrame, watermarks: DataFrame | None = None) -> DataFrame:
+def late_lines(lines: DataFrame, staged: DataFrame, watermarks: DataFrame | None = None,
+               small: bool | None = None) -> DataFrame:
     """Lines at or before their symbol's watermark that still carry news:
     keys staging lacks ('missing') or closes that differ ('corrected')."""
     if watermarks is None:
         watermarks = symbol_watermarks(staged)
-    wms = watermarks.withColumnRenamed("symbol", "_wm_symbol")
     keyed = lines.filter(has_bar_key())
-    old = (keyed.join(wms, keyed["symbol"] == wms["_wm_symbol"], "inner")
-           .filter(F.col("date") <= F.col("watermark")).drop("_wm_symbol", "watermark"))
+    if small is None:
+        with_wm = keyed.join(watermarks, "symbol", "inner")
+    else:
+        with_wm = join_per_key(keyed, watermarks, "symbol", "inner", broadcast=small)
+    old = with_wm.filter(F.col("date") <= F.col("watermark")).drop("watermark")
     choice = staged_close_choice(staged).select(
         F.col("symbol").alias("_s_symbol"), F.col("date").alias("_s_date"),
         F.col("daily_close").alias("staged_close"), F.lit(True).alias("_has_staged"))

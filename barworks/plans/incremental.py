@@ -30,15 +30,17 @@ def _write_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return write_once(df, path)
 
 
-def written_watermarks(spark: SparkSession, staged: DataFrame, path: str) -> DataFrame:
-    """Per-symbol watermarks computed once, written, and hinted for broadcast
-    when their row count (read from Parquet footers) is proven small.
+def written_watermarks(spark: SparkSession, staged: DataFrame, path: str) -> tuple[DataFrame, bool]:
+    """Per-symbol watermarks computed once and written, with whether their
+    row count (read from Parquet footers) is proven small enough to
+    broadcast.
 
     Joining the large, symbol-skewed line table to a broadcast watermark
-    table needs no shuffle of the lines at all; above the bound the plain
-    table is returned and AQE picks the join."""
+    table needs no shuffle of the lines at all; above the bound the joins
+    are salted."""
     wms = write_once(inc.symbol_watermarks(staged), path)
-    return maybe_broadcast(wms, fits_broadcast(wms))
+    small = fits_broadcast(wms)
+    return maybe_broadcast(wms, small), small
 
 
 def incremental_load(spark: SparkSession, lines: DataFrame, staging: StagingTable, work_dir: str,
@@ -48,8 +50,8 @@ def incremental_load(spark: SparkSession, lines: DataFrame, staging: StagingTabl
     The watermarks are written under the work folder with the batch, so a
     retry of the batch reuses them."""
     staged = staging.read()
-    wms = written_watermarks(spark, staged, f"{work_dir.rstrip('/')}/watermarks")
-    kept = inc.latest_line_per_key(inc.new_after_symbol_watermark(lines, staged, wms))
+    wms, small = written_watermarks(spark, staged, f"{work_dir.rstrip('/')}/watermarks")
+    kept = inc.latest_line_per_key(inc.new_after_symbol_watermark(lines, staged, wms, small))
     with_returns = inc.continue_returns(kept, staged).select(*INCREMENTAL_COLUMNS, *[
         c for c in RAW_COLUMNS if c not in INCREMENTAL_COLUMNS])
     batch = _write_once(spark, with_returns, f"{work_dir.rstrip('/')}/batch")

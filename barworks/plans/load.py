@@ -90,7 +90,7 @@ def load_to_staging(spark: SparkSession, responses: DataFrame, staging: StagingT
     if watermarks is None:
         # Computed once for this load and broadcast when proven small; the
         # candidates and the dropped-bar report share them.
-        watermarks = written_watermarks(spark, staged, f"{work_dir}/watermarks")
+        watermarks, _ = written_watermarks(spark, staged, f"{work_dir}/watermarks")
     candidates = load_candidates(responses, staged, watermarks)
     side = [lambda: write_once(failures, f"{work_dir}/failed_responses")]
     if record_dropped:

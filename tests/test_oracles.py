@@ -63,3 +63,29 @@ CASES = [
 def test_job_matches_sql(spark, request, folder, name, job, sql):
     tables_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)
+
+
+@pytest.mark.parametrize("small", [True, False])
+def test_watermark_joins_salted_or_broadcast(spark, sf_small, small):
+    from barworks.operators import incremental
+    from barworks.sources import tables
+    lines, staged_df = tables.bar_extracts(spark, sf_small), tables.staged_bars(spark, sf_small)
+    wms = incremental.symbol_watermarks(staged_df)
+    new = incremental.new_after_symbol_watermark(lines, staged_df, wms, small).select(*extracts.LINE_COLUMNS)
+    assert_same_rows(new, sf_small, extracts.NEW_BARS_BY_SYMBOL_SQL)
+    late = incremental.late_lines(lines, staged_df, wms, small)
+    assert_same_rows(late, sf_small, extracts.LATE_BAR_REPORT_SQL)
+
+
+def test_salted_join_spreads_a_hot_key(spark):
+    from barworks.operators.joins import join_per_key
+    big = spark.range(4000).selectExpr("CASE WHEN id % 10 < 8 THEN 'HOT' ELSE concat('S', id % 10) END AS symbol",
+                                       "id")
+    small = spark.createDataFrame([("HOT", 1), ("S8", 2)], "symbol string, v int")
+    out = join_per_key(big, small, "symbol", "left", broadcast=False, salt_buckets=8)
+    assert out.count() == 4000
+    assert out.filter("symbol = 'HOT' AND v = 1").count() == 3200
+    assert out.filter("symbol = 'S9'").filter("v IS NULL").count() == 400
+    assert "_salt" not in out.columns
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan and "BroadcastExchange" not in plan
