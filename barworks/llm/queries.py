@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barworks.llm import bpe
+from barworks.llm import bpe, decontamination, line_dedup, quality_rules
+from barworks.llm.columns import written
 from barworks.sources.tables import read_table
 
 
@@ -30,3 +31,23 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: text measures, the rules' joint verdict and whether to keep it."""
+    measured = written(quality_rules.measure(documents(spark, tables_dir)).drop("text"), "measures")
+    judged = quality_rules.judge(measured, quality_rules.fit(measured))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "p_good")
+
+
+def repeated_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the runs of lines that earlier ones have."""
+    return line_dedup.remove_repeated_lines(documents(spark, tables_dir))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that contain benchmark items, with the items found."""
+    items = read_table(spark, tables_dir, "benchmark")
+    return decontamination.contaminated(documents(spark, tables_dir), items).select(
+        "doc_id", "item_id", "similarity", "first_word")
