@@ -22,9 +22,12 @@ SIMILARITY = 0.8
 def shingles(text: Column) -> Column:
     """Hashes of all five-word windows in order, upper and lower case alike;
     none for texts of fewer words."""
-    return let(words(F.lower(text)), lambda w: F.when(F.size(w) < SHINGLE_WORDS, F.array().cast("array<bigint>"))
-               .otherwise(F.transform(F.sequence(F.lit(1), F.size(w) - SHINGLE_WORDS + 1),
-                                      lambda i: F.xxhash64(F.slice(w, i, SHINGLE_WORDS)))))
+    def hashes(w: Column) -> Column:
+        size = F.greatest(F.lit(0), F.size(w) - SHINGLE_WORDS + 1)
+        return F.slice(F.transform(w, lambda word, i: F.xxhash64(
+            word, *(F.get(w, i + k) for k in range(1, SHINGLE_WORDS)))), F.lit(1), size)
+
+    return let(words(F.lower(text)), hashes)
 
 
 def _shared_weight(window: Column, item: Column) -> Column:
@@ -52,9 +55,10 @@ def contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item
     places = lists.select("item_id", "_item", F.posexplode("_item").alias("_at", "_shingle")).withColumn(
         "_before", F.when(F.col("_at") > 0, F.get("_item", F.col("_at") - 1)))
     places = maybe_broadcast(places, fits_broadcast(items, 20_000))
+    # The outer form: for the plain one Spark adds a filter that hashes every text again.
     spread = (with_key(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")))
               .select(*KEY, shingles(F.col("text")).alias("_doc"))
-              .select(*KEY, "_doc", F.posexplode("_doc").alias("_place", "_shingle")))
+              .select(*KEY, "_doc", F.posexplode_outer("_doc").alias("_place", "_shingle")))
     begins = (F.col("_at") == 0) | (F.col("_place") == 0) | (
         F.get("_doc", F.col("_place") - 1) != F.col("_before"))
     start = F.greatest(F.lit(0), F.col("_place") - F.col("_at"))

@@ -50,8 +50,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = written(docs.select(*KEY, F.transform(solid, lambda line: F.xxhash64(line)).alias("lines"))
                     .filter(F.size("lines") > 1).dropDuplicates(KEY), "lines")
     # Ids rank documents, smallest first and nulls last; digests break ties.
-    picked = lines.select(*KEY, F.explode(_fingerprints(F.col("lines"))).alias("f")).select(*KEY, "f.line", "f.pair")
+    picked = lines.select(*KEY, F.explode_outer(_fingerprints(F.col("lines"))).alias("f")).select(*KEY, "f.line", "f.pair")
     place = F.struct(F.col(KEY[0]).isNull().alias("last"), *KEY, "line")
+    # The outer form of explode: for the plain one Spark adds a filter that does the work twice.
     firsts = (picked.groupBy("pair").agg(F.min(place).alias("first"), F.count("*").alias("n"))
               .filter("n > 1").drop("n"))
     matches = (picked.join(firsts, "pair").filter(place != F.col("first"))
@@ -60,8 +61,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     origin = lines.select(F.col(KEY[0]).alias("o_id"), F.col(KEY[1]).alias("o_text"), F.col("lines").alias("others"))
     compared = (attach(matches, lines)
                 .join(origin, F.col("first_id").eqNullSafe(F.col("o_id")) & (F.col("first_text") == F.col("o_text"))))
-    return (compared.select(*KEY, F.explode(_agreeing(F.col("lines"), F.col("others"), F.col("shift"))).alias("line"))
-            .groupBy(*KEY).agg(F.collect_set("line").alias("removed")))
+    return (compared.select(*KEY, F.explode_outer(_agreeing(F.col("lines"), F.col("others"), F.col("shift"))).alias("line"))
+            .filter("line IS NOT NULL").groupBy(*KEY).agg(F.collect_set("line").alias("removed")))
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

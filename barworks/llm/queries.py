@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barworks.llm import bpe, decontamination, line_dedup, quality_rules
-from barworks.llm.columns import written
+from barworks.llm import bpe, decontamination, line_dedup, near_duplicates, quality_rules
+from barworks.llm.columns import KEY, written
 from barworks.sources.tables import read_table
 
 
@@ -51,3 +51,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = read_table(spark, tables_dir, "benchmark")
     return decontamination.contaminated(documents(spark, tables_dir), items).select(
         "doc_id", "item_id", "similarity", "first_word")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the group of near duplicates it belongs to, by word pairs."""
+    return near_duplicates.group(documents(spark, tables_dir), shingle_words=2).drop(*KEY)
