@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barworks.llm import bpe, decontamination, line_dedup, near_duplicates, quality_rules
+from barworks.llm import (bpe, decontamination, html_extraction, language_id, line_dedup, near_duplicates,
+                          quality_rules, unit_dedup)
 from barworks.llm.columns import KEY, written
 from barworks.sources.tables import read_table
 
@@ -56,3 +57,20 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document the group of near duplicates it belongs to, by word pairs."""
     return near_duplicates.group(documents(spark, tables_dir), shingle_words=2).drop(*KEY)
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its language, from text, declaration and source."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
+    return language_id.identify(docs, language_id.fit(docs)).select("doc_id", "language", "p_language", "kept")
+
+
+def repeated_unit_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without lines that an earlier one has, and their offsets."""
+    return unit_dedup.remove_repeated_units(documents(spark, tables_dir))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = html_extraction.extract(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
