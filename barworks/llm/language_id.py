@@ -33,16 +33,25 @@ LEAST_SHARE = 0.001
 
 @dataclass
 class TextModel:
-    """Log-probabilities of trigram buckets, one row for each language."""
+    """Log-probabilities of trigram buckets: a row for each language, then one
+    for texts in none of them, and a last column for what is no evidence."""
 
     languages: list[str]
     weights: np.ndarray
 
 
+# Bytes of letters (all beyond ASCII count as such) and the spaces between words.
+_LETTERS = np.array([chr(b).isalpha() or b == 32 or b > 127 for b in range(256)])
+
+
 def _trigrams(body: np.ndarray) -> np.ndarray:
+    """The bucket of each trigram; ``BUCKETS`` where digits or signs, which
+    tell nothing about a language, take part."""
+    words = np.concatenate([_LETTERS[body], [True, True]])
     low = np.where((body >= 65) & (body <= 90), body + 32, body).astype(np.uint32)
     low = np.concatenate([low, np.full(2, 32, np.uint32)])
-    return ((low[:-2] * 0x9E3779B1 ^ low[1:-1] * 0x85EBCA6B ^ low[2:] * 0xC2B2AE35) >> 15) % BUCKETS
+    codes = ((low[:-2] * 0x9E3779B1 ^ low[1:-1] * 0x85EBCA6B ^ low[2:] * 0xC2B2AE35) >> 15) % BUCKETS
+    return np.where(words[:-2] & words[1:-1] & words[2:], codes, BUCKETS)
 
 
 def fit(docs: DataFrame, declared: str = "lang", text: str = "text") -> TextModel:
@@ -60,7 +69,9 @@ def fit(docs: DataFrame, declared: str = "lang", text: str = "text") -> TextMode
             codes = np.array([languages.index(x) if x in languages else -1
                               for x in part.column("language").to_pylist()])
             owner = np.repeat(codes, np.diff(offsets))
-            keys = owner[owner >= 0] * BUCKETS + _trigrams(body)[owner >= 0]
+            seen = _trigrams(body)
+            use = (owner >= 0) & (seen < BUCKETS)
+            keys = owner[use] * BUCKETS + seen[use]
             sums += np.bincount(keys, minlength=sums.size).reshape(sums.shape)
         language, bucket = np.nonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(language), pa.array(bucket), pa.array(sums[language, bucket])],
@@ -71,22 +82,23 @@ def fit(docs: DataFrame, declared: str = "lang", text: str = "text") -> TextMode
             .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas())
     counts = np.full((len(languages), BUCKETS), 0.5)
     counts[rows["language"], rows["bucket"]] += rows["n"]
-    return TextModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)))
+    weights = np.log(counts / counts.sum(axis=1, keepdims=True))
+    # The last row is the language that has all trigrams alike.
+    weights = np.vstack([weights, np.full(BUCKETS, -np.log(BUCKETS))])
+    return TextModel(languages, np.hstack([weights, np.zeros((len(weights), 1))]))
 
 
 def _with_likelihoods(docs: DataFrame, model: TextModel, text: str) -> DataFrame:
-    """Adds the log-likelihood of the text in each language and, last, in
-    none: a language that has all trigrams alike."""
+    """Adds the log-likelihood of the text in each language and, last, in none."""
     shared = docs.sparkSession.sparkContext.broadcast(model.weights)
 
     def score(part: pa.RecordBatch) -> list[pa.Array]:
         body, offsets = text_bytes(part.column(text))
         seen, weights = _trigrams(body), shared.value
-        scores = np.empty((len(offsets) - 1, len(weights) + 1))
+        scores = np.empty((len(offsets) - 1, len(weights)))
         for i, row in enumerate(weights):
             sums = np.concatenate([[0.0], np.cumsum(row[seen])])
             scores[:, i] = sums[offsets[1:]] - sums[offsets[:-1]]
-        scores[:, -1] = -np.log(BUCKETS) * np.diff(offsets)
         scores *= TRIGRAM_WEIGHT
         ends = np.arange(len(scores) + 1, dtype=np.int32) * scores.shape[1]
         return [pa.ListArray.from_arrays(pa.array(ends), pa.array(scores.ravel()))]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barworks.llm import (bpe, decontamination, html_extraction, language_id, line_dedup, near_duplicates,
-                          quality_rules, unit_dedup)
+                          quality_rules, repeated_bytes, unit_dedup)
 from barworks.llm.columns import KEY, written
 from barworks.sources.tables import read_table
 
@@ -74,3 +74,11 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = html_extraction.extract(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_byte_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document how much of it occurs elsewhere, and a digest of the rest."""
+    cut = repeated_bytes.remove_repeated_bytes(documents(spark, tables_dir))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("rest", 256).alias("kept_sha256"))
