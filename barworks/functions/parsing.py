@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted text shapes for date keys, prices and volumes.
-DATE_KEY_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-VOLUME_PATTERN = r"^[0-9]+$"
+DATE_KEY_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+VOLUME_PATTERN = r"^[0-9]+\z"
 
 
 def parse_date_key(key: Column) -> Column:

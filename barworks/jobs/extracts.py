@@ -50,7 +50,7 @@ SELECT extract_run, 'symbol', 3, missing_symbol FROM t"""
 
 def dq_required_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run, missing values in date, daily_close and symbol."""
-    wide = quality.rule_counts(_lines(spark, tables_dir), RUN)
+    wide = quality.row_rule_counts(_lines(spark, tables_dir), RUN)
     checks = [("date", "missing_date"), ("daily_close", "missing_close"), ("symbol", "missing_symbol")]
     stacked = F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("check_order"),
@@ -72,7 +72,7 @@ DQ_NEGATIVE_PRICES_SQL = f"WITH {RUN_RULE_COUNTS_CTE} SELECT extract_run, negati
 
 
 def dq_negative_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wide = quality.rule_counts(_lines(spark, tables_dir), RUN)
+    wide = quality.row_rule_counts(_lines(spark, tables_dir), RUN)
     return wide.select("extract_run", F.col("negative_price").cast("bigint").alias("negative_rows"))
 
 
@@ -80,7 +80,7 @@ DQ_CLOSE_OUT_OF_RANGE_SQL = f"WITH {RUN_RULE_COUNTS_CTE} SELECT extract_run, clo
 
 
 def dq_close_out_of_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wide = quality.rule_counts(_lines(spark, tables_dir), RUN)
+    wide = quality.row_rule_counts(_lines(spark, tables_dir), RUN)
     return wide.select("extract_run", F.col("close_out_of_range").cast("bigint").alias("out_of_range_rows"))
 
 

@@ -310,7 +310,7 @@ pe AS (SELECT att.ex AS exchange_code, max(ps.last_date) AS exchange_last_date
        FROM ps JOIN att ON ps.symbol = att.symbol GROUP BY att.ex)
 SELECT l.symbol_id, l.symbol, l.exchange_code, ps.last_date, pe.exchange_last_date,
        CAST(pe.exchange_last_date - ps.last_date AS INTEGER) AS days_behind
-FROM listings l LEFT JOIN ps ON l.symbol = ps.symbol JOIN pe ON l.exchange_code = pe.exchange_code
+FROM listings l LEFT JOIN ps ON l.symbol = ps.symbol LEFT JOIN pe ON l.exchange_code = pe.exchange_code
 WHERE l.delisted_on IS NULL AND (ps.last_date IS NULL OR ps.last_date < pe.exchange_last_date)"""
 
 

@@ -98,7 +98,7 @@ def stale_symbols(current: DataFrame, listings: DataFrame, broadcast_dims: bool
                     .agg(F.max("last_date").alias("exchange_last_date")))
     active = listings.filter(F.col("delisted_on").isNull()).select("symbol_id", "symbol", "exchange_code")
     out = (active.join(per_symbol, "symbol", "left")
-           .join(per_exchange, "exchange_code", "inner")
+           .join(per_exchange, "exchange_code", "left")
            .filter(F.col("last_date").isNull() | (F.col("last_date") < F.col("exchange_last_date"))))
     return out.select("symbol_id", "symbol", "exchange_code", "last_date", "exchange_last_date",
                       F.datediff("exchange_last_date", "last_date").alias("days_behind"))

@@ -21,6 +21,7 @@ from barworks.schemas import META_FIELDS, META_KEY, MEASURE_KEYS, RAW_COLUMNS, S
 
 BODY_SCHEMA = f"struct<`{META_KEY}`: map<string,string>, `{SERIES_KEY}`: map<string,string>>"
 ENTRY_SCHEMA = "map<string,string>"
+VARIANT_BYTES = 8_000_000
 PRICE_FIELDS = ["daily_open", "daily_high", "daily_low", "daily_close"]
 
 
@@ -29,8 +30,14 @@ def _complete_json(body: Column) -> Column:
 
     Wrapping the text in ``[...]`` turns it into an array that only parses
     when the text is one or more complete values; exactly one element means
-    one document (no truncation, no second document)."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+    one document (no truncation, no second document).  That reading forgives
+    text after a closing bracket and single quotes, so the stricter variant
+    parser must accept the text as an element and as a member too.  It cannot
+    hold documents beyond ``VARIANT_BYTES``, which only the first test judges."""
+    one = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    strict = (F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
+              & F.try_parse_json(F.concat(F.lit('{"d":'), body, F.lit("}"))).isNotNull())
+    return F.coalesce(one & ((F.octet_length(body) > VARIANT_BYTES) | strict), F.lit(False))
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -40,6 +47,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     top-level keys; ``_meta`` / ``_series`` the two known members as maps of
     text (NULL when absent or not objects).
     """
+    # Bodies repeat date keys, which the variant parser refuses by default.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.col("body")
     keys = F.json_object_keys(body)
     doc = F.from_json(body, BODY_SCHEMA)

@@ -59,6 +59,13 @@ def _key_groups(bars: DataFrame, batch: list[str]) -> DataFrame:
                  *[F.count_if(conds[r]).alias(r) for r in ROW_RULES]))
 
 
+def row_rule_counts(bars: DataFrame, batch: list[str]) -> DataFrame:
+    """One row per batch with the violations of each row-level rule; needs no
+    grouping by bar key."""
+    conds = rule_conditions()
+    return bars.groupBy(*batch).agg(*[F.count_if(conds[r]).alias(r) for r in ROW_RULES])
+
+
 def rule_counts(bars: DataFrame, batch: list[str]) -> DataFrame:
     """Wide table: one row per batch, one violation column per rule, plus
     ``rows`` and ``duplicate_rows`` (rows in duplicated key groups)."""

@@ -3,9 +3,9 @@
 Each job computes the rows it adds, writes them once under its own work
 folder, and appends that written copy to staging in one commit.  Because the
 selection is defined against staging (keys it lacks, dates past a
-watermark), a rerun after a successful append selects nothing, and a retry
-after a failed append reuses the written copy, i.e. the watermarks first
-computed for the batch.
+watermark), a rerun after a successful append selects nothing.  A retry, with
+the same work folder, reuses the written copy, i.e. the watermarks first
+computed for the batch, and appends it only if no attempt has yet.
 """
 
 from __future__ import annotations
@@ -52,11 +52,11 @@ def incremental_load(spark: SparkSession, lines: DataFrame, staging: StagingTabl
     staged = staging.read()
     wms, small = written_watermarks(spark, staged, f"{work_dir.rstrip('/')}/watermarks")
     kept = inc.latest_line_per_key(inc.new_after_symbol_watermark(lines, staged, wms, small))
-    with_returns = inc.continue_returns(kept, staged).select(*INCREMENTAL_COLUMNS, *[
+    with_returns = inc.continue_returns(kept, staged, wms).select(*INCREMENTAL_COLUMNS, *[
         c for c in RAW_COLUMNS if c not in INCREMENTAL_COLUMNS])
     batch = _write_once(spark, with_returns, f"{work_dir.rstrip('/')}/batch")
     if not batch.isEmpty():
-        staging.append(batch, loaded_at=loaded_at)
+        staging.append_once(batch, work_dir, loaded_at)
     return batch.select(*INCREMENTAL_COLUMNS)
 
 
@@ -66,7 +66,7 @@ def append_missing(spark: SparkSession, lines: DataFrame, staging: StagingTable,
     rows = inc.missing_keys_to_append(lines, staging.read()).select("extract_run", "line_no", *RAW_COLUMNS)
     batch = _write_once(spark, rows, f"{work_dir.rstrip('/')}/batch")
     if not batch.isEmpty():
-        staging.append(batch, loaded_at=loaded_at)
+        staging.append_once(batch, work_dir, loaded_at)
     return batch
 
 

@@ -119,7 +119,8 @@ def load_to_staging(spark: SparkSession, responses: DataFrame, staging: StagingT
     batch_id = None
     refreshed = None
     if not accepted.isEmpty():
-        batch_id = staging.append(accepted, loaded_at=loaded_at)
+        # A retry appends nothing twice but still refreshes the aggregates.
+        batch_id = staging.append_once(accepted, work_dir, loaded_at)
         if refresh_root and previous_refresh:
             # Only the symbols of this batch are recomputed.
             refreshed = refresh_changed(spark, previous_refresh, staging.read(), staging.batch(batch_id),

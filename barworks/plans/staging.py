@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barworks.schemas import RAW_COLUMNS, STAGED_BAR_SCHEMA
-from barworks.sources.publish import list_subfolders, path_exists, rename
+from barworks.sources.publish import find, list_subfolders, path_exists, rename, touch, write_once
 
 
 def write_split(df: DataFrame, outcome, root: str, names: tuple[str, str] = ("passed", "quarantine")) -> dict:
@@ -84,11 +84,26 @@ class StagingTable:
                loaded_at: _dt.datetime | None = None) -> int:
         """Append the raw columns of ``bars`` as one new batch, matched by
         name; returns the batch id.  Nothing is visible unless every row was
-        written."""
-        if batch_id is None:
-            batch_id = self.next_batch_id()
-        if batch_id in self.committed_batches():
+        written.  A given id that is taken is an error; without one, the
+        next free id is used, also when another writer takes ids meanwhile."""
+        if batch_id is not None and batch_id in self.committed_batches():
             raise ValueError(f"batch {batch_id} is already committed")
+        return self._commit(bars, batch_id, loaded_at, None)
+
+    def append_once(self, bars: DataFrame, work_dir: str, loaded_at: _dt.datetime | None = None) -> int:
+        """Append ``bars`` as the one batch of ``work_dir``.
+
+        The work folder holds a token that the committed batch carries too,
+        so a retry after a successful append finds that batch, appends
+        nothing and returns its id."""
+        token_path = f"{work_dir.rstrip('/')}/batch_token"
+        token = write_once(self.spark.range(1).select(F.lit(uuid.uuid4().hex).alias("token")), token_path).first()[0]
+        committed = find(self.spark, f"{self.root}/batch_id=*/_batch-{token}")
+        if committed:
+            return int(committed[0].split("batch_id=")[1].split("/")[0])
+        return self._commit(bars, None, loaded_at, token)
+
+    def _commit(self, bars: DataFrame, batch_id: int | None, loaded_at: _dt.datetime | None, token: str | None) -> int:
         if loaded_at is None:
             loaded_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
         # Through text, so the wall-clock time is kept whatever the session zone.
@@ -96,8 +111,17 @@ class StagingTable:
         rows = bars.select(*RAW_COLUMNS).withColumn("loaded_at", stamp)
         incoming = f"{self.root}/_incoming-{uuid.uuid4().hex}"
         rows.write.mode("error").parquet(incoming)
-        rename(self.spark, incoming, f"{self.root}/batch_id={batch_id}")
-        return batch_id
+        if token:
+            touch(self.spark, f"{incoming}/_batch-{token}")
+        fixed, batch_id = batch_id is not None, batch_id or self.next_batch_id()
+        while True:
+            try:
+                rename(self.spark, incoming, f"{self.root}/batch_id={batch_id}")
+                return batch_id
+            except FileExistsError:
+                if fixed:
+                    raise
+                batch_id += 1
 
     def append_batches(self, rows: DataFrame, order: list[int]) -> list[int]:
         """Append many batches with one write job, committing them in order.

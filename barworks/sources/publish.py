@@ -13,6 +13,7 @@ import datetime as _dt
 import uuid
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,13 +29,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Give ``src`` the name ``dst``; FileExistsError if that is taken.
+
+    The file system must rename folders in one step, as HDFS and local disks
+    do and plain object stores do not."""
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
     parent = d.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
-    if not fs.rename(s, d):
-        raise RuntimeError(f"could not publish {src} as {dst}")
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    # FileSystem.rename would move the folder into an existing one instead.
+    context = hadoop.FileContext.getFileContext(fs.makeQualified(d).toUri(), sc._jsc.hadoopConfiguration())
+    no_options = sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        context.rename(fs.makeQualified(s), fs.makeQualified(d), no_options)
+    except Py4JJavaError as error:
+        if fs.exists(d):
+            raise FileExistsError(dst) from error
+        raise
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, p = _fs(spark, path)
+    fs.create(p).close()
+
+
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern."""
+    fs, p = _fs(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(p) or []]
 
 
 def list_subfolders(spark: SparkSession, path: str) -> list[str]:
@@ -66,5 +92,8 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
     if not path_exists(spark, path):
         incoming = f"{path}.incoming-{uuid.uuid4().hex}"
         df.write.mode("error").parquet(incoming)
-        rename(spark, incoming, path)
+        try:
+            rename(spark, incoming, path)
+        except FileExistsError:
+            pass  # another attempt published it meanwhile
     return spark.read.parquet(path)

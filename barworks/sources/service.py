@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barworks.sources.publish import path_exists
+
 Transport = Callable[[str, str], tuple[int, str | None]]
 
 RESPONSE_SCHEMA = ("request_symbol string, symbol_id bigint, output_size string, "
@@ -60,20 +62,24 @@ def fetch(requests: DataFrame, transport: Transport, partitions: int = 8) -> Dat
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
             for sym, sid, size in zip(pdf["request_symbol"], pdf["symbol_id"], pdf["output_size"]):
                 sent = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
                 status, body = transport(sym, size)
                 got = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-                rows.append((sym, sid, size, sent, got, int(status), body))
-            yield pd.DataFrame(rows, columns=["request_symbol", "symbol_id", "output_size", "requested_at",
-                                              "received_at", "status_code", "body"])
+                # One answer at a time: a full history can be large.
+                yield pd.DataFrame([(sym, sid, size, sent, got, int(status), body)], columns=[
+                    "request_symbol", "symbol_id", "output_size", "requested_at", "received_at", "status_code", "body"])
 
     return requests.repartition(partitions).mapInPandas(run, RESPONSE_SCHEMA)
 
 
 def save_responses(responses: DataFrame, path: str, first_id: int = 1) -> None:
-    """Append fetched responses with unique ids (``first_id`` and up)."""
+    """Append fetched responses with unique ids: ``first_id`` and up, or
+    above the largest id already stored at ``path``."""
+    spark = responses.sparkSession
+    if path_exists(spark, path):
+        stored = spark.read.parquet(path).agg(F.max("response_id")).first()[0]
+        first_id = max(first_id, (stored or 0) + 1)
     with_id = responses.withColumn("response_id", F.monotonically_increasing_id() + F.lit(first_id))
     with_id.select("response_id", "request_symbol", "symbol_id", "output_size", "requested_at",
                    "received_at", "status_code", "body").write.mode("append").parquet(path)

@@ -29,7 +29,8 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     if path.rstrip("/").endswith("." + fmt) and "*" not in path:
         folder, name = path.rstrip("/").rsplit("/", 1)
         stem = name[: -len(fmt) - 1]
-        return reader.option("basePath", folder).load(f"{folder}/{stem}*.{fmt}")
+        # A glob that only this table's name matches.
+        return reader.option("basePath", folder).load(f"{folder}/{{{stem}}}.{fmt}")
     return reader.load(path)
 
 

@@ -20,7 +20,7 @@ from barworks.operators.payloads import keyed, payload_bars
 from barworks.plans import load as load_plan
 from barworks.plans.refresh import latest_refresh
 from barworks.plans.staging import StagingTable
-from barworks.sources.publish import list_subfolders, path_exists
+from barworks.sources.publish import list_subfolders, write_once
 from barworks.plans.transform import TRANSFORMED_SCHEMA, with_run_return
 from barworks.schemas import RAW_COLUMNS
 from barworks.sources.files import read_raw_csv
@@ -92,9 +92,7 @@ def append_new_keys(spark: SparkSession, lines: DataFrame, staged: DataFrame, ta
     # The staged keys are reduced to one narrow table once per stream, not
     # re-aggregated from staging in every micro-batch.
     keys_path = f"{target_root.rstrip('/')}/_staged_keys"
-    if not path_exists(spark, keys_path):
-        staged.filter(has_bar_key()).select("symbol", "date").distinct().write.parquet(keys_path)
-    staged_keys = spark.read.parquet(keys_path)
+    staged_keys = write_once(staged.filter(has_bar_key()).select("symbol", "date").distinct(), keys_path)
 
     def sink(df: DataFrame, batch_id: int) -> None:
         first = pick_first(df.filter(has_bar_key()), ["symbol", "date"],
@@ -137,18 +135,16 @@ def ingest_payloads(spark: SparkSession, responses: DataFrame, staging: StagingT
     Watermarks come from a per-symbol table of the staging table as it stood
     when the stream started (written once) combined with the rows this
     stream appended since, so a micro-batch never rescans all of staging.
-    A replayed micro-batch sees its own appended rows in that combination,
-    so it appends nothing twice.  With ``refresh_root`` each micro-batch
+    A replayed micro-batch reuses the rows it accepted first and finds the
+    batch it committed, so it appends nothing twice.  With ``refresh_root`` each micro-batch
     refreshes the aggregates for its own symbols, starting from the newest
     published refresh (the first one is a full rebuild)."""
-    initial = f"{work_root.rstrip('/')}/_initial_watermarks"
-    if not path_exists(spark, initial):
-        base = staging.base if staging.base is not None else staging.appended()
-        symbol_watermarks(base).write.parquet(initial)
+    base = staging.base if staging.base is not None else staging.appended()
+    initial = write_once(symbol_watermarks(base), f"{work_root.rstrip('/')}/_initial_watermarks")
 
     def sink(df: DataFrame, batch_id: int) -> None:
         added = symbol_watermarks(staging.appended())
-        wms = (spark.read.parquet(initial).unionByName(added)
+        wms = (initial.unionByName(added)
                .groupBy("symbol").agg(F.max("watermark").alias("watermark")))
         previous = latest_refresh(spark, refresh_root) if refresh_root else None
         load_plan.load_to_staging(spark, df, staging, f"{work_root}/batch={batch_id}",
