@@ -27,8 +27,9 @@ WORD_END = "</w>"
 NEVER = 1 << 60
 # How the tokenizer splits a word of printable ASCII characters.
 ASCII_PIECES = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-z]+|[0-9]|[^a-z0-9]+")
-# Distinct words and token pairs a task remembers before it starts afresh.
-MAX_REMEMBERED = 1_000_000
+# Distinct words, and token pairs, that a worker remembers before it starts
+# afresh; together they take some 150 MB.
+MAX_REMEMBERED = 400_000
 
 
 class MergeTable:
@@ -43,7 +44,7 @@ class MergeTable:
             self.rank.setdefault((left, right), place)
             self.parts.setdefault(left + right, (left, right))
         self.longest = max(map(len, vocabulary), default=1)
-        self._adjacent: dict[tuple[str, str], bool] = {}
+        self._adjacent: dict[int, bool] = {}
 
     def born(self, token: str) -> int:
         """The rank of the merge that makes a token; -1 for a single symbol."""
@@ -67,7 +68,7 @@ class MergeTable:
         token made last falls into its parts, and the pair that then touched
         must not have had a merge due before either of them merged away.  Of
         two equal merges the left one is applied first."""
-        key = (left, right)
+        key = self.ids[left] << 32 | self.ids[right]
         if until == NEVER and key in self._adjacent:
             return self._adjacent[key]
         left_ends = right_ends = until
@@ -155,7 +156,7 @@ class Encoder:
     def learn(self, words: set[bytes]) -> None:
         if len(self.known) > MAX_REMEMBERED:
             self.known.clear()
-        new = {w: self.pieces(w.decode()) for w in words if w not in self.known}
+        new = {w: self.pieces(w.decode()) for w in words.difference(self.known)}
         encoded = self.table.encode_sorted(sorted({p for ps in new.values() for p in ps if isinstance(p, str)}))
         for word, parts in new.items():
             ids = [i for p in parts for i in ([p] if isinstance(p, int) else encoded[p])]
@@ -163,7 +164,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words = [t.split() for t in texts.fill_null("").cast(pa.binary()).to_pylist()]
-        self.learn({w for ws in words for w in ws}.difference(self.known))
+        self.learn({w for ws in words for w in ws})
         ids = [b"".join(map(self.known.__getitem__, ws)) for ws in words]
         ends = np.cumsum([0] + [len(i) // 4 for i in ids], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
