@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from barworks.llm.arrow import append_columns, slices, text_bytes
-from barworks.llm.columns import KEY, attach, with_key, written
+from barworks.llm.columns import KEY, attach, discard, having, with_key, written
 from barworks.llm.hashing import Spans, mix
 
 LENGTH = 200
@@ -77,7 +77,8 @@ def _all_segments(docs: DataFrame, length: int) -> DataFrame:
 
 def _stretches(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """The hash of each stretch of the wanted segments."""
-    lists = wanted.groupBy(*KEY).agg(F.collect_list(F.struct("anchor", "whole", "start", "n")).alias("_wanted"))
+    lists = written(wanted.groupBy(*KEY).agg(F.collect_list(F.struct("anchor", "whole", "start", "n"))
+                                             .alias("_wanted")), "wanted")
 
     def hashes(batches):
         for part in slices(batches, "text"):
@@ -91,7 +92,7 @@ def _stretches(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
                 [pa.array(np.repeat(anchor, n)), pa.array(np.repeat(whole, n)), pa.array(places),
                  pa.array(spans.hash(begins, begins + length).view(np.int64))], ["anchor", "whole", "place", "stretch"])
 
-    texts = attach(lists, docs.dropDuplicates(KEY))
+    texts = attach(lists, having(docs, lists).dropDuplicates(KEY))
     return texts.select("text", "_wanted").mapInArrow(
         hashes, "anchor bigint, whole bigint, place bigint, stretch bigint")
 
@@ -102,12 +103,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     cut = written(_all_segments(docs, length), "segments")
     anchors = cut.groupBy("anchor").agg(F.count("*").alias("copies"), (F.min("whole") != F.max("whole")).alias("mixed"))
     shared = written(cut.join(anchors.filter("copies > 1").drop("copies"), "anchor"), "shared")
+    discard(cut)
     kinds = written(shared.filter("mixed").groupBy("anchor", "whole").agg(
         F.count("*").alias("copies"), F.min(F.struct(*KEY, "start", "n")).alias("one")), "kinds")
-    stretches = written(_stretches(docs, kinds.select("anchor", "whole", "one.*"), length), "stretches")
-    twice = stretches.groupBy("anchor", "stretch").count().filter("count > 1").drop("count")
-    places = stretches.join(twice, ["anchor", "stretch"]).groupBy("anchor", "whole").agg(
-        F.collect_list("place").alias("places"))
+    # Only distinct segments are left here, so copies cannot pile up in a window.
+    stretches = _stretches(docs, kinds.select("anchor", "whole", "one.*"), length)
+    twice = stretches.withColumn("n", F.expr("count(*) OVER (PARTITION BY anchor, stretch)")).filter("n > 1")
+    places = twice.groupBy("anchor", "whole").agg(F.collect_list("place").alias("places"))
     partly = (shared.filter("mixed").join(kinds.filter("copies = 1").select("anchor", "whole"), ["anchor", "whole"])
               .join(places, ["anchor", "whole"])
               .select(*KEY, F.explode("places").alias("place"), "start")
@@ -146,5 +148,8 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                 pa.array(rest, pa.binary())]
 
     fields = [StructField("n_bytes", LongType()), StructField("removed", _SPANS), StructField("rest", BinaryType())]
-    joined = attach(keyed, spans.withColumnRenamed("spans", "_spans"))
+    spans = written(spans.withColumnRenamed("spans", "_spans"), "spans")
+    # Documents that keep all their bytes are not shuffled.
+    joined = attach(having(keyed, spans), spans).unionByName(
+        having(keyed, spans, among=False).withColumn("_spans", F.lit(None).cast(_SPANS)))
     return append_columns(joined, text, fields, lambda: cut).drop("_spans", *KEY)
