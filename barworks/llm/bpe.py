@@ -25,11 +25,13 @@ from barworks.llm.arrow import append_columns
 
 WORD_END = "</w>"
 NEVER = 1 << 60
-# How the tokenizer splits a word of printable ASCII characters.
-ASCII_PIECES = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-z]+|[0-9]|[^a-z0-9]+")
-# Distinct words, and token pairs, that a worker remembers before it starts
-# afresh; together they take some 150 MB.
-MAX_REMEMBERED = 400_000
+# Words of printable ASCII and Western letters, and how the tokenizer splits
+# them in lower case; it knows other words' rules itself but takes longer.
+WESTERN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+WESTERN_PIECES = re.compile("'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+# Distinct words, and token pairs, that a worker remembers before it drops
+# those it has not met since the last time; together they take some 150 MB.
+MAX_REMEMBERED = 300_000
 
 
 class MergeTable:
@@ -140,7 +142,11 @@ class Encoder:
         data = json.loads(definition)
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.table = MergeTable(data["model"]["vocab"], data["model"]["merges"])
+        # Words seen lately, and those of the time before.
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        # How the tokenizer writes the bytes of each Western letter.
+        self.letters = {c: self.library.pre_tokenizer.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
 
     def pieces(self, word: str) -> list[str | int]:
         """Special tokens as ids, the rest normalised and split for merging."""
@@ -148,15 +154,18 @@ class Encoder:
         if at:
             start, _, token = at
             return [*self.pieces(word[:start]), self.special[token], *self.pieces(word[start + len(token):])]
-        if word.isascii() and word.isprintable():
-            return ASCII_PIECES.findall(word.lower())
+        if WESTERN.fullmatch(word):
+            pieces = WESTERN_PIECES.findall(word.lower())
+            return pieces if word.isascii() else [piece.translate(self.letters) for piece in pieces]
         plain = self.library.normalizer.normalize_str(word)
         return [piece for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(plain)] if plain else []
 
     def learn(self, words: set[bytes]) -> None:
         if len(self.known) > MAX_REMEMBERED:
-            self.known.clear()
-        new = {w: self.pieces(w.decode()) for w in words.difference(self.known)}
+            self.known, self.older = {}, self.known
+        missing = words.difference(self.known)
+        self.known.update((w, self.older[w]) for w in missing if w in self.older)
+        new = {w: self.pieces(w.decode()) for w in missing if w not in self.older}
         encoded = self.table.encode_sorted(sorted({p for ps in new.values() for p in ps if isinstance(p, str)}))
         for word, parts in new.items():
             ids = [i for p in parts for i in ([p] if isinstance(p, int) else encoded[p])]
