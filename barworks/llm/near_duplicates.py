@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
 from barworks.llm.arrow import append_columns, text_bytes
-from barworks.llm.columns import KEY, attach, with_key, written
+from barworks.llm.columns import KEY, with_key, written
 from barworks.llm.graph import components
 from barworks.llm.hashing import mix, word_hashes
 
