@@ -3,8 +3,8 @@
 Documents whose signatures agree in a whole band are candidates.  Their
 signatures are then compared batch by batch, and a pair is dropped as soon as
 it is all but certain, given the matches so far, that it is not similar
-enough; the rest are verified on the full shingle sets.  Documents with equal
-sets are one node, so copies cost nothing.  Within a bucket no list of all
+enough; the rest are verified on the full shingle sets, which are made for
+them alone.  Documents with equal sets are one node, so copies cost nothing.  Within a bucket no list of all
 pairs is made: every member meets the first one, and only members that turn
 out not to belong to it meet the others.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
 from barworks.llm.arrow import append_columns, text_bytes
-from barworks.llm.columns import KEY, with_key, written
+from barworks.llm.columns import KEY, having, with_key, written
 from barworks.llm.graph import components
 from barworks.llm.hashing import mix, word_hashes
 
@@ -65,10 +65,18 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32)
 
 
+def _names(sets: list[np.ndarray]) -> pa.Array:
+    """Two sums over a set name it, whatever the order of its members."""
+    return pa.array([np.array([s.sum(), mix(s + np.uint64(1)).sum()], np.uint64).tobytes() for s in sets], pa.binary())
+
+
 def _describe(docs: DataFrame, text: str, size: int) -> DataFrame:
+    """Name, size, bands and signature of each text's shingle set.
+
+    Of a signature's values only the last byte is kept: it shows nearly every
+    difference, and two that agree by chance only keep a pair in play."""
     fields = [StructField("set_id", BinaryType()), StructField("n_shingles", LongType()),
-              StructField("signature", BinaryType()), StructField("bands", ArrayType(LongType())),
-              StructField("shingles", ArrayType(LongType()))]
+              StructField("signature", BinaryType()), StructField("bands", ArrayType(LongType()))]
 
     def describe(part: pa.RecordBatch) -> list[pa.Array]:
         sets = shingle_sets(part, text, size)
@@ -76,19 +84,26 @@ def _describe(docs: DataFrame, text: str, size: int) -> DataFrame:
         bands = np.zeros(signatures.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for row in range(ROWS):
             bands = mix(bands * np.uint64(3) + signatures[:, :, row])
-        # Two sums over a set name it, whatever the order of its members.
-        ids = [np.array([s.sum(), mix(s + np.uint64(1)).sum()], np.uint64).tobytes() for s in sets]
-        ends = np.cumsum([0] + [len(s) for s in sets], dtype=np.int32)
-        flat = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
-        return [pa.array(ids, pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([s.tobytes() for s in signatures], pa.binary()),
+        return [_names(sets), pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([s.astype(np.uint8).tobytes() for s in signatures], pa.binary()),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * BANDS),
-                                         pa.array(bands.ravel().view(np.int64))),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))]
+                                         pa.array(bands.ravel().view(np.int64)))]
 
     return append_columns(docs, text, fields, lambda: describe).drop(text)
 
 
+def _full_sets(docs: DataFrame, text: str, size: int) -> DataFrame:
+    """Name and members of each text's shingle set."""
+    def build(part: pa.RecordBatch) -> list[pa.Array]:
+        sets = shingle_sets(part, text, size)
+        ends = np.cumsum([0] + [len(s) for s in sets], dtype=np.int32)
+        flat = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+        return [_names(sets), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))]
+
+    fields = [StructField("set_id", BinaryType()), StructField("shingles", ArrayType(LongType()))]
+    return append_columns(docs, text, fields, lambda: build).select("set_id", "shingles")
+
+
 def least_matches(compared: int, percent: int, miss: float = MISS) -> int:
     """The fewest equal rows among ``compared`` that keep a pair in play.
 
@@ -110,7 +125,7 @@ def _plausible(pairs: DataFrame, percent: int) -> DataFrame:
     def prune(batches):
         for batch in batches:
             table = pa.Table.from_batches([batch])
-            left, right = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint32).reshape(-1, BANDS * ROWS)
+            left, right = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
                            for c in ("signature_a", "signature_b"))
             alive, matches = np.arange(len(left)), np.zeros(len(left), np.int64)
             for end, least in bounds:
@@ -121,16 +136,25 @@ def _plausible(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.mapInArrow(prune, "a binary, b binary")
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that are similar enough, verified on their full sets."""
-    def side(name: str, column: str) -> DataFrame:
-        return sets.select(F.col("set_id").alias(name), F.col(column).alias(f"{column}_{name}"))
+def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs that are similar enough, verified on their full sets.
+
+    ``sets`` has the signature of each set and the ``KEY`` of one text in
+    ``texts`` that it is made from."""
+    def side(table: DataFrame, name: str, column: str) -> DataFrame:
+        return table.select(F.col("set_id").alias(name), F.col(column).alias(f"{column}_{name}"))
 
-    signed = pairs.distinct().join(side("a", "signature"), "a").join(side("b", "signature"), "b")
-    full = _plausible(signed, percent).join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
+    signed = pairs.distinct().join(side(sets, "a", "signature"), "a").join(side(sets, "b", "signature"), "b")
+    likely = written(_plausible(signed, percent), "likely")
+    if likely.isEmpty():
+        return likely
+    needed = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    sources = written(sets.join(needed, "set_id", "left_semi").select(*KEY), "sources")
+    full = written(_full_sets(having(texts, sources).dropDuplicates(KEY), "text", size), "sets")
+    compared = likely.join(side(full, "a", "shingles"), "a").join(side(full, "b", "shingles"), "b")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     either = F.size("shingles_a") + F.size("shingles_b")
-    return full.select("a", "b", common.alias("common"), either.alias("either")).filter(
+    return compared.select("a", "b", common.alias("common"), either.alias("either")).filter(
         f"100 * common >= {percent} * (either - common)").select("a", "b")
 
 
@@ -146,16 +170,17 @@ def group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_w
     without an id is kept unless its group has one that has.  Only the id and
     text columns are read."""
     keyed = with_key(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")))
-    described = written(_describe(keyed, "text", shingle_words), "shingles")
+    texts = keyed.select(*KEY, "text")
+    described = written(_describe(keyed, "text", shingle_words), "signatures")
     buckets = written(described.filter("n_shingles > 0").select("set_id", F.explode("bands").alias("band")).distinct()
                       .groupBy("band").agg(F.count("*").alias("n"), F.min("set_id").alias("first"))
                       .filter("n > 1").drop("n"), "buckets")
     members = written(described.filter("n_shingles > 0").select("set_id", F.explode("bands").alias("band")).distinct()
                       .join(buckets, "band"), "members")
-    sets = written(described.select("set_id", "signature", "shingles")
+    sets = written(described.select("set_id", "signature", *KEY)
                    .join(members.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
     links = written(_links(members.filter("set_id <> first").select(F.col("first").alias("a"), F.col("set_id").alias("b")),
-                           sets, percent), "links")
+                           sets, texts, shingle_words, percent), "links")
     groups = written(components(links), "groups")
     tested, most = None, CENTRES
     while True:
@@ -174,7 +199,7 @@ def group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_w
             break
         pairs = (centres.join(apart.filter("set_id <> first").select("band", F.col("set_id").alias("b"), "own"), "band")
                  .filter("group_a <> own").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-        more = written(_links(pairs, sets, percent), "links")
+        more = written(_links(pairs, sets, texts, shingle_words, percent), "links")
         if not more.isEmpty():
             links = links.union(more)
             groups = written(components(links), "groups")
