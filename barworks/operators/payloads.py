@@ -64,9 +64,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
             .drop("_doc"))
 
 
-def validate(responses: DataFrame) -> DataFrame:
+def validate(responses: DataFrame, *more: str) -> DataFrame:
     """Status of every response: http_error, malformed_json, missing_series
-    or ok, checked in that order, with the series size for ok rows."""
+    or ok, checked in that order, with the series size for ok rows and the
+    columns ``more`` of the responses."""
     p = parse_responses(responses)
     has_series = F.coalesce(F.array_contains(F.col("_keys"), F.lit(SERIES_KEY)), F.lit(False))
     status = (F.when(F.col("status_code") != 200, F.lit("http_error"))
@@ -76,7 +77,7 @@ def validate(responses: DataFrame) -> DataFrame:
     return (p.withColumn("status", status)
             .withColumn("series_size", F.when((F.col("status") == "ok") & F.col("_series").isNotNull(),
                                                F.size("_series")).cast("int"))
-            .select("response_id", "request_symbol", "status", "series_size"))
+            .select("response_id", "request_symbol", "status", "series_size", *more))
 
 
 def validation_failures(responses: DataFrame) -> DataFrame:
@@ -212,7 +213,7 @@ def keyed(bars: DataFrame) -> DataFrame:
 def response_failure_summary(responses: DataFrame) -> DataFrame:
     """Per requested symbol: calls, outcome counts, the latest usable
     response time and the latest call's status, to monitor the service."""
-    checked = validate(responses).join(responses.select("response_id", "received_at"), "response_id")
+    checked = validate(responses, "received_at")
     st = F.col("status")
     latest = F.max_by(st, F.struct("received_at", "response_id"))
     return (checked.groupBy("request_symbol")

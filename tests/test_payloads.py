@@ -215,3 +215,9 @@ def test_response_failure_summary(spark, request, folder):
     expected = [(k, e["calls"], e["ok"], e["http_error"], e["malformed_json"], e["missing_series"], e["last_ok"],
                  e["latest"][1]) for k, e in per.items()]
     _same(rows_of(jobs.response_failure_summary(spark, d)), expected)
+
+
+def test_repeated_response_counts_as_often_as_it_occurs(spark):
+    responses = _edge_frame(spark)
+    summary = pl.response_failure_summary(responses.union(responses))
+    assert summary.agg({"calls": "sum"}).first()[0] == 2 * responses.count()
