@@ -26,7 +26,8 @@ def word_tokenizer() -> str:
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: number of tokens, and digests of its ids and of the text
     that they decode to, to compare tokenizer runs without storing them."""
-    encoded = bpe.encode(documents(spark, tables_dir), word_tokenizer()).drop("text")
+    # Written first, so that no task needs two Python workers with a vocabulary each.
+    encoded = written(bpe.encode(documents(spark, tables_dir), word_tokenizer()).drop("text"), "encoded")
     decoded = bpe.decode(encoded, word_tokenizer())
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),

@@ -46,7 +46,8 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and the text they decode to."""
-    encoded = bpe.encode(docs, word_tokenizer()).drop("text")
+    # Written first, so that no task needs two Python workers with a vocabulary each.
+    encoded = written(bpe.encode(docs, word_tokenizer()).drop("text"), "encoded")
     return bpe.decode(encoded, word_tokenizer()).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
