@@ -45,8 +45,14 @@ class MergeTable:
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             self.rank.setdefault((left, right), place)
             self.parts.setdefault(left + right, (left, right))
-        self.longest = max(map(len, vocabulary), default=1)
         self._adjacent: dict[int, bool] = {}
+        self.whole = {token for token in vocabulary if self.is_whole(token)}
+        # The longest token for each ending of three symbols.
+        self.reach: dict[str, int] = {}
+        for token in self.whole:
+            body = token.removesuffix(WORD_END)
+            ending = body[-3:] + token[len(body):]
+            self.reach[ending] = max(len(body), self.reach.get(ending, 0))
 
     def born(self, token: str) -> int:
         """The rank of the merge that makes a token; -1 for a single symbol."""
@@ -97,17 +103,12 @@ class MergeTable:
         """The last token of the encoding of ``text + end``, given the last
         tokens of all shorter prefixes of ``text``."""
         size = len(text)
-        for length in range(min(size, self.longest), 0, -1):
-            token = text[size - length:] + end
-            if token in self.ids and self._whole(token) and (
-                    length == size or self.stay_apart(states[size - length], token)):
+        for start in range(max(0, size - self.reach.get(text[-3:] + end, 2)), size):
+            token = text[start:] + end
+            if token in self.whole and (start == 0 or self.stay_apart(states[start], token)):
                 return token
         raise ValueError(f"the vocabulary has no token for {text[-1:] + end!r}")
 
-    @lru_cache(maxsize=200_000)  # at most one entry for each token of the vocabulary
-    def _whole(self, token: str) -> bool:
-        return self.is_whole(token)
-
     def encode_sorted(self, words: list[str]) -> dict[str, list[int]]:
         """Ids of distinct words that come in sorted order.
 
