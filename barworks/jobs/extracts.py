@@ -8,7 +8,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barworks.operators import approx, audit, incremental, quality
+from barworks.operators import approx, audit, history, incremental, quality
 from barworks.plans import incremental as inc_plan
 from barworks.plans.staging import StagingTable, write_split
 from barworks.schemas import DEFAULT_CUTOFF, RAW_COLUMNS
@@ -278,3 +278,68 @@ def approx_distinct_symbols_by_date(spark: SparkSession, tables_dir: str) -> Dat
     return approx.distinct_symbols_by_date(_lines(spark, tables_dir))
 
 
+BAR_VERSION_HISTORY_SQL = """WITH d AS (
+  SELECT *, row_number() OVER w AS place,
+         lag(daily_open) OVER w IS NOT DISTINCT FROM daily_open AND lag(daily_high) OVER w IS NOT DISTINCT FROM daily_high
+         AND lag(daily_low) OVER w IS NOT DISTINCT FROM daily_low AND lag(daily_close) OVER w IS NOT DISTINCT FROM daily_close
+         AND lag(daily_volume) OVER w IS NOT DISTINCT FROM daily_volume AS same
+  FROM bar_extracts WHERE date IS NOT NULL AND symbol <> ''
+  WINDOW w AS (PARTITION BY symbol, date ORDER BY extracted_at, extract_run, line_no)),
+starts AS (
+  SELECT *, lead(place) OVER k AS next_place, lead(extracted_at) OVER k AS valid_to, row_number() OVER k AS version
+  FROM d WHERE place = 1 OR NOT same WINDOW k AS (PARTITION BY symbol, date ORDER BY place)),
+sizes AS (SELECT symbol, date, count(*) AS n FROM d GROUP BY ALL)
+SELECT symbol, date, CAST(version AS INTEGER) AS version, daily_open, daily_high, daily_low, daily_close, daily_volume,
+       extracted_at AS valid_from, valid_to, coalesce(next_place, n + 1) - place AS deliveries
+FROM starts JOIN sizes USING (symbol, date)"""
+
+
+def bar_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each delivered bar with the time it was valid."""
+    return history.bar_versions(_lines(spark, tables_dir))
+
+
+MISSING_BAR_RANGES_SQL = """WITH known AS (
+  SELECT DISTINCT b.symbol, l.exchange_code, b.date
+  FROM (SELECT symbol, date FROM staged_bars UNION ALL SELECT symbol, date FROM bar_extracts) b
+  JOIN (SELECT symbol, arg_min(exchange_code, symbol_id) AS exchange_code FROM listings GROUP BY symbol) l
+    ON l.symbol = b.symbol
+  WHERE b.date IS NOT NULL),
+sessions AS (
+  SELECT exchange_code, date, row_number() OVER (PARTITION BY exchange_code ORDER BY date) AS session
+  FROM (SELECT DISTINCT exchange_code, date FROM known)),
+spans AS (SELECT symbol, exchange_code, min(date) AS low, max(date) AS high FROM known GROUP BY ALL),
+missed AS (
+  SELECT symbol, exchange_code, s.date, session - row_number() OVER (PARTITION BY symbol ORDER BY s.date) AS series
+  FROM spans JOIN sessions s USING (exchange_code)
+  WHERE s.date BETWEEN low AND high
+    AND NOT EXISTS (SELECT 1 FROM known k WHERE k.symbol = spans.symbol AND k.date = s.date))
+SELECT symbol, exchange_code, min(date) AS first_missing, max(date) AS last_missing, count(*) AS sessions
+FROM missed GROUP BY symbol, exchange_code, series"""
+
+
+def missing_bar_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions to request again: neither staging nor any extract has them."""
+    bars = tables.staged_bars(spark, tables_dir).select("symbol", "date").unionByName(
+        _lines(spark, tables_dir).select("symbol", "date"))
+    listings = tables.listings(spark, tables_dir)
+    return history.missing_ranges(bars, listings, tables.fits_broadcast(listings))
+
+
+INDEX_BETA_BY_SYMBOL_SQL = f"""WITH latest AS (
+  SELECT DISTINCT symbol, date, daily_close FROM bar_extracts WHERE date IS NOT NULL AND symbol <> ''
+  QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY extracted_at DESC, extract_run DESC, line_no DESC) = 1),
+usable AS (SELECT * FROM latest WHERE daily_close > 0 AND isfinite(daily_close)),
+r AS (
+  SELECT s.symbol, s.daily_close / lag(s.daily_close) OVER w - 1 AS own, i.daily_close / lag(i.daily_close) OVER w - 1 AS market
+  FROM usable s JOIN usable i ON i.date = s.date AND i.symbol = '{history.INDEX_SYMBOL}' AND s.symbol <> i.symbol
+  WINDOW w AS (PARTITION BY s.symbol ORDER BY s.date))
+SELECT symbol, count(*) AS returns,
+       CASE WHEN min(market) < max(market) THEN covar_pop(own, market) / var_pop(market) END AS beta,
+       CASE WHEN min(market) < max(market) AND min(own) < max(own) THEN corr(own, market) END AS correlation
+FROM r WHERE own IS NOT NULL GROUP BY symbol HAVING count(*) >= 2"""
+
+
+def index_beta_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each symbol moves with the market index."""
+    return history.index_beta(_lines(spark, tables_dir))

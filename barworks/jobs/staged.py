@@ -111,6 +111,25 @@ def daily_trend(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     return agg.daily_trend(_current(spark, tables_dir), n)
 
 
+TOP_MOVERS_BY_DATE_SQL = f"""WITH {CURRENT_BARS_CTE}, p AS (
+  SELECT *, lag(daily_close) OVER (PARTITION BY symbol ORDER BY date) AS prev_close FROM current_bars),
+r AS (
+  SELECT date, symbol, daily_close, 100.0 * (daily_close - prev_close) / prev_close AS pct_return
+  FROM p WHERE prev_close > 0 AND daily_close > 0),
+ranked AS (
+  SELECT date, 'up' AS direction, row_number() OVER (PARTITION BY date ORDER BY pct_return DESC, symbol) AS rank,
+         symbol, daily_close, pct_return FROM r WHERE pct_return > 0
+  UNION ALL
+  SELECT date, 'down', row_number() OVER (PARTITION BY date ORDER BY pct_return, symbol),
+         symbol, daily_close, pct_return FROM r WHERE pct_return < 0)
+SELECT date, direction, CAST(rank AS INTEGER) AS rank, symbol, daily_close, pct_return FROM ranked WHERE rank <= 10"""
+
+
+def top_movers_by_date(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Each day's strongest gainers and losers."""
+    return agg.top_movers(_current(spark, tables_dir), k)
+
+
 SYMBOLS_NEVER_LOADED_SQL = """SELECT symbol_id, symbol, exchange_code, listed_on, delisted_on FROM listings l
 WHERE NOT EXISTS (SELECT 1 FROM staged_bars s WHERE s.symbol = l.symbol AND s.date IS NOT NULL)"""
 

@@ -8,7 +8,7 @@ partial aggregation, so a hot symbol or date costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barworks.functions.columns import count_where
@@ -62,6 +62,20 @@ def daily_trend(current: DataFrame, n: int = 5) -> DataFrame:
     return out.select("symbol", "date", "daily_close", "pct_return", "moving_avg", "window_bars")
 
 
+def top_movers(current: DataFrame, k: int = 10) -> DataFrame:
+    """Each date's ``k`` strongest gainers and losers by percentage return.
+
+    Closes must be above 0 on both days; equal returns are ranked by symbol.
+    Spark keeps ``k`` rows a task for each date before it shuffles them."""
+    previous = F.lag("daily_close").over(Window.partitionBy("symbol").orderBy("date"))
+    moved = (with_pct_return(current).withColumn("_previous", previous)
+             .filter("daily_close > 0 AND _previous > 0 AND pct_return <> 0")
+             .withColumn("direction", F.when(F.col("pct_return") > 0, "up").otherwise("down")))
+    strongest = Window.partitionBy("date", "direction").orderBy(F.abs("pct_return").desc(), "symbol")
+    return (moved.withColumn("rank", F.row_number().over(strongest)).filter(F.col("rank") <= k)
+            .select("date", "direction", "rank", "symbol", "daily_close", "pct_return"))
+
+
 def symbol_exchanges(listings: DataFrame) -> DataFrame:
     """symbol -> exchange of the listing with the smallest symbol_id."""
     return listings.groupBy("symbol").agg(F.min_by("exchange_code", "symbol_id").alias("exchange_code"))

@@ -55,6 +55,10 @@ CASES = [
     ("stream_append_new_keys", streams.stream_append_new_keys, streams.STREAM_APPEND_NEW_KEYS_SQL),
     ("stale_symbols", staged.stale_symbols, staged.STALE_SYMBOLS_SQL),
     ("off_calendar_bars", staged.off_calendar_bars, staged.OFF_CALENDAR_BARS_SQL),
+    ("bar_version_history", extracts.bar_version_history, extracts.BAR_VERSION_HISTORY_SQL),
+    ("missing_bar_ranges", extracts.missing_bar_ranges, extracts.MISSING_BAR_RANGES_SQL),
+    ("index_beta_by_symbol", extracts.index_beta_by_symbol, extracts.INDEX_BETA_BY_SYMBOL_SQL),
+    ("top_movers_by_date", staged.top_movers_by_date, staged.TOP_MOVERS_BY_DATE_SQL),
 ]
 
 
