@@ -1,10 +1,9 @@
-"""Removes runs of lines that an earlier document, or an earlier part of the
-same one, already has.
+"""Removes lines that an earlier document, or an earlier part of the same
+one, already has.
 
-Winnowing picks fingerprints: of every few neighbouring line pairs the one
-with the least hash, so that a long enough repeated run always has one.  Each
-is joined to its first occurrence in the corpus, the match is extended both
-ways while the lines agree, and the later run is deleted.
+Every long line is a fingerprint, and so is every pair of neighbouring lines,
+which makes short lines count where they recur together.  All but the first
+occurrence of a fingerprint in the corpus are deleted.
 """
 
 from __future__ import annotations
@@ -13,63 +12,54 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barworks.llm.columns import KEY, attach, let, with_key, written
+from barworks.sources.tables import fits_broadcast, maybe_broadcast
 
-# Neighbouring line pairs of which one is picked.  A repeated run of
-# WINDOW + 1 lines always has a fingerprint; no shorter run than two is cut.
-WINDOW = 2
+# A line of five words counts by itself, as does one of so many characters,
+# since some scripts put no spaces between words.  "Yes." or a date says
+# nothing about copying.
+FIVE_WORDS = r"^[ \t-\r]*+(?:[^ \t-\r]++[ \t-\r]++){4}[^ \t-\r]"
+LONG_CHARS = 50
 
 
-def _fingerprints(hashes: Column) -> Column:
-    """Positions (from 1) and hashes of the picked line pairs."""
-    def pick(pairs: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(pairs) - WINDOW + 1))
-        return F.array_distinct(F.transform(starts, lambda s: let(
-            F.slice(pairs, s, WINDOW),
-            lambda w: F.struct((s + F.array_position(w, F.array_min(w)) - 1).cast("int").alias("line"),
-                               F.array_min(w).alias("pair")))))
+def _fingerprints(lines: Column) -> Column:
+    """First line (from 1), number of lines and digest of each long line and
+    each pair of neighbours; the digest of others is null."""
+    def print_of(i: Column, size: int, digest: Column) -> Column:
+        return F.struct((i + 1).alias("line"), F.lit(size).alias("size"), digest.alias("digest"))
 
-    pairs = F.transform(F.sequence(F.lit(1), F.size(hashes) - 1), lambda i: F.xxhash64(F.slice(hashes, i, 2)))
-    return F.when(F.size(hashes) > 1, let(pairs, pick))
-
-
-def _agreeing(lines: Column, others: Column, shift: Column) -> Column:
-    """Positions whose line equals the other document's line ``shift``
-    further on, as one of at least two in a row."""
-    def equal(i: Column) -> Column:
-        return F.coalesce(F.get(lines, i - 1) == F.get(others, i + shift - 1), F.lit(False))
-
-    first, last = F.greatest(F.lit(1), 1 - shift), F.least(F.size(lines), F.size(others) - shift)
-    return F.filter(F.sequence(first, last), lambda i: equal(i) & (
-        (F.when(i > first, equal(i - 1)).otherwise(False)) | (F.when(i < last, equal(i + 1)).otherwise(False))))
+    alone = F.transform(lines, lambda x, i: print_of(i, 1, F.when(x["long"], x["digest"])))
+    pairs = F.transform(lines, lambda x, i: print_of(
+        i, 2, F.unhex(F.md5(F.concat(x["digest"], F.get(lines, i + 1)["digest"])))))
+    return F.concat(alone, pairs)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Per ``KEY`` of ``docs`` (columns ``KEY`` and ``text``) the numbers of
     its lines to delete, counted from 1 over the lines that are not blank."""
     solid = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
-    lines = written(docs.select(*KEY, F.transform(solid, lambda line: F.xxhash64(line)).alias("lines"))
-                    .filter(F.size("lines") > 1).dropDuplicates(KEY), "lines")
-    # Ids rank documents, smallest first and nulls last; digests break ties.
-    picked = lines.select(*KEY, F.explode_outer(_fingerprints(F.col("lines"))).alias("f")).select(*KEY, "f.line", "f.pair")
-    place = F.struct(F.col(KEY[0]).isNull().alias("last"), *KEY, "line")
+    lines = written(docs.select(*KEY, F.transform(solid, lambda line: F.struct(
+        F.unhex(F.md5(line)).alias("digest"),
+        ((F.length(line) >= LONG_CHARS) | line.rlike(FIVE_WORDS)).alias("long"))).alias("lines")), "lines")
     # The outer form of explode: for the plain one Spark adds a filter that does the work twice.
-    firsts = (picked.groupBy("pair").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-              .filter("n > 1").drop("n"))
-    matches = (picked.join(firsts, "pair").filter(place != F.col("first"))
-               .select(*KEY, F.col(f"first.{KEY[0]}").alias("first_id"), F.col(f"first.{KEY[1]}").alias("first_text"),
-                       (F.col("first.line") - F.col("line")).alias("shift")).distinct())
-    origin = lines.select(F.col(KEY[0]).alias("o_id"), F.col(KEY[1]).alias("o_text"), F.col("lines").alias("others"))
-    compared = (attach(matches, lines)
-                .join(origin, F.col("first_id").eqNullSafe(F.col("o_id")) & (F.col("first_text") == F.col("o_text"))))
-    return (compared.select(*KEY, F.explode_outer(_agreeing(F.col("lines"), F.col("others"), F.col("shift"))).alias("line"))
-            .filter("line IS NOT NULL").groupBy(*KEY).agg(F.collect_set("line").alias("removed")))
+    prints = (lines.select(*KEY, F.explode_outer(_fingerprints(F.col("lines"))).alias("f")).select(*KEY, "f.*")
+              .filter("digest IS NOT NULL"))
+    # Ids rank documents, smallest first and nulls last; digests of texts break ties.
+    place = F.struct(F.col(KEY[0]).isNull().alias("last"), *KEY, "line")
+    # Written, so that a very common line can be split over tasks in the join.
+    firsts = written(prints.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("latest"))
+                     .filter("first <> latest").drop("latest"), "first-lines")
+    return (prints.join(maybe_broadcast(firsts, fits_broadcast(firsts)), "digest").filter(place != F.col("first"))
+            .groupBy(*KEY).agg(F.collect_set(F.struct("line", "size")).alias("runs"))
+            .select(*KEY, F.array_distinct(F.flatten(F.transform(
+                "runs", lambda r: F.sequence(r["line"], r["line"] + r["size"] - 1)))).alias("removed")))
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with the later copies of repeated runs of lines deleted.
+    """``docs`` with the later copies of repeated lines deleted.
 
-    Adds ``n_lines`` and ``n_removed`` (lines that are not blank).  Runs of
-    at least three lines are always found; a single repeated line stays.
+    Adds ``n_lines`` and ``n_removed`` (lines that are not blank).  Every
+    repeated long line and every repeated run of two or more lines is found;
+    a short line that recurs by itself stays.
     "Earlier" means a smaller id, or an earlier line of the same text; null
     ids come last.  A null text stays null and an empty one empty.  Rows with
     equal ids and texts are one document and get the same result."""

@@ -90,6 +90,16 @@ def test_later_runs_of_lines_go(spark):
     assert line_dedup.remove_repeated_lines(corpus(spark, [])).count() == 0
 
 
+def test_repeated_long_lines_and_pairs_go(spark):
+    long, other, unspaced = prose(40, 60), prose(41, 5), "\u6587" * 60
+    texts = [*ODD, (1, f"{long}\n{unspaced}\nYes.\nNo.\nMaybe."), (2, long), (3, f"own\n{long}\nYes.\n{other}"),
+             (4, f"before\nNo.\nMaybe.\nafter\n{other}"), (5, f"Yes.\n{unspaced}"), (6, f"Yes.\nNo.\nYes.\nNo.\nend")]
+    found = {r["doc_id"]: r for r in line_dedup.remove_repeated_lines(corpus(spark, texts)).collect()}
+    assert [found[i]["text"] for i in range(1, 7)] == [
+        texts[7][1], "", f"own\nYes.\n{other}", "before\nafter", "Yes.", "end"]
+    assert [found[i]["n_removed"] for i in range(1, 7)] == [0, 1, 1, 3, 1, 4]
+
+
 def test_benchmark_items_are_found(spark):
     items = [(i, prose(100 + i, 20 + i)) for i in range(10)] + [(50, None), (51, "too short"), (52, "la " * 30)]
     edited = items[9][1].split()
