@@ -27,8 +27,16 @@ TRIGRAM_WEIGHT = 0.2
 DECLARED_RIGHT = 0.9
 # Documents that a suffix or host must have to outweigh the level above it.
 PRIOR_STRENGTH = 20.0
-# Languages declared by a smaller share of documents are not modelled.
-LEAST_SHARE = 0.001
+# Documents that must declare a language for its texts to be modelled, and the
+# number of models, the most declared first.  A declaration of any other
+# language is taken at its word, since no text can speak against it.
+LEAST_DOCUMENTS = 5
+MOST_LANGUAGES = 1000
+# What a language's trigrams are smoothed with: so many of the whole corpus, or
+# this share of its own number if that is more.  With the share, a large
+# language bears a few foreign words as well as a rare one does.
+SMOOTHING = 1000
+SMOOTHING_SHARE = 0.05
 
 
 @dataclass
@@ -54,20 +62,25 @@ def _trigrams(body: np.ndarray) -> np.ndarray:
     return np.where(words[:-2] & words[1:-1] & words[2:], codes, BUCKETS)
 
 
+def _claim(declared: str) -> Column:
+    """The declared language without its region: "en" for "en-GB"."""
+    return F.lower(F.substring_index(F.trim(F.col(declared)), "-", 1))
+
+
 def fit(docs: DataFrame, declared: str = "lang", text: str = "text") -> TextModel:
     """Trigram statistics of every document that declares a language."""
-    labelled = docs.select(F.lower(F.trim(declared)).alias("language"), F.col(text).alias("text")).filter(
-        "language <> '' AND text <> ''")
-    sizes = labelled.groupBy("language").count().orderBy(F.desc("count")).limit(round(1 / LEAST_SHARE)).collect()
-    total = sum(r["count"] for r in sizes)
-    languages = sorted(r.language for r in sizes if r["count"] >= LEAST_SHARE * total)
+    labelled = docs.select(_claim(declared).alias("language"), F.col(text).alias("text")).filter(
+        f"language NOT IN ('', '{UNKNOWN}') AND text <> ''")
+    sizes = (labelled.groupBy("language").count().filter(F.col("count") >= LEAST_DOCUMENTS)
+             .orderBy(F.desc("count"), "language").limit(MOST_LANGUAGES).collect())
+    languages = sorted(r.language for r in sizes)
+    places = {language: i for i, language in enumerate(languages)}
 
     def count(batches):
         sums = np.zeros((len(languages), BUCKETS), np.int64)
         for part in slices(batches, "text"):
             body, offsets = text_bytes(part.column("text"))
-            codes = np.array([languages.index(x) if x in languages else -1
-                              for x in part.column("language").to_pylist()])
+            codes = np.array([places.get(x, -1) for x in part.column("language").to_pylist()])
             owner = np.repeat(codes, np.diff(offsets))
             seen = _trigrams(body)
             use = (owner >= 0) & (seen < BUCKETS)
@@ -80,9 +93,12 @@ def fit(docs: DataFrame, declared: str = "lang", text: str = "text") -> TextMode
     # At most one row for each language and bucket reaches the driver.
     rows = (labelled.mapInArrow(count, "language bigint, bucket bigint, n bigint")
             .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.full((len(languages), BUCKETS), 0.5)
-    counts[rows["language"], rows["bucket"]] += rows["n"]
-    weights = np.log(counts / counts.sum(axis=1, keepdims=True))
+    counts = np.zeros((len(languages), BUCKETS))
+    counts[rows["language"], rows["bucket"]] = rows["n"]
+    corpus = counts.sum(axis=0) + 0.5
+    own = counts.sum(axis=1, keepdims=True)
+    added = np.maximum(SMOOTHING, SMOOTHING_SHARE * own)
+    weights = np.log((counts + added * corpus / corpus.sum()) / (own + added))
     # The last row is the language that has all trigrams alike.
     weights = np.vstack([weights, np.full(BUCKETS, -np.log(BUCKETS))])
     return TextModel(languages, np.hstack([weights, np.zeros((len(weights), 1))]))
@@ -145,28 +161,35 @@ def identify(docs: DataFrame, model: TextModel, text: str = "text", declared: st
     host or source; either may be None or null in a row and then says
     nothing.  A text that is null, or has no letter, gets the language "und"
     and is not kept, nor is one whose best language has a probability under
-    ``least`` or is "und".  Each row is judged by itself."""
+    ``least`` or is "und".  A declared code of two or three letters that the
+    model does not know is believed.  Each row is judged by itself."""
     names = [*model.languages, UNKNOWN]
     host = F.lower(F.regexp_extract(F.col(address), r"^(?:[A-Za-z]+://)?([^/:?#]*)", 1)) if address else F.lit("")
     scored = (_with_likelihoods(docs, model, text).withColumn("_host", F.coalesce(host, F.lit("")))
               .withColumn("_suffix", F.substring_index("_host", ".", -1)))
     if declared:
-        claim = F.lower(F.substring_index(F.trim(F.col(declared)), "-", 1))
+        claim = _claim(declared)
+        scored = scored.withColumn("_believed", F.when(~claim.isin(names) & claim.rlike("^[a-z]{2,3}$"), claim))
         wrong = (1 - DECLARED_RIGHT) / max(1, len(names) - 1)
         said = F.array(*(F.when(claim == n, float(np.log(DECLARED_RIGHT))).otherwise(float(np.log(wrong)))
                          for n in names))
         scored = scored.withColumn("_evidence", F.when(claim.isin(names), _plus(F.col("_evidence"), said))
                                    .otherwise(F.col("_evidence")))
-    priors = _priors(scored.select("_host", "_suffix", _best(F.col("_evidence"), names).alias("_first")), names)
+    else:
+        scored = scored.withColumn("_believed", F.lit(None).cast("string"))
+    first = F.when(F.col("_believed").isNull(), _best(F.col("_evidence"), names))
+    priors = _priors(scored.select("_host", "_suffix", first.alias("_first")), names)
     fused = scored.join(maybe_broadcast(priors, fits_broadcast(docs.select(host.alias("h")).distinct())), "_host")
     fused = fused.withColumn("_evidence", _plus(F.col("_evidence"), F.col("_prior")))
     top = F.array_max("_evidence")
     lettered = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     chance = 1 / F.aggregate("_evidence", F.lit(0.0), lambda total, s: total + F.exp(s - top))
-    return (fused.withColumns({"language": F.when(lettered, _best(F.col("_evidence"), names)).otherwise(UNKNOWN),
-                               "p_language": F.when(lettered, chance).otherwise(0.0)})
+    told = F.coalesce("_believed", _best(F.col("_evidence"), names))
+    sure = F.when(F.col("_believed").isNull(), chance).otherwise(DECLARED_RIGHT)
+    return (fused.withColumns({"language": F.when(lettered, told).otherwise(UNKNOWN),
+                               "p_language": F.when(lettered, sure).otherwise(0.0)})
             .withColumn("kept", (F.col("language") != UNKNOWN) & (F.col("p_language") >= least))
-            .drop("_evidence", "_prior", "_host", "_suffix"))
+            .drop("_evidence", "_prior", "_host", "_suffix", "_believed"))
 
 
 def markup_language(html: Column) -> Column:

@@ -1,6 +1,7 @@
 """Operators that judge, encode or extract one text at a time."""
 
 import os
+import random
 import re
 
 import pytest
@@ -76,6 +77,19 @@ def test_languages_of_unseen_documents(spark, sf_small):
     assert language_id.identify(docs.limit(0), language_id.fit(docs.limit(0))).count() == 0
 
 
+def test_rare_languages_are_told(spark, sf_small):
+    # Made up for the test: Finnish words in random order stand for a rare language.
+    words = ("talo järvi metsä ja on ei kuin mutta hän sanoi että vanha mies käveli pitkin rantaa kun aurinko laski "
+             "illalla myöhään kotiin tullessaan lapset olivat jo nukkumassa yöllä satoi lunta").split()
+    rare = [" ".join(random.Random(i).choices(words, k=150)) for i in range(16)]
+    many = spark.read.parquet(f"{sf_small}/documents.parquet").select("text", "lang").crossJoin(spark.range(20)).drop("id")
+    model = language_id.fit(many.union(spark.createDataFrame([(t, "fi-FI") for t in rare[:8]], "text string, lang string")))
+    docs = spark.createDataFrame([(i, t, "fo" if i > 12 else None, None) for i, t in enumerate(rare)],
+                                 "id long, text string, lang string, source string")
+    found = {r["id"]: (r["language"], r["kept"]) for r in language_id.identify(docs, model).collect()}
+    assert found == {i: ("fo" if i > 12 else "fi", True) for i in range(16)}
+
+
 def test_markup_language(spark):
     pages = spark.createDataFrame([("<!DOCTYPE html><HTML class='x' lang=\"fr-CA\">",), ("<html>",), (None,)], "h string")
     assert [r[0] for r in pages.select(language_id.markup_language(F.col("h"))).collect()] == ["fr", None, None]
