@@ -2,8 +2,8 @@
 
 A page's parts are its block elements in order.  What the markup names as
 furniture (menus, forms, adverts and the like) is left out at once.  Other
-boxes are judged by the site: a box that recurs, word for word, on many pages
-of a host is part of its template and goes too.
+boxes are judged by the site: a box that recurs, word for word, on a good share
+of a host's pages is part of its template and goes too.
 """
 
 from __future__ import annotations
@@ -36,6 +36,11 @@ FLOW = {"article", "blockquote", "body", "dd", "dt", "figcaption", "h1", "h2", "
         "html", "li", "main", "p", "pre", "td", "th", "tr"}
 # Pages of a host, with different main texts, that must share a box.
 TEMPLATE_PAGES = 10
+# The share of the host's pages that these must be, too: on a large host, many
+# articles have a list or table in common.  What an author put inside a marked
+# article is template only if most pages have it.
+TEMPLATE_SHARE = 0.05
+ARTICLE_SHARE = 0.5
 
 
 class _Page(HTMLParser):
@@ -93,9 +98,9 @@ class _Page(HTMLParser):
             self.words.append(data)
 
 
-def page_blocks(html: str | None) -> list[tuple[str, list[str]]]:
+def page_blocks(html: str | None) -> list[tuple[str, list[tuple[str, bool]]]]:
     """The blocks of a page's article, or of the whole page if it marks none,
-    each with the texts of the boxes around it.
+    each with the boxes around it: their texts, and whether in an article.
 
     A box with most of the text is the article itself and not listed."""
     blocks = _Page(html or "").blocks
@@ -107,7 +112,7 @@ def page_blocks(html: str | None) -> list[tuple[str, list[str]]]:
             parts.setdefault(box, []).append(text)
     half = sum(len(text) for text, *_ in blocks) / 2
     small = {box: "\n".join(texts) for box, texts in parts.items() if sum(map(len, texts)) <= half}
-    return [(text, [small[b] for b in boxes if b in small]) for text, _, boxes in blocks]
+    return [(text, [(small[b], inside) for b in boxes if b in small]) for text, inside, boxes in blocks]
 
 
 def _digest(text: str) -> int:
@@ -123,18 +128,26 @@ def extract(pages: DataFrame, html: str = "html", url: str = "url", template_pag
     boxes are counted, so repeated rows cannot make an article look like a
     template."""
     def parse(part: pa.RecordBatch) -> list[pa.Array]:
-        rows = [[{"text": text, "boxes": [_digest(box) for box in boxes]} for text, boxes in page_blocks(page)]
-                for page in part.column(html).to_pylist()]
-        return [pa.array(rows, pa.list_(pa.struct([("text", pa.string()), ("boxes", pa.list_(pa.int64()))])))]
+        rows = [[{"text": text, "boxes": [{"digest": _digest(box), "inside": inside} for box, inside in boxes]}
+                 for text, boxes in page_blocks(page)] for page in part.column(html).to_pylist()]
+        box = pa.struct([("digest", pa.int64()), ("inside", pa.bool_())])
+        return [pa.array(rows, pa.list_(pa.struct([("text", pa.string()), ("boxes", pa.list_(box))])))]
 
-    schema = pages.sparkSession.createDataFrame([], "_blocks array<struct<text:string,boxes:array<bigint>>>").schema
+    schema = pages.sparkSession.createDataFrame(
+        [], "_blocks array<struct<text:string,boxes:array<struct<digest:bigint,inside:boolean>>>>").schema
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^(?:[A-Za-z]+://)?([^/:?#]*)", 1)), F.lit(""))
     parsed = written(append_columns(pages, html, list(schema.fields), lambda: parse).drop(html)
                      .withColumns({"_host": host, "_row": F.monotonically_increasing_id(),
                                    "_page": F.xxhash64(F.col("_blocks.text"))}), "blocks")
-    boxes = parsed.select("_row", "_host", "_page", F.explode(F.array_distinct(F.flatten("_blocks.boxes"))).alias("_box"))
-    template = (boxes.groupBy("_host", "_box").agg(F.count_distinct("_page").alias("n"))
-                .filter(F.col("n") >= template_pages).drop("n"))
+    # Each page also counts for a null box, which so has the number of the host's pages.
+    found = F.concat(F.array_distinct(F.flatten("_blocks.boxes")), F.array(F.lit(None)))
+    boxes = parsed.select("_row", "_host", "_page", F.explode(found).alias("_box"))
+    counts = written(boxes.groupBy("_host", "_box").agg(F.count_distinct("_page").alias("n"))
+                     .filter(F.col("n") >= template_pages), "box-counts")
+    hosts = counts.filter("_box IS NULL").select("_host", F.col("n").alias("n_pages"))
+    share = F.when(F.col("_box.inside"), ARTICLE_SHARE).otherwise(TEMPLATE_SHARE)
+    template = (counts.filter("_box IS NOT NULL").join(hosts, "_host").filter(F.col("n") >= share * F.col("n_pages"))
+                .select("_host", "_box"))
     gone = boxes.join(template, ["_host", "_box"]).groupBy("_row").agg(F.collect_set("_box").alias("_gone"))
     left = F.filter("_blocks", lambda b: F.col("_gone").isNull() | ~F.arrays_overlap(b["boxes"], F.col("_gone")))
     return (parsed.join(gone, "_row", "left")

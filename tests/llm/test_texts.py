@@ -121,3 +121,17 @@ def test_boxes_of_a_site_template_go(spark):
     assert found[3] == "Story 3 is told here at some length, longer than the box."
     assert found[25].startswith("Follow our paper")  # copies of one page are no template
     assert found[None] == found[50] == ""
+
+
+def test_boxes_that_some_articles_share_stay(spark):
+    def page(i, box, around):
+        return f"<{around}>{box}<p>Story {i} is told here at some length, longer than the box.</p></{around}>"
+
+    answers, follow = "<ul><li>Yes</li><li>No</li></ul>", "<div>Follow our paper</div>"
+    rows = [(i, "http://big.org/%d" % i, page(i, answers if i < 12 else "", "article")) for i in range(60)]
+    rows += [(1000 + i, "http://plain.org/%d" % i, page(i, answers if i < 12 else follow if i < 60 else "", "section"))
+             for i in range(400)]
+    found = {r["page_id"]: r["text"] for r in html_extraction.extract(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[3].startswith("Yes\n\nNo\n\nStory 3") and found[1003].startswith("Yes\n\nNo\n\nStory 3")
+    assert found[1030].startswith("Story 30")
