@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barworks.llm import (bpe, decontamination, html_extraction, language_id, line_dedup, near_duplicates,
-                          quality_rules, repeated_bytes, unit_dedup)
+from barworks.llm import (alignment, bpe, decontamination, html_extraction, language_id, line_dedup, mixing,
+                          near_duplicates, quality_rules, repeated_bytes, unit_dedup, whitening)
 from barworks.llm.columns import KEY, written
 from barworks.sources.tables import read_table
 
@@ -83,3 +83,39 @@ def repeated_byte_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("rest", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the main components of all, one row for each."""
+    vectors = whitening.usable(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+    model = whitening.fit(vectors)
+    shares = F.array(*(F.lit(float(e)) for e in (model.explained if model else [])))
+    rows = whitening.whiten(vectors, model).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"),
+                       "deviation", "whitened", F.get(shares, "place").cast("double").alias("explained"),
+                       F.lit(model.identity_error if model else 0.0).alias("identity_error"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document how the tokens of two tokenizers match, with a digest of
+    the matched groups."""
+    byte_bpe, pieces = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = alignment.align(documents(spark, tables_dir), byte_bpe, pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    aligned = written(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"), "aligned")
+    return alignment.rate_links(aligned, pieces).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), "n_best", "count_sum",
+        "groups_sha256")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document how many of its words the mix of all sources takes."""
+    mix = mixing.mix(read_table(spark, tables_dir, "documents").select("doc_id", "text", "source"))
+    taken = mix.pieces.groupBy(F.col("source").alias("_source"), F.col("start").alias("_start")).agg(
+        F.sum("n_words").alias("taken"))
+    docs = mix.documents
+    # Documents without words share their place with the next one.
+    same = docs["source"].eqNullSafe(taken["_source"]) & (docs["start"] == taken["_start"]) & (docs["size"] > 0)
+    return docs.join(taken, same, "left").select(
+        F.col(KEY[0]).alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
