@@ -53,10 +53,10 @@ class ByteTokenizer:
         self.tokens = {i: token for token, i in ranks.items()}
         self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         if LONG_RUN.search(text):
-            return _library(self.definition).encode(text, add_special_tokens=False).ids
-        return self.fast.encode_ordinary(text)
+            return np.array(_library(self.definition).encode(text, add_special_tokens=False).ids, np.int64)
+        return self.fast.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -77,8 +77,8 @@ class PieceTokenizer:
         self.tokens = {i: bytes([int(name[3:5], 16)]) if self.model.is_byte(i) else name.replace("▁", " ").encode()
                        for i, name in enumerate(names)}
 
-    def encode(self, text: str) -> list[int]:
-        return self.model.encode(text, num_threads=1)
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.model.encode(text, num_threads=1), np.int64)
 
 
 def equal_pieces(a: np.ndarray, b: np.ndarray, piece: int = PIECE) -> tuple[np.ndarray, np.ndarray]:
@@ -121,28 +121,27 @@ class Aligner:
 
     def __init__(self, definition: str, model: bytes):
         self.sides = [ByteTokenizer(definition), PieceTokenizer(model)]
-        self.sizes = []
-        for side in self.sides:
-            sizes = np.zeros(max(side.tokens) + 1, np.int64)
-            sizes[list(side.tokens)] = [len(t) for t in side.tokens.values()]
-            self.sizes.append(sizes)
+        self.bytes = [pa.array([side.tokens.get(i, b"") for i in range(max(side.tokens) + 1)], pa.large_binary())
+                      for side in self.sides]
+        self.sizes = [np.diff(np.frombuffer(tokens.buffers()[1], np.int64)) for tokens in self.bytes]
         # Each id as text, with what may follow it.
         self.ids = max(map(len, self.sizes))
         self.labels = pa.array([f"{i}{mark}" for mark in (",", "|", ";", "") for i in range(self.ids)])
 
-    def tokens(self, text: str | None) -> tuple[list[int], list[int]]:
+    def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of both, or none where their bytes are not the text's."""
         if text:
-            want, found = (" " + text).encode(), (self.sides[0].encode(" " + text), self.sides[1].encode(text))
-            if all(b"".join(map(side.tokens.__getitem__, ids)) == want for side, ids in zip(self.sides, found)):
+            found = self.sides[0].encode(" " + text), self.sides[1].encode(text)
+            want = pa.py_buffer((" " + text).encode())
+            joined = [tokens.take(pa.array(ids)).buffers()[2] for tokens, ids in zip(self.bytes, found)]
+            if all(b is not None and b.equals(want) for b in joined):
                 return found
-        return [], []
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def align(self, texts: pa.Array) -> list[pa.Array]:
         found = [self.tokens(t) for t in texts.to_pylist()]
         counts = np.array([[len(a), len(b)] for a, b in found], np.int64)
-        a, b = (np.fromiter((i for ids in found for i in ids[k]), np.int64, counts[:, k].sum()) for k in (0, 1))
-        del found
+        a, b = map(np.concatenate, zip(*found))
         if not len(a):
             none = np.zeros(len(texts) + 1, np.int32)
             return [*(pa.array(counts[:, k]) for k in (0, 1, 0)), pa.array([""] * len(texts)),

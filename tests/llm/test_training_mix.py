@@ -72,7 +72,8 @@ def plain_alignment(texts):
     library.encode_special_tokens = True
     for text in texts:
         groups, links = [], []
-        a = library.encode(" " + text, add_special_tokens=False) if text else None
+        a = library.encode(" " + (text or ""), add_special_tokens=False)
+        ids = a.ids
         b = model.encode(text) if text else []
         pieces = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode()
                   for i, p in zip(b, map(model.id_to_piece, b))]
@@ -85,8 +86,8 @@ def plain_alignment(texts):
             for k, token in enumerate(a.tokens):
                 at += len(token)  # one letter for each byte
                 if at in ends_b:
-                    groups.append((a.ids[from_a:k + 1], b[from_b:ends_b[at]]))
-                    links.append((a.ids[k], b[ends_b[at] - 1]))
+                    groups.append((ids[from_a:k + 1], b[from_b:ends_b[at]]))
+                    links.append((ids[k], b[ends_b[at] - 1]))
                     from_a, from_b = k + 1, ends_b[at]
         yield groups, links
 
