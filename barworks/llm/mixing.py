@@ -111,8 +111,9 @@ def place_documents(docs: DataFrame, text: str, source: str, doc_id: str) -> Dat
             .select(*KEY, "source", "size", (F.col("_before") + F.col("_inside")).alias("start")))
 
 
-def take_blocks(sources: DataFrame, block: int, seed: int) -> DataFrame:
-    """The block that each slot of the mix takes, and how many of its words.
+def take_blocks(sources: DataFrame, block: int, seed: int, tasks: int) -> DataFrame:
+    """The block that each slot of the mix takes, and how many of its words,
+    made by ``tasks`` tasks.
 
     A source goes through all its blocks, then again in another order, until
     its target is reached; the last block taken is cut there."""
@@ -127,7 +128,7 @@ def take_blocks(sources: DataFrame, block: int, seed: int) -> DataFrame:
               .withColumn("_short_at", permuted(F.col("_blocks") - 1, F.col("_blocks"), *key, back=True))
               .withColumn("_short_by", F.col("_blocks") * block - size))
     chunks = passes.withColumn("_chunk", F.explode(F.sequence(
-        F.lit(0).cast("long"), F.floor((F.col("_blocks") - 1) / F.lit(CHUNK))))).repartition("source", "_pass", "_chunk")
+        F.lit(0).cast("long"), F.floor((F.col("_blocks") - 1) / F.lit(CHUNK))))).repartition(tasks, "source", "_pass", "_chunk")
     first = F.col("_chunk") * CHUNK
     slots = chunks.withColumn("_slot", F.explode(F.sequence(first, F.least(first + CHUNK, F.col("_blocks")) - 1)))
     behind = F.when(F.col("_slot") > F.col("_short_at"), F.col("_short_by")).otherwise(0)
@@ -157,9 +158,10 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     parts = placed.filter("size > 0").select(
         *KEY, "source", "start", end.alias("_end"),
         F.explode(F.sequence(F.floor(F.col("start") / F.lit(block)), F.floor((end - 1) / F.lit(block)))).alias("_block"))
-    slots = take_blocks(sources, block, seed)
-    words = sources.agg(F.sum("target")).first()[0] or 0
-    shards = max(1, round(words / block / SHARD_SLOTS))
+    slots = (sources.agg(F.sum("target")).first()[0] or 0) / block
+    shards = max(1, round(slots / SHARD_SLOTS))
+    # As many rows as the mix has blocks, so they are never broadcast.
+    slots = take_blocks(sources, block, seed, max(1, round(slots / CHUNK))).hint("merge")
     opens = F.col("_block") * block
     starts, ends = F.greatest("start", opens), F.least(F.col("_end"), opens + F.col("_words"))
     pieces = (parts.join(slots, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_number")))
