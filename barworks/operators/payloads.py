@@ -21,42 +21,41 @@ from barworks.schemas import META_FIELDS, META_KEY, MEASURE_KEYS, RAW_COLUMNS, S
 
 BODY_SCHEMA = f"struct<`{META_KEY}`: map<string,string>, `{SERIES_KEY}`: map<string,string>>"
 ENTRY_SCHEMA = "map<string,string>"
-VARIANT_BYTES = 8_000_000
+# A body read as the first of two members; the second shows that it ended there.
+FRAMED_SCHEMA = f"struct<body: {BODY_SCHEMA}, end: int>"
+# JSON proper: no single quotes and no NaN.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 PRICE_FIELDS = ["daily_open", "daily_high", "daily_low", "daily_close"]
 
 
-def _complete_json(body: Column) -> Column:
-    """True when ``body`` is exactly one complete JSON document.
+def _framed(body: Column) -> Column:
+    """The body parsed as ``body`` of an object whose ``end`` is 1.
 
-    Wrapping the text in ``[...]`` turns it into an array that only parses
-    when the text is one or more complete values; exactly one element means
-    one document (no truncation, no second document).  That reading forgives
-    text after a closing bracket and single quotes, so the stricter variant
-    parser must accept the text as an element and as a member too.  It cannot
-    hold documents beyond ``VARIANT_BYTES``, which only the first test judges."""
-    one = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    strict = (F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
-              & F.try_parse_json(F.concat(F.lit('{"d":'), body, F.lit("}"))).isNotNull())
-    return F.coalesce(one & ((F.octet_length(body) > VARIANT_BYTES) | strict), F.lit(False))
+    Text that closes the object early, or does not close itself, loses the
+    end.  A text that brings an end of its own is no single element of an
+    array, which :func:`_one_element` tells."""
+    return F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":1}')), FRAMED_SCHEMA, STRICT)
+
+
+def _one_element(body: Column) -> Column:
+    return F.json_array_length(F.concat(F.lit("["), body, F.lit(",1]"))) == 2
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add the parsed form of every response.
 
-    ``_is_object``: the body is one complete JSON object; ``_keys`` its
+    ``_json_ok``: the body is exactly one complete JSON document, whatever
+    its size; ``_is_object``: that document is an object; ``_keys`` its
     top-level keys; ``_meta`` / ``_series`` the two known members as maps of
     text (NULL when absent or not objects).
     """
-    # Bodies repeat date keys, which the variant parser refuses by default.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.col("body")
-    keys = F.json_object_keys(body)
-    doc = F.from_json(body, BODY_SCHEMA)
     return (responses
-            .withColumn("_keys", keys)
-            .withColumn("_json_ok", _complete_json(body))
+            .withColumn("_keys", F.json_object_keys(body))
+            .withColumn("_doc", _framed(body))
+            .withColumn("_json_ok", F.coalesce((F.col("_doc.end") == 1) & _one_element(body), F.lit(False)))
             .withColumn("_is_object", F.col("_keys").isNotNull() & F.col("_json_ok"))
-            .withColumn("_doc", F.when(F.col("_is_object"), doc))
+            .withColumn("_doc", F.when(F.col("_is_object"), F.col("_doc.body")))
             .withColumn("_meta", F.col("_doc").getField(META_KEY))
             .withColumn("_series", F.col("_doc").getField(SERIES_KEY))
             .withColumn("_usable", F.coalesce((F.col("status_code") == 200) & F.col("_is_object")
@@ -64,17 +63,21 @@ def parse_responses(responses: DataFrame) -> DataFrame:
             .drop("_doc"))
 
 
+def _status() -> Column:
+    """http_error, malformed_json, missing_series or ok, checked in that order."""
+    has_series = F.coalesce(F.array_contains(F.col("_keys"), F.lit(SERIES_KEY)), F.lit(False))
+    return (F.when(F.col("status_code") != 200, F.lit("http_error"))
+             .when(F.col("body").isNull() | ~F.col("_json_ok"), F.lit("malformed_json"))
+             .when(~F.col("_is_object") | ~has_series, F.lit("missing_series"))
+             .otherwise(F.lit("ok")))
+
+
 def validate(responses: DataFrame, *more: str) -> DataFrame:
     """Status of every response: http_error, malformed_json, missing_series
     or ok, checked in that order, with the series size for ok rows and the
     columns ``more`` of the responses."""
     p = parse_responses(responses)
-    has_series = F.coalesce(F.array_contains(F.col("_keys"), F.lit(SERIES_KEY)), F.lit(False))
-    status = (F.when(F.col("status_code") != 200, F.lit("http_error"))
-               .when(F.col("body").isNull() | ~F.col("_json_ok"), F.lit("malformed_json"))
-               .when(~F.col("_is_object") | ~has_series, F.lit("missing_series"))
-               .otherwise(F.lit("ok")))
-    return (p.withColumn("status", status)
+    return (p.withColumn("status", _status())
             .withColumn("series_size", F.when((F.col("status") == "ok") & F.col("_series").isNotNull(),
                                                F.size("_series")).cast("int"))
             .select("response_id", "request_symbol", "status", "series_size", *more))
