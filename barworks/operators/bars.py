@@ -7,7 +7,7 @@ aggregate starts from it.  Symbols are compared as exact text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barworks.functions.columns import has_bar_key, pick_first
@@ -18,19 +18,27 @@ from barworks.schemas import MEASURE_COLUMNS
 CURRENT_COLUMNS = ["symbol", "date"] + MEASURE_COLUMNS + ["batch_id", "loaded_at"]
 
 
-def current_bars(staged: DataFrame) -> DataFrame:
+def latest_versions(staged: DataFrame) -> DataFrame:
     """One row per staged (symbol, date): the latest load wins.
 
     Ties on load time go to the larger batch id, then to the smallest
-    close, open, high, low and volume (NULL last, NaN above numbers).  Keys
-    whose chosen close is NULL or NaN are dropped.
-    """
+    close, open, high, low and volume (NULL last, NaN above numbers).  The
+    latest of earlier picks and new rows is the latest of all."""
     keyed = staged.filter(has_bar_key()).select(*CURRENT_COLUMNS)
     order = [F.col("loaded_at").desc(), F.col("batch_id").desc()] + [
         F.col(c).asc_nulls_last() for c in ["daily_close", "daily_open", "daily_high", "daily_low", "daily_volume"]
     ]
-    chosen = pick_first(keyed, ["symbol", "date"], order)
-    return chosen.filter(F.col("daily_close").isNotNull() & ~F.isnan("daily_close"))
+    return pick_first(keyed, ["symbol", "date"], order)
+
+
+def has_close() -> Column:
+    return F.col("daily_close").isNotNull() & ~F.isnan("daily_close")
+
+
+def current_bars(staged: DataFrame) -> DataFrame:
+    """The latest version of every staged bar; keys whose latest close is
+    NULL or NaN are dropped."""
+    return latest_versions(staged).filter(has_close())
 
 
 def with_symbol_return(bars: DataFrame, out: str = "daily_return", value: str = "daily_close") -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from barworks.functions.columns import keep_where, pick_first, present_text
 from barworks.functions.parsing import measure_fault, parse_date_key, parse_measure, valid_date_key
-from barworks.schemas import META_FIELDS, META_KEY, MEASURE_KEYS, RAW_COLUMNS, SERIES_KEY
+from barworks.schemas import (DEFAULT_WATERMARK, MEASURE_KEYS, META_FIELDS, META_KEY, METADATA_COLUMNS, RAW_COLUMNS,
+                              SERIES_KEY)
 
 BODY_SCHEMA = f"struct<`{META_KEY}`: map<string,string>, `{SERIES_KEY}`: map<string,string>>"
 ENTRY_SCHEMA = "map<string,string>"
@@ -123,25 +124,57 @@ def series_entries(responses: DataFrame) -> DataFrame:
             .withColumn("_entry", F.from_json("_entry_text", ENTRY_SCHEMA)))
 
 
+def _measures(entry: Column) -> list[Column]:
+    return ([parse_measure(entry, MEASURE_KEYS[c], "price").alias(c) for c in PRICE_FIELDS]
+            + [parse_measure(entry, MEASURE_KEYS["daily_volume"], "volume").alias("daily_volume")])
+
+
 def payload_bars(responses: DataFrame) -> DataFrame:
     """Raw bar rows of every usable response (lenient typing).
 
     Keeps ``received_at``, ``request_symbol``, ``date_key`` and ``_pos`` for
     callers that pick among repeated deliveries.
     """
-    e = series_entries(responses)
-    entry = F.col("_entry")
-    measures = {c: parse_measure(entry, MEASURE_KEYS[c], "price") for c in PRICE_FIELDS}
-    measures["daily_volume"] = parse_measure(entry, MEASURE_KEYS["daily_volume"], "volume")
-    return e.select(
+    return series_entries(responses).select(
         "response_id", "request_symbol", "received_at", "date_key", "_pos",
         parse_date_key(F.col("date_key")).alias("date"),
-        *[measures[c].alias(c) for c in PRICE_FIELDS],
-        measures["daily_volume"].alias("daily_volume"),
-        *[_meta_value(f).alias(f) for f in ["last_refreshed", "output_size", "time_zone", "description", "symbol"]],
+        *_measures(F.col("_entry")),
+        *[_meta_value(f).alias(f) for f in METADATA_COLUMNS],
     )
 
 
+def read_for_load(responses: DataFrame, watermarks: DataFrame) -> DataFrame:
+    """All that a load needs of each response, from one parse of its body.
+
+    One row per response: its ``status`` and ``series_size``, the metadata,
+    and of a usable one the ``entries`` (date, text) dated after the
+    ``watermark`` of the symbol that it states and the number of
+    ``late_entries`` dated on or before it.  ``usable`` is false where the
+    response holds no series."""
+    p = parse_responses(responses).select(
+        "response_id", "request_symbol", "received_at", "status_code", _status().alias("status"),
+        F.col("_usable").alias("usable"), F.when(F.col("_usable"), F.col("_series")).alias("_series"),
+        *[_meta_value(f).alias(f) for f in METADATA_COLUMNS])
+    known = watermarks.select(F.col("symbol").alias("_known"), "watermark")
+    dated = F.transform(F.map_entries("_series"), lambda e: F.struct(
+        parse_date_key(e["key"]).alias("date"), e["value"].alias("text")))
+    after = F.coalesce(F.col("watermark"), F.lit(DEFAULT_WATERMARK))
+    return (p.join(known, p["symbol"] == known["_known"], "left").drop("_known")
+            .withColumn("series_size", F.when(F.col("status") == "ok", F.size("_series")).cast("int"))
+            .withColumn("_series", dated)
+            .withColumn("entries", F.filter("_series", lambda e: e["date"] > after))
+            .withColumn("late_entries", F.size(F.filter("_series", lambda e: e["date"] <= after)))
+            .drop("_series", "watermark"))
+
+
+def entry_bars(read: DataFrame) -> DataFrame:
+    """The bars of what :func:`read_for_load` kept, with their response."""
+    rows = read.select("response_id", "request_symbol", *METADATA_COLUMNS, F.explode("entries").alias("_e"))
+    rows = rows.withColumn("_entry", F.from_json("_e.text", ENTRY_SCHEMA))
+    return rows.select("response_id", "request_symbol", F.col("_e.date").alias("date"), *_measures(F.col("_entry")),
+                       *METADATA_COLUMNS).select("response_id", "request_symbol", *RAW_COLUMNS)
+
+
 def flatten(responses: DataFrame) -> DataFrame:
     return payload_bars(responses).select("response_id", *RAW_COLUMNS)
 

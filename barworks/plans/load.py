@@ -1,14 +1,16 @@
 """The daily load: responses -> validated, gated bars -> staging.
 
-1. validate every response and keep the report of failures;
-2. keep each requested symbol's newest usable response;
-3. take its bars dated after the bar symbol's own staged watermark;
-4. run the quality rules over that batch: rule-breaking rows go to the
+1. read every response once: its status, and its bars dated after the bar
+   symbol's own staged watermark.  This is written, and nothing later parses
+   a body again;
+2. keep each requested symbol's newest usable response, and report those
+   that failed;
+3. run the quality rules over its bars: rule-breaking rows go to the
    quarantine table with the rules they break (quarantine mode) or stop the
    load (gate mode, nothing is staged);
-5. write the accepted rows once, append them to staging as one batch with a
+4. write the accepted rows once, append them to staging as one batch with a
    new batch id and load time, all or nothing;
-6. refresh the aggregate tables: rebuilt from staging, or, given the
+5. refresh the aggregate tables: rebuilt from staging, or, given the
    previous refresh, recomputed for the batch's symbols only.
 
 The accepted rows are written before the append, and the returned frame
@@ -25,14 +27,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barworks.operators.incremental import symbol_watermarks
-from barworks.operators.payloads import latest_usable, payload_bars, validation_failures
+from barworks.operators.payloads import entry_bars, read_for_load
 from barworks.operators.quality import quality_gate, with_broken_rules
 from barworks.plans.concurrent import run_all
 from barworks.plans.incremental import written_watermarks
 from barworks.plans.refresh import refresh_aggregates, refresh_changed
 from barworks.plans.staging import StagingTable, write_split
-from barworks.schemas import DEFAULT_WATERMARK, RAW_COLUMNS
+from barworks.schemas import RAW_COLUMNS
 from barworks.sources.publish import write_once
 
 
@@ -45,39 +46,22 @@ class LoadResult:
     accepted: DataFrame
     quarantined: DataFrame | None
     failures: DataFrame
+    read: DataFrame
     batch_id: int | None
     refreshed: str | None
 
 
-def newest_bars_with_watermark(responses: DataFrame, staged: DataFrame,
-                               watermarks: DataFrame | None = None) -> DataFrame:
-    """Bars of each symbol's newest usable response with ``watermark``: the
-    latest dated staged row with exactly the bar's symbol text, or the
-    default date.  ``watermarks`` (symbol, watermark) can be given instead of
-    deriving them from ``staged``."""
-    newest = latest_usable(responses).select("response_id")
-    # Only the chosen responses are flattened: older full histories of the
-    # same symbol are never exploded.
-    bars = payload_bars(responses.join(newest, "response_id", "left_semi"))
-    if watermarks is None:
-        watermarks = symbol_watermarks(staged)
-    wms = watermarks.select(F.col("symbol").alias("_wm_symbol"), F.col("watermark").alias("_wm"))
-    joined = bars.join(wms, bars["symbol"] == wms["_wm_symbol"], "left")
-    return joined.withColumn("watermark", F.coalesce(F.col("_wm"), F.lit(DEFAULT_WATERMARK))).drop("_wm", "_wm_symbol")
-
-
-def load_candidates(responses: DataFrame, staged: DataFrame, watermarks: DataFrame | None = None) -> DataFrame:
-    """Bars of each symbol's newest usable response dated after the watermark."""
-    bars = newest_bars_with_watermark(responses, staged, watermarks)
-    return bars.filter(F.col("date") > F.col("watermark")).select("response_id", *RAW_COLUMNS)
+def newest_usable(read: DataFrame) -> DataFrame:
+    """Of responses as ``read_for_load`` gives them, each requested symbol's
+    newest usable one (then the largest id)."""
+    newest = (read.filter("usable").groupBy("request_symbol")
+              .agg(F.max_by("response_id", F.struct("received_at", "response_id")).alias("response_id")))
+    return read.join(newest.select("response_id"), "response_id", "left_semi")
 
 
-def dropped_late_bars(responses: DataFrame, staged: DataFrame, watermarks: DataFrame | None = None) -> DataFrame:
-    """Per symbol, the bars a load skips because they are dated on or before
-    the symbol's watermark."""
-    bars = newest_bars_with_watermark(responses, staged, watermarks)
-    return (bars.filter(F.col("date").isNotNull() & (F.col("date") <= F.col("watermark")))
-            .groupBy("symbol").agg(F.count(F.lit(1)).alias("dropped_bars")))
+def load_candidates(read: DataFrame) -> DataFrame:
+    """The bars that a load would stage if they break no rule."""
+    return entry_bars(newest_usable(read)).select("response_id", *RAW_COLUMNS)
 
 
 def load_to_staging(spark: SparkSession, responses: DataFrame, staging: StagingTable, work_dir: str,
@@ -85,16 +69,16 @@ def load_to_staging(spark: SparkSession, responses: DataFrame, staging: StagingT
                     loaded_at: _dt.datetime | None = None, record_dropped: bool = False,
                     watermarks: DataFrame | None = None, previous_refresh: str | None = None) -> LoadResult:
     work_dir = work_dir.rstrip("/")
-    failures = validation_failures(responses)
-    staged = staging.read()
     if watermarks is None:
-        # Computed once for this load and broadcast when proven small; the
-        # candidates and the dropped-bar report share them.
-        watermarks, _ = written_watermarks(spark, staged, f"{work_dir}/watermarks")
-    candidates = load_candidates(responses, staged, watermarks)
+        # Computed once for this load and broadcast when proven small.
+        watermarks, _ = written_watermarks(spark, staging.read(), f"{work_dir}/watermarks")
+    read = write_once(read_for_load(responses, watermarks), f"{work_dir}/read")
+    candidates = load_candidates(read)
+    failures = read.filter(F.col("status") != "ok").select("response_id", "request_symbol", "status", "series_size")
     side = [lambda: write_once(failures, f"{work_dir}/failed_responses")]
     if record_dropped:
-        side.append(lambda: write_once(dropped_late_bars(responses, staged, watermarks), f"{work_dir}/dropped"))
+        late = newest_usable(read).groupBy("symbol").agg(F.sum("late_entries").alias("dropped_bars"))
+        side.append(lambda: write_once(late.filter("dropped_bars > 0"), f"{work_dir}/dropped"))
     if quarantine_mode:
         # Rules are evaluated once; the accepted rows and the quarantine are
         # the two partitions of one write.
@@ -123,9 +107,8 @@ def load_to_staging(spark: SparkSession, responses: DataFrame, staging: StagingT
         batch_id = staging.append_once(accepted, work_dir, loaded_at)
         if refresh_root and previous_refresh:
             # Only the symbols of this batch are recomputed.
-            refreshed = refresh_changed(spark, previous_refresh, staging.read(), staging.batch(batch_id),
-                                        refresh_root)
+            refreshed = refresh_changed(spark, previous_refresh, staging.batch(batch_id), refresh_root)
         elif refresh_root:
             refreshed = refresh_aggregates(spark, staging.read(), refresh_root)
     return LoadResult(accepted=accepted, quarantined=quarantined, failures=failures,
-                      batch_id=batch_id, refreshed=refreshed)
+                      read=read, batch_id=batch_id, refreshed=refreshed)

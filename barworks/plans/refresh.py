@@ -1,15 +1,12 @@
-"""Rebuild the published aggregate tables from staging in one refresh.
-
-Current bars are computed once and written first; every other table is
-built from that written copy, which cuts the lineage and avoids repeating
-the latest-version shuffle for each table.  All tables are built in a
-hidden folder and published together by one rename, so readers never see a
-half-refreshed set.
-
-``refresh_changed`` produces the same tables from the previous refresh and
-one new staging batch: only the symbols the batch touches are recomputed,
-and the per-date market summary is corrected by those symbols' old and new
-contributions.
+"""The published aggregate tables: rebuilt from staging, or brought up to date
+with one batch.
+
+Every table with a symbol is stored in buckets of symbols.  A published
+refresh is a folder ``refresh-<time>`` with a list of the bucket folders that
+make up each table; a refresh for one batch writes only the buckets that hold
+the batch's symbols and lists the others where earlier refreshes left them.  A
+refresh is built in a hidden folder and published by one rename, so readers
+see a whole set of tables or the one before.
 """
 
 from __future__ import annotations
@@ -17,21 +14,39 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barworks.functions.columns import count_where, has_bar_key
 from barworks.operators import aggregates as agg
-from barworks.operators.bars import current_bars, with_symbol_return
+from barworks.operators.bars import CURRENT_COLUMNS, has_close, latest_versions, with_symbol_return
 from barworks.plans.concurrent import run_all
+from barworks.schemas import STAGED_BAR_SCHEMA
 from barworks.sources.publish import list_subfolders, rename, write_once
 from barworks.sources.tables import fits_broadcast, maybe_broadcast
 
-AGGREGATE_TABLES = ["market_summary", "weekly_bars", "monthly_bars", "yearly_bars", "symbol_summary", "daily_trend"]
-SYMBOL_TABLES = ["weekly_bars", "monthly_bars", "yearly_bars", "symbol_summary", "daily_trend"]
+# The columns that tell the rows of each table apart.
+TABLE_KEYS = {
+    "market_summary": ["date"],
+    "weekly_bars": ["symbol", "period_start"],
+    "monthly_bars": ["symbol", "period_start"],
+    "yearly_bars": ["symbol", "period_start"],
+    "symbol_summary": ["symbol"],
+    "daily_trend": ["symbol", "date"],
+}
+AGGREGATE_TABLES = list(TABLE_KEYS)
+SYMBOL_TABLES = [name for name, keys in TABLE_KEYS.items() if "symbol" in keys]
+# Latest versions without a close: no aggregate counts them, but they hide older ones.
+UNCLOSED_TABLE = "unclosed_bars"
 # Per date, how many current bars carry a volume: lets a later refresh tell
 # a zero total from an all-NULL one when it adjusts the market summary.
 VOLUME_BARS_TABLE = "market_volume_bars"
+# Staged rows that a bucket of symbols holds on average, at most.
+BUCKET_ROWS = 2_000_000
+# Means depend on the order in which their values are added.
+MEANS = ["mean_close", "moving_avg", "pct_return"]
+MEAN_TOLERANCE = 1e-9
+PARTS_SCHEMA = "table_name string, bucket int, path string, buckets int"
 
 
 def build_aggregates(current: DataFrame, trend_n: int = 5) -> dict[str, DataFrame]:
@@ -45,30 +60,80 @@ def build_aggregates(current: DataFrame, trend_n: int = 5) -> dict[str, DataFram
     }
 
 
-def refresh_aggregates(spark: SparkSession, staged: DataFrame, root: str, trend_n: int = 5) -> str:
-    """Write current bars and every aggregate table; returns the published folder."""
-    root = root.rstrip("/")
-    building = f"{root}/_building-{uuid.uuid4().hex}"
-    current_bars(staged).write.mode("error").parquet(f"{building}/current_bars")
-    current = spark.read.parquet(f"{building}/current_bars")
-    tables = build_aggregates(current, trend_n)
-    tables[VOLUME_BARS_TABLE] = current.groupBy("date").agg(F.count("daily_volume").alias("volume_bars"))
-    _write_all(tables, building)
-    return _publish(spark, building, root)
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int")
+
+
+class _Refresh:
+    """One refresh while it is built: its hidden folder and its final name."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int):
+        self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
+        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        self.published = f"{self.root}/refresh-{stamp}"
+        self.building = f"{self.root}/_building-{uuid.uuid4().hex}"
+
+    def write(self, tables: dict[str, DataFrame]) -> None:
+        run_all([lambda df=df, name=name: self._write(name, df) for name, df in tables.items()])
+
+    def _write(self, name: str, table: DataFrame) -> None:
+        # Tables without symbols have a row per date and are one bucket.
+        bucket = _bucket(self.buckets) if "symbol" in table.columns else F.lit(0)
+        (table.withColumn("bucket", bucket).repartition("bucket")
+         .write.mode("error").partitionBy("bucket").parquet(f"{self.building}/{name}"))
+
+    def read(self, name: str) -> DataFrame:
+        """A table that this refresh has written, as it stands so far."""
+        folder = f"{self.building}/{name}"
+        return _read_parts(self.spark, name, [f"{folder}/{part}" for part in list_subfolders(self.spark, folder)
+                                              if part.startswith("bucket=")])
+
+    def publish(self, names: list[str], kept: list[tuple] = ()) -> str:
+        """List the parts written for ``names`` next to the ``kept`` ones of
+        earlier refreshes, and make the folder visible."""
+        parts = list(kept)
+        for name in names:
+            for folder in list_subfolders(self.spark, f"{self.building}/{name}"):
+                if folder.startswith("bucket="):
+                    parts.append((name, int(folder.split("=")[1]), f"{self.published}/{name}/{folder}", self.buckets))
+        if not parts:  # an empty set of tables still has its number of buckets
+            parts.append(("", 0, "", self.buckets))
+        self.spark.createDataFrame(parts, PARTS_SCHEMA).coalesce(1).write.parquet(f"{self.building}/parts")
+        rename(self.spark, self.building, self.published)
+        return self.published
+
+
+def _read_parts(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+    if paths:
+        return spark.read.parquet(*paths)
+    current = spark.createDataFrame([], STAGED_BAR_SCHEMA).select(*CURRENT_COLUMNS)
+    empty = build_aggregates(current) | {VOLUME_BARS_TABLE: _volume_bars(current)}
+    return spark.createDataFrame([], empty.get(name, current).schema)
+
+
+def _parts(spark: SparkSession, published: str) -> list[tuple]:
+    """A refresh's bucket folders; their number is bounded by the buckets."""
+    return [tuple(r) for r in spark.read.schema(PARTS_SCHEMA).parquet(f"{published.rstrip('/')}/parts").collect()]
 
 
-def _write_all(tables: dict[str, DataFrame], building: str) -> None:
-    run_all([
-        (lambda df=df, name=name: df.write.mode("error").parquet(f"{building}/{name}"))
-        for name, df in tables.items()
-    ])
+def published_table(spark: SparkSession, published: str, name: str) -> DataFrame:
+    """One table of a published refresh, wherever its buckets lie."""
+    return _read_parts(spark, name, [path for table, _, path, _ in _parts(spark, published) if table == name])
 
 
-def _publish(spark: SparkSession, building: str, root: str) -> str:
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    published = f"{root}/refresh-{stamp}"
-    rename(spark, building, published)
-    return published
+def _volume_bars(current: DataFrame) -> DataFrame:
+    return current.groupBy("date").agg(F.count("daily_volume").alias("volume_bars"))
+
+
+def refresh_aggregates(spark: SparkSession, staged: DataFrame, root: str, trend_n: int = 5,
+                       buckets: int | None = None) -> str:
+    """Write current bars and every aggregate table; returns the published folder."""
+    new = _Refresh(spark, root, buckets or 1 + staged.count() // BUCKET_ROWS)
+    versions = write_once(latest_versions(staged), f"{new.building}/_versions")
+    new.write({"current_bars": versions.filter(has_close()), UNCLOSED_TABLE: versions.filter(~has_close())})
+    current = new.read("current_bars")
+    new.write(build_aggregates(current, trend_n) | {VOLUME_BARS_TABLE: _volume_bars(current)})
+    return new.publish(["current_bars", UNCLOSED_TABLE, *AGGREGATE_TABLES, VOLUME_BARS_TABLE])
 
 
 def _market_contributions(bars: DataFrame) -> DataFrame:
@@ -84,51 +149,94 @@ def _market_contributions(bars: DataFrame) -> DataFrame:
                  count_where(r.isNull()).alias("first_bars")))
 
 
-def refresh_changed(spark: SparkSession, previous: str, staged: DataFrame, batch: DataFrame,
-                    root: str, trend_n: int = 5) -> str:
-    """Publish the refresh that ``refresh_aggregates`` would give after
-    ``batch`` was appended to ``staged``, starting from the ``previous``
-    published refresh.
-
-    Only symbols present in the batch change: their current bars and every
-    per-symbol table are recomputed from their staged rows, the others are
-    copied.  The market summary is the previous one minus the changed
-    symbols' old per-date contributions plus their new ones.  ``staged`` is
-    the staging table including the batch.
-    """
-    root = root.rstrip("/")
-    previous = previous.rstrip("/")
-    building = f"{root}/_building-{uuid.uuid4().hex}"
-    changed = write_once(batch.filter(has_bar_key()).select("symbol").distinct(), f"{building}/_changed_symbols")
+def _adjusted_market(base: DataFrame, old: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The market summary ``base`` less what the bars ``old`` gave it, plus
+    what ``fresh`` give, with ``volume_bars``."""
+    counts = ["symbols", "volume_bars", "rose", "fell", "unchanged", "first_bars"]
+    parts = base.select("date", *counts, F.coalesce(F.col("total_volume"), F.lit(0)).alias("volume"))
+    for bars, sign in ((old, -1), (fresh, 1)):
+        parts = parts.unionByName(_market_contributions(bars).select(
+            "date", *[(F.col(c) * sign).alias(c) for c in [*counts, "volume"]]))
+    summed = parts.groupBy("date").agg(*[F.sum(c).cast("bigint").alias(c) for c in [*counts, "volume"]])
+    return summed.filter("symbols > 0").withColumn("total_volume", F.when(F.col("volume_bars") > 0, F.col("volume")))
+
+
+def changed_rows(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of an aggregate table that were inserted, updated or deleted
+    between two versions: (table_name, symbol, date, change)."""
+    keys = TABLE_KEYS[name]
+    values = [c for c in new.columns if c not in keys]
+    before, after = (df.select(*keys, F.struct(*values).alias(side)) for df, side in ((old, "_old"), (new, "_new")))
+
+    def same(c: str) -> Column:
+        a, b = F.col("_old")[c], F.col("_new")[c]
+        if c not in MEANS:
+            return a.eqNullSafe(b)
+        near = F.abs(a - b) <= MEAN_TOLERANCE * F.greatest(F.abs(a), F.abs(b))
+        return a.eqNullSafe(b) | F.coalesce(near, F.lit(False))
+
+    equal = F.lit(True)
+    for c in values:
+        equal = equal & same(c)
+    change = (F.when(F.col("_old").isNull(), "inserted").when(F.col("_new").isNull(), "deleted")
+              .when(~equal, "updated"))
+    dated = [k for k in keys if k != "symbol"]
+    return (before.join(after, keys, "full").withColumn("change", change).filter("change IS NOT NULL")
+            .select(F.lit(name).alias("table_name"),
+                    (F.col("symbol") if "symbol" in keys else F.lit(None).cast("string")).alias("symbol"),
+                    (F.col(dated[0]) if dated else F.lit(None).cast("date")).alias("date"), "change"))
+
+
+def refresh_changed(spark: SparkSession, previous: str, batch: DataFrame, root: str, trend_n: int = 5) -> str:
+    """Publish what ``refresh_aggregates`` would give after ``batch`` (staged
+    rows) was appended to the staging table of the ``previous`` refresh.
+
+    Neither staging nor the buckets without symbols of the batch are read.
+    Current bars are chosen among those of the previous refresh and the
+    batch; the per-symbol tables follow from them, and the market summary is
+    the previous one less the changed symbols' old share plus their new one.
+    Applying one batch twice changes nothing.  ``published_changes`` lists the
+    aggregate rows that differ from the previous refresh."""
+    parts = _parts(spark, previous)
+    new = _Refresh(spark, root, parts[0][3])
+    keyed = batch.filter(has_bar_key())
+    changed = write_once(keyed.select("symbol").distinct(), f"{new.building}/_changed_symbols")
+    touched = {r[0] for r in changed.select(_bucket(new.buckets)).distinct().collect()}
     changed = maybe_broadcast(changed, fits_broadcast(changed))
+    bucketed = ["current_bars", UNCLOSED_TABLE, *SYMBOL_TABLES]
 
-    def prev(name: str) -> DataFrame:
-        return spark.read.parquet(f"{previous}/{name}")
+    def before(name: str) -> DataFrame:
+        """A table of the previous refresh, as far as the batch touches it."""
+        return _read_parts(spark, name, [path for table, bucket, path, _ in parts
+                                         if table == name and (name not in bucketed or bucket in touched)])
 
-    fresh = write_once(current_bars(staged.join(changed, "symbol", "left_semi")), f"{building}/_changed_current")
-    old = prev("current_bars").join(changed, "symbol", "left_semi")
-    prev("current_bars").join(changed, "symbol", "left_anti").unionByName(fresh) \
-        .write.mode("error").parquet(f"{building}/current_bars")
+    def replaced(name: str, rows: DataFrame) -> DataFrame:
+        return before(name).join(changed, "symbol", "left_anti").unionByName(rows)
 
+    old = before("current_bars").join(changed, "symbol", "left_semi")
+    known = old.unionByName(before(UNCLOSED_TABLE).join(changed, "symbol", "left_semi"))
+    versions = write_once(latest_versions(known.unionByName(keyed.select(*CURRENT_COLUMNS))), f"{new.building}/_versions")
+    fresh = versions.filter(has_close())
     rebuilt = build_aggregates(fresh, trend_n)
-    tables = {name: prev(name).join(changed, "symbol", "left_anti").unionByName(rebuilt[name])
-              for name in SYMBOL_TABLES}
+    base = before("market_summary").join(before(VOLUME_BARS_TABLE), "date")
+    market = write_once(_adjusted_market(base, old, fresh), f"{new.building}/_market")
+    new.write({name: replaced(name, rebuilt[name]) for name in SYMBOL_TABLES} | {
+        "current_bars": replaced("current_bars", fresh),
+        UNCLOSED_TABLE: replaced(UNCLOSED_TABLE, versions.filter(~has_close())),
+        "market_summary": market.select(*rebuilt["market_summary"].columns),
+        VOLUME_BARS_TABLE: market.select("date", "volume_bars")})
+    changes = changed_rows("market_summary", before("market_summary"), new.read("market_summary"))
+    for name in SYMBOL_TABLES:
+        pair = (table.join(changed, "symbol", "left_semi") for table in (before(name), new.read(name)))
+        changes = changes.unionByName(changed_rows(name, *pair))
+    changes.write.parquet(f"{new.building}/changes")
+    kept = [part for part in parts if part[0] in bucketed and part[1] not in touched]
+    return new.publish([*bucketed, "market_summary", VOLUME_BARS_TABLE], kept)
 
-    base = prev("market_summary").join(prev(VOLUME_BARS_TABLE), "date", "full")
-    minus = _market_contributions(old)
-    plus = _market_contributions(fresh)
-    counts = ["symbols", "volume_bars", "rose", "fell", "unchanged", "first_bars"]
-    parts = (base.select("date", *counts, F.coalesce(F.col("total_volume"), F.lit(0)).alias("volume"))
-             .unionByName(minus.select("date", *[(-F.col(c)).alias(c) for c in counts], (-F.col("volume")).alias("volume")))
-             .unionByName(plus.select("date", *counts, "volume")))
-    summed = parts.groupBy("date").agg(*[F.sum(c).alias(c) for c in counts + ["volume"]]).filter(F.col("symbols") > 0)
-    tables["market_summary"] = summed.select(
-        "date", F.col("symbols").cast("bigint").alias("symbols"),
-        F.when(F.col("volume_bars") > 0, F.col("volume")).cast("bigint").alias("total_volume"),
-        *[F.col(c).cast("bigint").alias(c) for c in ["rose", "fell", "unchanged", "first_bars"]])
-    tables[VOLUME_BARS_TABLE] = summed.select("date", F.col("volume_bars").cast("bigint").alias("volume_bars"))
-    _write_all(tables, building)
-    return _publish(spark, building, root)
+
+def published_changes(spark: SparkSession, published: str) -> DataFrame:
+    """The aggregate rows that a refresh for one batch changed."""
+    return spark.read.parquet(f"{published.rstrip('/')}/changes")
 
 
 def latest_refresh(spark: SparkSession, root: str) -> str | None:
@@ -141,7 +249,7 @@ def refresh_manifest(spark: SparkSession, published: str) -> DataFrame:
     """Row count of every table of a published refresh."""
     parts = []
     for name in ["current_bars"] + AGGREGATE_TABLES:
-        parts.append(spark.read.parquet(f"{published}/{name}").groupBy()
+        parts.append(published_table(spark, published, name).groupBy()
                      .agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(name).alias("table_name"), "rows"))
     out = parts[0]

@@ -56,3 +56,19 @@ def test_each_body_is_parsed_once(spark, sf_small):
         plan = _plan(df)
         assert plan.count("from_json(StructField") <= 1
         assert plan.count("jsonObjectKeys") == 1
+
+
+def test_daily_load_parses_each_body_in_one_write(spark, sf_small, tmp_path):
+    from barworks.operators.incremental import symbol_watermarks
+    from barworks.operators.payloads import read_for_load
+    from barworks.plans.load import load_to_staging
+    from barworks.plans.staging import StagingTable
+
+    responses = tables.api_responses(spark, sf_small)
+    staged = tables.staged_bars(spark, sf_small)
+    plan = _plan(read_for_load(responses, symbol_watermarks(staged)))
+    assert plan.count("from_json(StructField") == 1
+    staging = StagingTable(spark, str(tmp_path / "staging"), base=staged)
+    result = load_to_staging(spark, responses, staging, str(tmp_path / "work"))
+    for table in (result.accepted, result.quarantined, result.failures):
+        assert "api_responses" not in _plan(table)

@@ -104,8 +104,10 @@ def test_empty_batch_guard_keeps_target_for_unmatched_run(spark, sf_small):
 def test_gate_mode_stages_nothing_on_failure(spark, sf_small, tmp_path):
     responses = tables.api_responses(spark, sf_small)
     staging = StagingTable(spark, str(tmp_path / "staging"), base=tables.staged_bars(spark, sf_small))
-    checked = load_plan.load_candidates(responses, staging.read())
+    from barworks.operators.incremental import symbol_watermarks
+    from barworks.operators.payloads import read_for_load
     from barworks.operators.quality import quality_gate
+    checked = load_plan.load_candidates(read_for_load(responses, symbol_watermarks(staging.read())))
     gate = quality_gate(checked.withColumn("_b", F.lit(1)), ["_b"]).first()
     if gate is None or gate.passed:
         pytest.skip("this batch passes every rule")
@@ -137,10 +139,10 @@ def test_changed_refresh_equals_full_rebuild(spark, request, folder, tmp_path):
     batch_id = staging.append(lines.filter(F.col("extract_run") == run), loaded_at=dt.datetime(2031, 1, 1))
     batch = staging.batch(batch_id)
     full = refresh_plan.refresh_aggregates(spark, staging.read(), str(tmp_path / "full1"))
-    changed = refresh_plan.refresh_changed(spark, before, staging.read(), batch, str(tmp_path / "inc"))
+    changed = refresh_plan.refresh_changed(spark, before, batch, str(tmp_path / "inc"))
     for name in ["current_bars", *refresh_plan.AGGREGATE_TABLES, refresh_plan.VOLUME_BARS_TABLE]:
-        want = spark.read.parquet(f"{full}/{name}")
-        got = spark.read.parquet(f"{changed}/{name}").select(*want.columns)
+        want = refresh_plan.published_table(spark, full, name)
+        got = refresh_plan.published_table(spark, changed, name).select(*want.columns)
         a = sorted(rows_of(got), key=_sort_key)
         b = sorted(rows_of(want), key=_sort_key)
         assert len(a) == len(b), name
@@ -156,8 +158,8 @@ def test_load_with_previous_refresh_matches_full_rebuild(spark, sf_small, tmp_pa
                                        refresh_root=str(tmp_path / "agg1"), previous_refresh=before)
     full = refresh_plan.refresh_aggregates(spark, staging.read(), str(tmp_path / "agg2"))
     for name in ["market_summary", "symbol_summary"]:
-        got = spark.read.parquet(f"{result.refreshed}/{name}")
-        want = spark.read.parquet(f"{full}/{name}").select(*got.columns)
+        got = refresh_plan.published_table(spark, result.refreshed, name)
+        want = refresh_plan.published_table(spark, full, name).select(*got.columns)
         a, b = sorted(rows_of(got), key=_sort_key), sorted(rows_of(want), key=_sort_key)
         assert len(a) == len(b)
         assert all(all(_close(u, v) for u, v in zip(x, y)) for x, y in zip(a, b))

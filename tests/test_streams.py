@@ -212,8 +212,8 @@ def test_ingest_with_refresh_keeps_aggregates_current(spark, sf_small, tmp_path)
     last = refresh_plan.latest_refresh(spark, str(tmp_path / "agg"))
     full = refresh_plan.refresh_aggregates(spark, staging.read(), str(tmp_path / "full"))
     for name in ["current_bars", "market_summary", "daily_trend"]:
-        got = spark.read.parquet(f"{last}/{name}")
-        want = spark.read.parquet(f"{full}/{name}").select(*got.columns)
+        got = refresh_plan.published_table(spark, last, name)
+        want = refresh_plan.published_table(spark, full, name).select(*got.columns)
         a, b = sorted(rows_of(got), key=_sort_key), sorted(rows_of(want), key=_sort_key)
         assert len(a) == len(b), name
         assert all(all(_close(u, v) for u, v in zip(x, y)) for x, y in zip(a, b)), name
