@@ -1,10 +1,10 @@
-"""Fetching daily series from the price service, one row per call.
+"""Requests to the price service, with every answer stored once.
 
-Requests are rows of a DataFrame; the calls run on executors through
-``mapInPandas`` with a pluggable transport, so the partition count caps the
-number of concurrent calls.  Responses should be written once (for example
-with ``save_responses``) before they are parsed, since recomputing a fetched
-DataFrame would call the service again.
+A service is a function from a DataFrame of requests to the same rows with
+their answers: ``live_service`` calls over the network from the executors,
+``recorded_service`` answers from recorded calls.  ``fetch_once`` sends each
+request of a run once and stores the answer before anyone parses it, since
+computing a fetched DataFrame again would call the service again.
 """
 
 from __future__ import annotations
@@ -20,9 +20,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barworks.sources.publish import path_exists
+from barworks.functions.columns import pick_first
+from barworks.schemas import API_RESPONSE_SCHEMA
+from barworks.sources.publish import path_exists, write_once
 
 Transport = Callable[[str, str], tuple[int, str | None]]
+Service = Callable[[DataFrame], DataFrame]
 
 RESPONSE_SCHEMA = ("request_symbol string, symbol_id bigint, output_size string, "
                    "requested_at timestamp_ntz, received_at timestamp_ntz, status_code int, body string")
@@ -52,9 +55,9 @@ def http_transport(base_url: str, key_env: str, timeout: float = 30.0,
 
 
 def requests_for(listings: DataFrame, output_size: str = "full") -> DataFrame:
-    """One request per listed symbol."""
-    return listings.select(F.col("symbol").alias("request_symbol"), "symbol_id",
-                           F.lit(output_size).alias("output_size"))
+    """One request for each listed symbol, under its smallest id."""
+    return (listings.filter(F.col("symbol").isNotNull()).groupBy(F.col("symbol").alias("request_symbol"))
+            .agg(F.min("symbol_id").alias("symbol_id")).withColumn("output_size", F.lit(output_size)))
 
 
 def fetch(requests: DataFrame, transport: Transport, partitions: int = 8) -> DataFrame:
@@ -83,3 +86,40 @@ def save_responses(responses: DataFrame, path: str, first_id: int = 1) -> None:
     with_id = responses.withColumn("response_id", F.monotonically_increasing_id() + F.lit(first_id))
     with_id.select("response_id", "request_symbol", "symbol_id", "output_size", "requested_at",
                    "received_at", "status_code", "body").write.mode("append").parquet(path)
+
+
+def live_service(transport: Transport, calls_per_task: int = 20) -> Service:
+    """Calls ``transport`` from the executors, a few requests a task, so that
+    a task lost on the way repeats only those."""
+    return lambda requests: fetch(requests, transport, max(1, -(-requests.count() // calls_per_task)))
+
+
+def recorded_service(recordings: DataFrame) -> Service:
+    """Answers requests as recorded: the latest recording (largest
+    ``recording_id``) of the symbol and output size, nothing for others."""
+    request = ["request_symbol", "output_size"]
+
+    def answer(requests: DataFrame) -> DataFrame:
+        latest = pick_first(recordings, request, [F.col("recording_id").desc()]).select(*request, "status_code", "body")
+        now = F.localtimestamp()
+        return requests.join(latest, request, "left").withColumns({"requested_at": now, "received_at": now})
+
+    return answer
+
+
+def fetch_once(requests: DataFrame, service: Service, folder: str, calls_per_step: int = 10_000) -> DataFrame:
+    """The answers to ``requests``, one row each, in the form of stored
+    responses; ``response_id`` is the ``symbol_id``, and a request without an
+    answer has no ``status_code``.
+
+    ``folder`` belongs to one run.  The requests are stored first and sent in
+    steps; the answers of a step are stored before the next one starts.  A run
+    that starts again in the same folder asks only what has no stored answer."""
+    spark, folder = requests.sparkSession, folder.rstrip("/")
+    asked = write_once(requests.select("request_symbol", "symbol_id", "output_size"), f"{folder}/requests")
+    steps = max(1, -(-asked.count() // calls_per_step))
+    step = F.pmod(F.xxhash64("request_symbol", "output_size"), F.lit(steps))
+    columns = [F.col("symbol_id").alias("response_id")] + [F.col(c) for c in API_RESPONSE_SCHEMA.names[1:]]
+    for k in range(steps):
+        write_once(service(asked.filter(step == k)).select(*columns), f"{folder}/answers/step={k}")
+    return spark.read.schema(API_RESPONSE_SCHEMA).parquet(*[f"{folder}/answers/step={k}" for k in range(steps)])

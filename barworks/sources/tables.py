@@ -24,6 +24,10 @@ def api_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread_for_heavy_rows(read_table(spark, tables_dir, "api_responses"))
 
 
+def service_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "service_recordings")
+
+
 def bar_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "bar_extracts")
 
