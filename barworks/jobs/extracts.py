@@ -14,6 +14,7 @@ from barworks.plans.staging import StagingTable, write_split
 from barworks.schemas import DEFAULT_CUTOFF, RAW_COLUMNS
 from barworks.session import scratch_path
 from barworks.sources import tables
+from barworks.sources.publish import VersionedTable
 
 RUN = ["extract_run"]
 LINE_COLUMNS = ["extract_run", "line_no"] + RAW_COLUMNS
@@ -234,12 +235,10 @@ WHERE rn = 1"""
 
 
 def upsert_latest_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staging merged with delivered lines by (symbol, date), newest wins,
-    published as a new staging version by one rename."""
-    root = scratch_path(spark, "upsert")
-    published = inc_plan.upsert_to_new_version(spark, _lines(spark, tables_dir),
-                                               tables.staged_bars(spark, tables_dir), root)
-    return spark.read.parquet(published)
+    """Staging merged with delivered lines by (symbol, date), newest wins, as
+    the next version of the staging table."""
+    return inc_plan.upsert_staging(_lines(spark, tables_dir), tables.staged_bars(spark, tables_dir),
+                                   VersionedTable(spark, scratch_path(spark, "upsert")))
 
 
 LATE_BAR_REPORT_SQL = f"""WITH {SYMBOL_WATERMARK_CTE},

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from barworks.operators import incremental as inc
 from barworks.plans.staging import StagingTable
-from barworks.sources.publish import rename
-from barworks.sources.publish import publish_replacing, write_once
+from barworks.sources.publish import VersionedTable, publish_replacing, write_once
 from barworks.sources.tables import fits_broadcast, maybe_broadcast
 from barworks.schemas import MEASURE_COLUMNS, RAW_COLUMNS
 
@@ -78,20 +77,15 @@ def backfill(spark: SparkSession, lines: DataFrame, staging: StagingTable, work_
     published in run order.  Runs whose batch is already published are
     skipped, so a restart resumes at the first run not yet applied.
     """
-    staged = staging.read()
-    loads = inc.backfill_loads(lines, staged)
-    first_id = staging.next_batch_id()
-    # One row per run: its position in run order fixes its batch id, saved
-    # with the loads so that a restart maps every run to the same batch.
-    runs = (lines.groupBy("extract_run").agg(F.max("extracted_at").alias("_run_at"))
-            .withColumn("_batch_id", F.row_number().over(Window.orderBy("_run_at", "extract_run"))
-                        + F.lit(first_id - 1)))
+    loads = inc.backfill_loads(lines, staging.read())
+    # One row per run: its position in run order.
+    runs = (lines.groupBy("extract_run").agg(F.max("extracted_at").alias("loaded_at"))
+            .withColumn("batch_no", F.row_number().over(Window.orderBy("loaded_at", "extract_run"))))
     planned = loads.join(runs, "extract_run", "inner").select(
-        "_batch_id", "_run_at", "extract_run", "line_no", *RAW_COLUMNS)
+        "batch_no", "loaded_at", "extract_run", "line_no", *RAW_COLUMNS)
     written = _write_once(spark, planned, f"{work_dir.rstrip('/')}/loads")
-    order = [r["_batch_id"] for r in written.select("_batch_id").distinct().orderBy("_batch_id").collect()]
-    staging.append_batches(written.withColumnRenamed("_batch_id", "batch_id")
-                           .withColumnRenamed("_run_at", "loaded_at"), order)
+    order = [r["batch_no"] for r in written.select("batch_no").distinct().orderBy("batch_no").collect()]
+    staging.append_batches(written, order, work_dir)
     return written.select("symbol", "date", "extract_run", "line_no", "daily_close")
 
 
@@ -104,12 +98,8 @@ def write_if_nonempty(batch: DataFrame, target: str) -> bool:
     return True
 
 
-def upsert_to_new_version(spark: SparkSession, lines: DataFrame, staged: DataFrame, root: str) -> str:
-    """Write the merged staging as a new version folder, published by rename."""
-    root = root.rstrip("/")
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    tmp = f"{root}/_building-{stamp}"
-    inc.upsert(lines, staged).write.mode("error").parquet(tmp)
-    published = f"{root}/version-{stamp}"
-    rename(spark, tmp, published)
-    return published
+def upsert_staging(lines: DataFrame, staged: DataFrame, table: VersionedTable) -> DataFrame:
+    """Merge delivered lines into staging and make the result the current
+    version of ``table``, which is returned."""
+    table.replace(inc.upsert(lines, staged))
+    return table.read()

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,9 @@ from pyspark.sql import types as T
 from barworks.schemas import RAW_COLUMNS, STAGED_BAR_SCHEMA
 from barworks.sources.publish import find, list_subfolders, path_exists, rename, touch, write_once
 
+# Files that one of many batches written together has at most.
+BATCH_FILES = 4
+
 
 def write_split(df: DataFrame, outcome, root: str, names: tuple[str, str] = ("passed", "quarantine")) -> dict:
     """Write the rows of ``df`` into two tables with one job.
@@ -88,64 +93,94 @@ class StagingTable:
         next free id is used, also when another writer takes ids meanwhile."""
         if batch_id is not None and batch_id in self.committed_batches():
             raise ValueError(f"batch {batch_id} is already committed")
-        return self._commit(bars, batch_id, loaded_at, None)
+        return self._take_id(self._write(bars, loaded_at), batch_id)
 
     def append_once(self, bars: DataFrame, work_dir: str, loaded_at: _dt.datetime | None = None) -> int:
         """Append ``bars`` as the one batch of ``work_dir``.
 
         The work folder holds a token that the committed batch carries too,
-        so a retry after a successful append finds that batch, appends
-        nothing and returns its id."""
-        token_path = f"{work_dir.rstrip('/')}/batch_token"
-        token = write_once(self.spark.range(1).select(F.lit(uuid.uuid4().hex).alias("token")), token_path).first()[0]
-        committed = find(self.spark, f"{self.root}/batch_id=*/_batch-{token}")
-        if committed:
-            return int(committed[0].split("batch_id=")[1].split("/")[0])
-        return self._commit(bars, None, loaded_at, token)
-
-    def _commit(self, bars: DataFrame, batch_id: int | None, loaded_at: _dt.datetime | None, token: str | None) -> int:
+        so a retry after a successful append, or a second attempt at the same
+        time, finds that batch, appends nothing and returns its id."""
+        token = self._token(work_dir)
+        return self._commit_once(token, lambda: self._write(bars, loaded_at))
+
+    def _token(self, work_dir: str) -> str:
+        path = f"{work_dir.rstrip('/')}/batch_token"
+        return write_once(self.spark.range(1).select(F.lit(uuid.uuid4().hex).alias("token")), path).first()[0]
+
+    def _committed(self, token: str) -> int | None:
+        found = find(self.spark, f"{self.root}/batch_id=*/_batch-{token}")
+        return int(found[0].split("batch_id=")[1].split("/")[0]) if found else None
+
+    def _commit_once(self, token: str, write: Callable[[], str]) -> int:
+        """Commit the folder that ``write`` makes unless ``token`` is committed.
+
+        The folder first takes the token's own name, which only one attempt
+        can, and then the next free batch id."""
+        done = self._committed(token)
+        if done is not None:
+            return done
+        ready = f"{self.root}/_ready-{token}"
+        if not path_exists(self.spark, ready):
+            incoming = write()
+            touch(self.spark, f"{incoming}/_batch-{token}")
+            try:
+                rename(self.spark, incoming, ready)
+            except FileExistsError:
+                pass  # another attempt was first
+            # It may even have committed, which set the name free again.
+            done = self._committed(token)
+            if done is not None:
+                return done
+        try:
+            return self._take_id(ready, None)
+        except Py4JJavaError:
+            done = self._committed(token)
+            if done is None:
+                raise
+            return done
+
+    def _write(self, bars: DataFrame, loaded_at: _dt.datetime | None) -> str:
+        """Write the raw columns of ``bars`` into a hidden folder."""
         if loaded_at is None:
             loaded_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
         # Through text, so the wall-clock time is kept whatever the session zone.
         stamp = F.lit(loaded_at.isoformat(sep=" ")).cast(T.TimestampNTZType())
-        rows = bars.select(*RAW_COLUMNS).withColumn("loaded_at", stamp)
         incoming = f"{self.root}/_incoming-{uuid.uuid4().hex}"
-        rows.write.mode("error").parquet(incoming)
-        if token:
-            touch(self.spark, f"{incoming}/_batch-{token}")
+        bars.select(*RAW_COLUMNS).withColumn("loaded_at", stamp).write.mode("error").parquet(incoming)
+        return incoming
+
+    def _take_id(self, folder: str, batch_id: int | None) -> int:
+        """Make a written folder visible under the given or next free id."""
         fixed, batch_id = batch_id is not None, batch_id or self.next_batch_id()
         while True:
             try:
-                rename(self.spark, incoming, f"{self.root}/batch_id={batch_id}")
+                rename(self.spark, folder, f"{self.root}/batch_id={batch_id}")
                 return batch_id
             except FileExistsError:
                 if fixed:
                     raise
                 batch_id += 1
 
-    def append_batches(self, rows: DataFrame, order: list[int]) -> list[int]:
+    def append_batches(self, rows: DataFrame, order: list[int], work_dir: str) -> list[int]:
         """Append many batches with one write job, committing them in order.
 
-        ``rows`` carries ``batch_id`` and ``loaded_at`` next to the raw
+        ``rows`` carries ``batch_no`` and ``loaded_at`` next to the raw
         columns.  All batches are written at once into a hidden folder; each
-        is then published by its own rename in the given order, so batch k
-        is visible before batch k+1, and a restart skips batches already
-        published."""
-        done = set(self.committed_batches())
-        todo = [b for b in order if b not in done]
-        if not todo:
-            return []
+        is then committed in the given order under the next free id, so batch
+        k is visible before batch k+1.  Like that of ``append_once``, each
+        batch has a token of ``work_dir``: a restart skips what it committed,
+        and ids that other writers take meanwhile do not matter.  Returns the
+        batch ids in order."""
+        token = self._token(work_dir)
+        todo = [b for b in order if self._committed(f"{token}-{b}") is None]
         incoming = f"{self.root}/_incoming-{uuid.uuid4().hex}"
-        (rows.filter(F.col("batch_id").isin(todo))
-         .select(*RAW_COLUMNS, "loaded_at", "batch_id")
-         .write.mode("error").partitionBy("batch_id").parquet(incoming))
-        written = {int(n.split("=", 1)[1]) for n in list_subfolders(self.spark, incoming) if n.startswith("batch_id=")}
-        published = []
-        for b in todo:
-            if b in written:
-                rename(self.spark, f"{incoming}/batch_id={b}", f"{self.root}/batch_id={b}")
-                published.append(b)
-        return published
+        if todo:
+            # A few tasks for each batch, so that it has a few files.
+            part = F.pmod(F.xxhash64("symbol", "date"), F.lit(BATCH_FILES))
+            (rows.filter(F.col("batch_no").isin(todo)).select(*RAW_COLUMNS, "loaded_at", "batch_no")
+             .repartition("batch_no", part).write.mode("error").partitionBy("batch_no").parquet(incoming))
+        return [self._commit_once(f"{token}-{b}", lambda b=b: f"{incoming}/batch_no={b}") for b in order]
 
     def batch(self, batch_id: int) -> DataFrame:
         return self.read().filter(F.col("batch_id") == F.lit(batch_id))

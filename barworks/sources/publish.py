@@ -97,3 +97,32 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
         except FileExistsError:
             pass  # another attempt published it meanwhile
     return spark.read.parquet(path)
+
+
+class VersionedTable:
+    """A table that is replaced as a whole.
+
+    Its versions are the folders ``version-<n>``, and the largest number is
+    the table.  A version gets its name in one step when all its rows are
+    written, so readers see the old rows or the new ones.  Older versions stay
+    for those who still read them."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def version(self) -> int:
+        """The number of the current version; 0 before the first."""
+        return max((int(name.split("-")[1]) for name in list_subfolders(self.spark, self.root)
+                    if name.startswith("version-")), default=0)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/version-{self.version()}")
+
+    def replace(self, df: DataFrame) -> int:
+        """Write ``df`` and make it the table; it may read the version before.
+        FileExistsError if another writer replaced that meanwhile."""
+        number = self.version() + 1
+        incoming = f"{self.root}/_incoming-{uuid.uuid4().hex}"
+        df.write.mode("error").parquet(incoming)
+        rename(self.spark, incoming, f"{self.root}/version-{number}")
+        return number
