@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from collections.abc import Callable
+from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -77,13 +78,13 @@ class StagingTable:
 
     def next_batch_id(self) -> int:
         """One more than every batch id in use (base and committed)."""
-        ids = self.committed_batches()
-        top = max(ids) if ids else None
-        if self.base is not None:
-            base_top = self.base.agg(F.max("batch_id")).first()[0]
-            if base_top is not None:
-                top = base_top if top is None else max(top, base_top)
-        return 1 if top is None else int(top) + 1
+        return max([self._base_top, *self.committed_batches()]) + 1
+
+    @cached_property
+    def _base_top(self) -> int:
+        """The largest batch id of the base, which never changes; 0 without one."""
+        top = None if self.base is None else self.base.agg(F.max("batch_id")).first()[0]
+        return top or 0
 
     def append(self, bars: DataFrame, batch_id: int | None = None,
                loaded_at: _dt.datetime | None = None) -> int:
@@ -173,7 +174,8 @@ class StagingTable:
         and ids that other writers take meanwhile do not matter.  Returns the
         batch ids in order."""
         token = self._token(work_dir)
-        todo = [b for b in order if self._committed(f"{token}-{b}") is None]
+        done = {path.rsplit("-", 1)[1] for path in find(self.spark, f"{self.root}/batch_id=*/_batch-{token}-*")}
+        todo = [b for b in order if str(b) not in done]
         incoming = f"{self.root}/_incoming-{uuid.uuid4().hex}"
         if todo:
             # A few tasks for each batch, so that it has a few files.
