@@ -135,3 +135,22 @@ def test_boxes_that_some_articles_share_stay(spark):
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[3].startswith("Yes\n\nNo\n\nStory 3") and found[1003].startswith("Yes\n\nNo\n\nStory 3")
     assert found[1030].startswith("Story 30")
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<html><head><title>T</title><body><p>No end of the head.</p>", "No end of the head."),
+    ("<head><title>T</title><p>Nor a body.", "Nor a body."),
+    ("<article><h2 id='related-work'>Related work</h2><p>Text.</p></article>", "Related work\n\nText."),
+    ("<article><section id='search'>How a search works.</section></article>", "How a search works."),
+    ("<article><p class='ad-hoc'>Ad hoc.</p><div class='share-price'>12 euros</div></article>", "Ad hoc.\n\n12 euros"),
+    ("<article><p>Text.</p><div class='related posts'><a href='/a'>One</a> <a href='/b'>Two</a></div></article>", "Text."),
+    ("<article><p>Text.</p><div class='comments'>First!</div></article>", "Text."),
+    ("<div class='site-nav'>Home</div><p>Text.</p><div id='cookie-banner'>We use cookies</div>", "Text."),
+])
+def test_only_furniture_is_left_out(html, text):
+    assert "\n\n".join(block for block, _ in html_extraction.page_blocks(html)) == text
+
+
+def test_no_pages_give_no_texts(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string, text int, _host string")
+    assert html_extraction.extract(pages).count() == 0
