@@ -71,7 +71,7 @@ def test_repeated_bytes_equal_brute_force(spark):
 def test_later_units_go_and_offsets_stay(spark):
     line = "this line stands in two documents"
     texts = [*ODD, (2, f"own words of the second one\n{line.upper()}\nend"), (1, f"{line}\nYes.\n{line}"), (3, "Yes.")]
-    cut = unit_dedup.remove_repeated_units(corpus(spark, texts))
+    cut = unit_dedup.remove_repeated_units(corpus(spark, texts), run_words=5)
     found = {r["doc_id"]: r for r in cut.collect()}
     assert found[1]["text"] == f"{line}\nYes." and found[3]["text"] == "Yes."
     assert found[2]["text"] == "own words of the second one\nend"
@@ -132,3 +132,39 @@ def test_tool_calls_are_linked_in_order(spark):
                                              '"name":"add"},"id":"a","type":"function"}]}')
     assert found[1, "a"]["result_message"] == '{"content":"3","role":"tool","tool_call_id":"a"}'
     assert chat_format.link_tool_calls(calls.limit(0), results, tools).count() == 0
+
+
+def test_repeated_passages_equal_plain_search(spark):
+    rng = random.Random(6)
+    sentences = [" ".join(rng.choices(WORDS, k=rng.randint(1, 14))).capitalize() + "." for _ in range(60)]
+    texts = [(i, " ".join(rng.choices(sentences, k=rng.randint(0, 9)))) for i in range(40)]
+    passage = " ".join(sentences[:8])
+    texts += [(100, prose(70, 30) + ". " + passage), (101, passage + "\n" + prose(71, 30)), (102, passage), (103, passage[:90])]
+    texts.append((104, "\n".join(prose(k, 12) for k in range(200, 3000)) + "\n" + passage))
+    seen, want = set(), {}
+    for i, text in texts:
+        rest, run, before = [], [], ""
+
+        def close():
+            if sum(len(s.split()) for s in run) < unit_dedup.RUN_WORDS:
+                rest.extend(run)
+            run.clear()
+
+        for unit in text.replace(". ", ".\n").split("\n") if text else []:
+            key = unit.lower() if len(unit.split()) >= 5 else before.lower() + "|" + unit.lower()
+            if key in seen:
+                run.append(unit)
+            else:
+                close()
+                rest.append(unit)
+            seen.add(key)
+            before = unit
+        close()
+        want[i] = " ".join(rest)
+    found = {r["doc_id"]: r for r in unit_dedup.remove_repeated_units(corpus(spark, texts)).collect()}
+    originals = dict(texts)
+    for i, text in want.items():
+        assert " ".join(found[i]["text"].split()) == text
+        gone = sum(len(originals[i][s["start"]:s["end"]].split()) for s in found[i]["removed"])
+        assert gone == len(originals[i].split()) - len(text.split())
+    assert found[102]["text"] == "" and found[103]["n_removed"] == 0
