@@ -144,13 +144,16 @@ def late_lines(lines: DataFrame, staged: DataFrame, watermarks: DataFrame | None
             .select("extract_run", "line_no", "symbol", "date", "daily_close", "staged_close", "kind"))
 
 
-def continue_returns(kept: DataFrame, staged: DataFrame, wms: DataFrame | None = None) -> DataFrame:
+def continue_returns(kept: DataFrame, staged: DataFrame, wms: DataFrame | None = None,
+                     small: bool | None = None) -> DataFrame:
     """Per-symbol close differences over newly kept keys that continue the
     staged history: a symbol's first new key is compared with its staged bar
     on the watermark date.  ``wms`` are the watermarks that ``kept`` was
-    selected by, if they are at hand (broadcast where small)."""
+    selected by, if they are at hand; ``small`` says whether they are proven
+    small enough to broadcast, else the join with staging is salted."""
     wms = symbol_watermarks(staged) if wms is None else wms
-    seeds_all = staged.join(wms, ["symbol"], "inner").filter(F.col("date") == F.col("watermark"))
+    joined = staged.join(wms, "symbol") if small is None else join_per_key(staged, wms, "symbol", "inner", broadcast=small)
+    seeds_all = joined.filter(F.col("date") == F.col("watermark"))
     order = [F.col("loaded_at").desc(), F.col("batch_id").desc(), F.col("daily_close").asc_nulls_last()]
     seeds = (pick_first(seeds_all, ["symbol", "date"], order)
              .join(kept.select("symbol").distinct(), "symbol", "left_semi")

@@ -47,10 +47,11 @@ def run_daily_refresh(spark: SparkSession, listings: DataFrame, service: Service
     work_dir = work_dir.rstrip("/")
     answers = fetch_once(requests_for(listings), service, f"{work_dir}/calls")
     # Fixed before the load, so that returns continue what was staged then.
-    watermarks, _ = written_watermarks(spark, staging.read(), f"{work_dir}/watermarks")
+    watermarks, small = written_watermarks(spark, staging.read(), f"{work_dir}/watermarks")
     load = load_to_staging(spark, answers, staging, work_dir, refresh_root=refresh_root, loaded_at=loaded_at,
                            watermarks=watermarks, previous_refresh=previous_refresh)
-    new_bars = write_once(continue_returns(load.accepted, staging.read(), watermarks), f"{work_dir}/new_bars")
+    new_bars = write_once(continue_returns(load.accepted, staging.read(), watermarks, small),
+                          f"{work_dir}/new_bars")
     accepted = load.accepted.select("response_id", "date", F.lit(True).alias("new"))
     judged = accepted.unionByName(load.quarantined.select("response_id", "date", F.lit(False).alias("new")))
     counts = judged.groupBy("response_id").agg(

@@ -51,7 +51,7 @@ def incremental_load(spark: SparkSession, lines: DataFrame, staging: StagingTabl
     staged = staging.read()
     wms, small = written_watermarks(spark, staged, f"{work_dir.rstrip('/')}/watermarks")
     kept = inc.latest_line_per_key(inc.new_after_symbol_watermark(lines, staged, wms, small))
-    with_returns = inc.continue_returns(kept, staged, wms).select(*INCREMENTAL_COLUMNS, *[
+    with_returns = inc.continue_returns(kept, staged, wms, small).select(*INCREMENTAL_COLUMNS, *[
         c for c in RAW_COLUMNS if c not in INCREMENTAL_COLUMNS])
     batch = _write_once(spark, with_returns, f"{work_dir.rstrip('/')}/batch")
     if not batch.isEmpty():

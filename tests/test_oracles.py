@@ -3,6 +3,7 @@
 import pytest
 
 from barworks.jobs import extracts, loads, staged, streams
+from barworks.plans.incremental import INCREMENTAL_COLUMNS
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -79,6 +80,9 @@ def test_watermark_joins_salted_or_broadcast(spark, sf_small, small):
     assert_same_rows(new, sf_small, extracts.NEW_BARS_BY_SYMBOL_SQL)
     late = incremental.late_lines(lines, staged_df, wms, small)
     assert_same_rows(late, sf_small, extracts.LATE_BAR_REPORT_SQL)
+    kept = incremental.latest_line_per_key(incremental.new_after_symbol_watermark(lines, staged_df, wms, small))
+    returns = incremental.continue_returns(kept, staged_df, wms, small).select(*INCREMENTAL_COLUMNS)
+    assert_same_rows(returns, sf_small, loads.INCREMENTAL_LOAD_BY_SYMBOL_SQL)
 
 
 def test_salted_join_spreads_a_hot_key(spark):
