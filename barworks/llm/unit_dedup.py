@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField
 
 from barworks.llm.arrow import append_columns, slices
-from barworks.llm.columns import KEY, attach, with_key
+from barworks.llm.columns import KEY, attach, with_key, written
 
 # What stands between units.
 SENTENCES, LINES, PARAGRAPHS = r"\s*\n\s*|(?<=[.!?])\s+", r"\n", r"\n\n"
@@ -90,8 +90,9 @@ def remove_repeated_units(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     keyed = with_key(docs, doc_id, text)
     cut = units(keyed.select(*KEY, F.col(text).alias("text")), separator, min_words)
     rank = F.struct(F.col(KEY[0]).isNull().alias("last"), *KEY, "place")
-    firsts = (cut.groupBy("digest").agg(F.min(rank).alias("first"), F.max(rank).alias("latest"))
-              .filter("first <> latest").drop("latest"))
+    # Written, so that Spark can split the join where very many texts share a unit.
+    firsts = written(cut.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
+                     .filter("n > 1").drop("n"), "first-units")
     repeated = (cut.join(firsts, "digest").filter(rank != F.col("first")).groupBy(*KEY)
                 .agg(F.array_sort(F.collect_set(F.struct("place", "start", "end", "next", "n_words"))).alias("_repeated")))
 
