@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -30,45 +31,48 @@ NEVER = 1 << 60
 WESTERN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
 WESTERN_PIECES = re.compile("'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 # Distinct words, and token pairs, that a worker remembers before it drops
-# those it has not met since the last time; together they take some 150 MB.
-MAX_REMEMBERED = 300_000
+# those it has not met since the last time; together they take some 100 MB.
+MAX_REMEMBERED = 200_000
 
 
 class MergeTable:
     """The merges of a vocabulary, and which tokens may stand side by side."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list):
-        self.ids = vocabulary
-        self.rank: dict[tuple[str, str], int] = {}
-        self.parts: dict[str, tuple[str, str]] = {}
+        # Rank of the merge of two tokens; for each token the rank of the merge
+        # that makes it, -1 for a single symbol, and its two parts.
+        self.rank: dict[int, int] = {}
+        size = max(vocabulary.values()) + 1
+        self.made, self.left, self.right = [-1] * size, [0] * size, [0] * size
         for place, merge in enumerate(merges):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
-            self.rank.setdefault((left, right), place)
-            self.parts.setdefault(left + right, (left, right))
+            a, b, token = vocabulary[left], vocabulary[right], vocabulary[left + right]
+            self.rank.setdefault(a << 32 | b, place)
+            if self.made[token] < 0:
+                self.made[token], self.left[token], self.right[token] = self.rank[a << 32 | b], a, b
         self._adjacent: dict[int, bool] = {}
-        self.whole = {token for token in vocabulary if self.is_whole(token)}
-        # The longest token for each ending of three symbols.
+        self.whole = {token: place for token, place in vocabulary.items() if self.is_whole(token, place)}
+        # The longest token for each ending of four symbols.
         self.reach: dict[str, int] = {}
         for token in self.whole:
             body = token.removesuffix(WORD_END)
-            ending = body[-3:] + token[len(body):]
+            ending = body[-4:] + token[len(body):]
             self.reach[ending] = max(len(body), self.reach.get(ending, 0))
 
-    def born(self, token: str) -> int:
-        """The rank of the merge that makes a token; -1 for a single symbol."""
-        return self.rank[self.parts[token]] if token in self.parts else -1
-
-    def is_whole(self, token: str) -> bool:
+    def is_whole(self, text: str, token: int) -> bool:
         """Whether the token is its own encoding."""
-        if token not in self.ids:
-            return False
-        if token not in self.parts:
-            return len(token.removesuffix(WORD_END)) == 1 or token == WORD_END
-        left, right = self.parts[token]
-        return self.is_whole(left) and self.is_whole(right) and self.stay_apart(
-            left, right, self.born(token))
-
-    def stay_apart(self, left: str, right: str, until: int = NEVER) -> bool:
+        if self.made[token] < 0:
+            return len(text.removesuffix(WORD_END)) == 1 or text == WORD_END
+        return self._holds(token)
+
+    def _holds(self, token: int) -> bool:
+        """Whether the merges of the token's text lead to the token."""
+        if self.made[token] < 0:
+            return True
+        left, right = self.left[token], self.right[token]
+        return self._holds(left) and self._holds(right) and self.stay_apart(left, right, self.made[token])
+
+    def stay_apart(self, left: int, right: int, until: int = NEVER) -> bool:
         """Whether no merge ranked before ``until`` joins text of ``left`` to
         text of ``right``.
 
@@ -76,62 +80,65 @@ class MergeTable:
         token made last falls into its parts, and the pair that then touched
         must not have had a merge due before either of them merged away.  Of
         two equal merges the left one is applied first."""
-        key = self.ids[left] << 32 | self.ids[right]
-        if until == NEVER and key in self._adjacent:
-            return self._adjacent[key]
+        rank, made = self.rank, self.made
         left_ends = right_ends = until
-        apart = True
         while True:
-            due = self.rank.get((left, right), NEVER)
+            due = rank.get(left << 32 | right, NEVER)
             if due < left_ends and due <= right_ends and due != until:
-                apart = False
-                break
-            made_left, made_right = self.born(left), self.born(right)
-            if made_left < 0 and made_right < 0:
-                break
+                return False
+            made_left, made_right = made[left], made[right]
             if made_left > made_right:
-                left, left_ends = self.parts[left][1], made_left
+                left, left_ends = self.right[left], made_left
+            elif made_right >= 0:
+                right, right_ends = self.left[right], made_right
             else:
-                right, right_ends = self.parts[right][0], made_right
-        if until == NEVER:
-            if len(self._adjacent) > MAX_REMEMBERED:
-                self._adjacent.clear()
-            self._adjacent[key] = apart
-        return apart
-
-    def last_token(self, text: str, end: str, states: list[str]) -> str:
-        """The last token of the encoding of ``text + end``, given the last
-        tokens of all shorter prefixes of ``text``."""
-        size = len(text)
-        for start in range(max(0, size - self.reach.get(text[-3:] + end, 2)), size):
-            token = text[start:] + end
-            if token in self.whole and (start == 0 or self.stay_apart(states[start], token)):
-                return token
-        raise ValueError(f"the vocabulary has no token for {text[-1:] + end!r}")
-
-    def encode_sorted(self, words: list[str]) -> dict[str, list[int]]:
-        """Ids of distinct words that come in sorted order.
-
-        ``states[i]`` is the last token of the prefix of ``i`` symbols; only
-        the states behind the prefix shared with the word before are new."""
-        found, before, states = {}, "", [""]
+                return True
+
+    def encode_sorted(self, words: list[str]) -> dict[str, bytes]:
+        """Ids, as 32-bit integers, of distinct words that come in sorted order.
+
+        ``lasts[i]`` is the id of the last token of the prefix of ``i`` symbols,
+        which begins at ``begins[i]``; only the states behind the prefix shared
+        with the word before are new.  A last token is the longest one that
+        stays apart from the last token before it."""
+        whole, reach, adjacent = self.whole, self.reach, self._adjacent
+        if len(adjacent) > MAX_REMEMBERED:
+            adjacent.clear()
+        found, before, lasts, begins = {}, "", [0], [0]
         for word in words:
-            shared = 0
+            length, shared = len(word), 0
             for a, b in zip(word, before):
                 if a != b:
                     break
                 shared += 1
-            del states[min(shared, len(word) - 1) + 1:]
-            for size in range(len(states), len(word)):
-                states.append(self.last_token(word[:size], "", states))
-            token, at, tokens = self.last_token(word, WORD_END, states), len(word), []
-            while True:
-                tokens.append(self.ids[token])
-                at -= len(token) - (len(WORD_END) if at == len(word) else 0)
-                if at == 0:
-                    break
-                token = states[at]
-            found[word], before = tokens[::-1], word
+            del lasts[shared + 1:], begins[shared + 1:]
+            # The whole word comes last, with the mark of its end.
+            for size in [*range(len(lasts), length), length]:
+                end = WORD_END if size == length else ""
+                start = max(0, size - reach.get(word[max(0, size - 4):size] + end, 3))
+                while start < size:
+                    token = whole.get(word[start:size] + end)
+                    if token is not None:
+                        if start == 0:
+                            break
+                        key = lasts[start] << 32 | token
+                        apart = adjacent.get(key)
+                        if apart is None:
+                            apart = adjacent[key] = self.stay_apart(lasts[start], token)
+                        if apart:
+                            break
+                    start += 1
+                else:
+                    raise ValueError(f"the vocabulary has no token for {word[size - 1:size] + end!r}")
+                if size < length:
+                    lasts.append(token)
+                    begins.append(start)
+            tokens = [token]
+            while start:
+                tokens.append(lasts[start])
+                start = begins[start]
+            tokens.reverse()
+            found[word], before = array("i", tokens).tobytes(), word[:-1]
         return found
 
 
@@ -142,6 +149,8 @@ class Encoder:
         self.library = Tokenizer.from_str(definition)
         data = json.loads(definition)
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
+        # The longest one first where one begins with another; without any, nothing matches.
+        self.any_special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
         self.table = MergeTable(data["model"]["vocab"], data["model"]["merges"])
         # Words seen lately, and those of the time before.
         self.known: dict[bytes, bytes] = {}
@@ -151,10 +160,11 @@ class Encoder:
 
     def pieces(self, word: str) -> list[str | int]:
         """Special tokens as ids, the rest normalised and split for merging."""
-        at = min(((word.find(s), -len(s), s) for s in self.special if s in word), default=None)
-        if at:
-            start, _, token = at
-            return [*self.pieces(word[:start]), self.special[token], *self.pieces(word[start + len(token):])]
+        if word.isalpha() and word.isascii():
+            return [word.lower()]
+        special = self.any_special.search(word)
+        if special:
+            return [*self.pieces(word[:special.start()]), self.special[special[0]], *self.pieces(word[special.end():])]
         if WESTERN.fullmatch(word):
             pieces = WESTERN_PIECES.findall(word.lower())
             return pieces if word.isascii() else [piece.translate(self.letters) for piece in pieces]
@@ -169,8 +179,7 @@ class Encoder:
         new = {w: self.pieces(w.decode()) for w in missing if w not in self.older}
         encoded = self.table.encode_sorted(sorted({p for ps in new.values() for p in ps if isinstance(p, str)}))
         for word, parts in new.items():
-            ids = [i for p in parts for i in ([p] if isinstance(p, int) else encoded[p])]
-            self.known[word] = np.array(ids, np.int32).tobytes()
+            self.known[word] = b"".join([encoded[p] if isinstance(p, str) else array("i", [p]).tobytes() for p in parts])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words = [t.split() for t in texts.fill_null("").cast(pa.binary()).to_pylist()]
@@ -222,6 +231,8 @@ def decode(docs: DataFrame, tokenizer_path: str, ids: str = "ids", text: str = "
     fields = [f for f in docs.schema.fields if f.name.lower() != text.lower()]
 
     def run(batches):
+        # A worker that encoded before needs its vocabulary and words no more.
+        _encoder.cache_clear()
         tokens = pa.array(shared.value, pa.string())
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
