@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barworks.operators import aggregates as agg
-from barworks.operators import approx, audit, bars, incremental, quality
+from barworks.operators import approx, audit, bars, incremental, quality, trends
 from barworks.schemas import DEFAULT_WATERMARK, RAW_COLUMNS
 from barworks.sources import tables
 from barworks.sources.publish import path_exists
@@ -155,6 +155,44 @@ def exchange_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        broadcast_dims=tables.fits_broadcast(listings))
 
 
+EXCHANGE_INDEX_LEVELS_SQL = f"""WITH {CURRENT_BARS_CTE}, {SYMBOL_EXCHANGE_CTE}, g AS (
+  SELECT symbol, date, daily_close / lag(daily_close) OVER (PARTITION BY symbol ORDER BY date) AS growth
+  FROM current_bars WHERE daily_close > 0 AND isfinite(daily_close) AND symbol <> 'GQX'),
+days AS (
+  SELECT exchange_code, date, count(growth) AS members, coalesce(avg(growth), 1) AS growth
+  FROM g JOIN symbol_exchange USING (symbol) GROUP BY exchange_code, date)
+SELECT exchange_code, date, members,
+       100 * product(growth) OVER (PARTITION BY exchange_code ORDER BY date) AS index_level FROM days"""
+
+
+def exchange_index_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A price index for every exchange, comparable across currencies."""
+    listings = tables.listings(spark, tables_dir)
+    return trends.exchange_index(_current(spark, tables_dir), listings,
+                                 broadcast_listings=tables.fits_broadcast(listings))
+
+
+DEEPEST_FALL_BY_SYMBOL_SQL = f"""WITH {CURRENT_BARS_CTE}, c AS (
+  SELECT symbol, date, daily_close, max(daily_close) OVER (PARTITION BY symbol ORDER BY date) AS high
+  FROM current_bars WHERE daily_close > 0 AND isfinite(daily_close)),
+low AS (
+  SELECT symbol, min(daily_close / high) AS ratio, arg_min(struct_pack(d := date, c := daily_close, h := high),
+         struct_pack(r := daily_close / high, d := date)) AS t FROM c GROUP BY symbol)
+SELECT symbol, 100 * (1 - ratio) AS fall_pct,
+       CASE WHEN ratio < 1 THEN (SELECT max(date) FROM c WHERE c.symbol = low.symbol AND c.date < t.d
+                                 AND c.daily_close = t.h) END AS peak_date,
+       CASE WHEN ratio < 1 THEN t.h END AS peak_close, CASE WHEN ratio < 1 THEN t.d END AS trough_date,
+       CASE WHEN ratio < 1 THEN t.c END AS trough_close,
+       CASE WHEN ratio < 1 THEN (SELECT min(date) FROM c WHERE c.symbol = low.symbol AND c.date > t.d
+                                 AND c.daily_close >= t.h) END AS recovered_on
+FROM low"""
+
+
+def deepest_fall_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's deepest fall from a high, and when it was made good."""
+    return trends.deepest_falls(_current(spark, tables_dir))
+
+
 MEAN_VOLUME_BY_EXCHANGE_SQL = f"""WITH {SYMBOL_EXCHANGE_CTE}
 SELECT m.exchange_code, count(s.daily_volume) AS bars, avg(s.daily_volume) AS mean_volume
 FROM staged_bars s LEFT JOIN symbol_exchange m ON s.symbol = m.symbol

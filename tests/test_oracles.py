@@ -60,6 +60,8 @@ CASES = [
     ("missing_bar_ranges", extracts.missing_bar_ranges, extracts.MISSING_BAR_RANGES_SQL),
     ("index_beta_by_symbol", extracts.index_beta_by_symbol, extracts.INDEX_BETA_BY_SYMBOL_SQL),
     ("top_movers_by_date", staged.top_movers_by_date, staged.TOP_MOVERS_BY_DATE_SQL),
+    ("exchange_index_levels", staged.exchange_index_levels, staged.EXCHANGE_INDEX_LEVELS_SQL),
+    ("deepest_fall_by_symbol", staged.deepest_fall_by_symbol, staged.DEEPEST_FALL_BY_SYMBOL_SQL),
 ]
 
 
