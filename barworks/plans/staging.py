@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 from barworks.schemas import RAW_COLUMNS, STAGED_BAR_SCHEMA
 from barworks.sources.publish import find, list_subfolders, path_exists, rename, touch, write_once
 
-# Files that one of many batches written together has at most.
-BATCH_FILES = 4
+# Rows in one file of a batch that is written together with others.
+BATCH_FILE_ROWS = 500_000
 
 
 def write_split(df: DataFrame, outcome, root: str, names: tuple[str, str] = ("passed", "quarantine")) -> dict:
@@ -167,22 +167,41 @@ class StagingTable:
         """Append many batches with one write job, committing them in order.
 
         ``rows`` carries ``batch_no`` and ``loaded_at`` next to the raw
-        columns.  All batches are written at once into a hidden folder; each
-        is then committed in the given order under the next free id, so batch
-        k is visible before batch k+1.  Like that of ``append_once``, each
-        batch has a token of ``work_dir``: a restart skips what it committed,
-        and ids that other writers take meanwhile do not matter.  Returns the
-        batch ids in order."""
-        token = self._token(work_dir)
-        done = {path.rsplit("-", 1)[1] for path in find(self.spark, f"{self.root}/batch_id=*/_batch-{token}-*")}
-        todo = [b for b in order if str(b) not in done]
-        incoming = f"{self.root}/_incoming-{uuid.uuid4().hex}"
-        if todo:
-            # A few tasks for each batch, so that it has a few files.
-            part = F.pmod(F.xxhash64("symbol", "date"), F.lit(BATCH_FILES))
-            (rows.filter(F.col("batch_no").isin(todo)).select(*RAW_COLUMNS, "loaded_at", "batch_no")
-             .repartition("batch_no", part).write.mode("error").partitionBy("batch_no").parquet(incoming))
-        return [self._commit_once(f"{token}-{b}", lambda b=b: f"{incoming}/batch_no={b}") for b in order]
+        columns.  All batches are written at once into a hidden folder that
+        belongs to ``work_dir``; each is then moved from there to the next
+        free id in the given order, so batch k is visible before batch k+1.
+        A batch can be moved only once: a restart, or another attempt at the
+        same time, commits those that are still there, and ids that other
+        writers take meanwhile do not matter.  Committing a batch takes the
+        same time however many there are.  Returns the ids that this call
+        committed, in order."""
+        written = f"{self.root}/_batches-{self._token(work_dir)}"
+        if not path_exists(self.spark, written):
+            # One file for a usual batch; a large one is written by several tasks.
+            sizes = rows.groupBy("batch_no").agg(F.ceil(F.count("*") / F.lit(BATCH_FILE_ROWS)).alias("_files"))
+            part = F.pmod(F.xxhash64("symbol", "date"), F.col("_files"))
+            incoming = f"{self.root}/_incoming-{uuid.uuid4().hex}"
+            (rows.join(F.broadcast(sizes), "batch_no").repartition("batch_no", part)
+             .select(*RAW_COLUMNS, "loaded_at", "batch_no")
+             .write.mode("error").partitionBy("batch_no").parquet(incoming))
+            try:
+                rename(self.spark, incoming, written)
+            except FileExistsError:
+                pass  # another attempt was first
+        waiting, ids, free = set(list_subfolders(self.spark, written)), [], self.next_batch_id()
+        for folder in [f"batch_no={b}" for b in order]:
+            while folder in waiting:
+                try:
+                    ids.append(self._take_id(f"{written}/{folder}", free))
+                    waiting.remove(folder)
+                except FileExistsError:
+                    pass  # another writer took this id
+                except (FileNotFoundError, Py4JJavaError):
+                    if path_exists(self.spark, f"{written}/{folder}"):
+                        raise
+                    break  # another attempt committed the batch
+                free += 1
+        return ids
 
     def batch(self, batch_id: int) -> DataFrame:
         return self.read().filter(F.col("batch_id") == F.lit(batch_id))

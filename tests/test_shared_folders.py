@@ -6,6 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from barworks.plans import staging as staging_module
 from barworks.plans.incremental import backfill
 from barworks.plans.staging import StagingTable
 from barworks.plans.transform import transform_files
@@ -100,3 +101,20 @@ def test_readers_see_the_old_or_the_new_table(spark, tmp_path):
     with pytest.raises(Exception, match="broken"):
         table.replace(spark.range(2).select(F.raise_error(F.lit("broken")).cast("long").alias("id")))
     assert table.read().count() == 5
+
+
+def test_many_batches_are_committed_without_looking_through_all(spark, tmp_path, monkeypatch):
+    rows = spark.range(60).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_BAR_SCHEMA if f.name != "daily_volume"],
+        F.col("id").alias("daily_volume"), F.lit(dt.datetime(2024, 1, 1)).cast("timestamp_ntz").alias("loaded_at"),
+        (F.col("id") % 20).alias("batch_no"))
+    table, listings = StagingTable(spark, str(tmp_path / "staging")), []
+    for name in ("find", "list_subfolders"):
+        def counted(*args, listing=getattr(staging_module, name)):
+            listings.append(args)
+            return listing(*args)
+        monkeypatch.setattr(staging_module, name, counted)
+    assert table.append_batches(rows, list(range(20)), str(tmp_path / "work")) == list(range(1, 21))
+    assert len(listings) < 5
+    assert table.append_batches(rows, list(range(20)), str(tmp_path / "work")) == []
+    assert table.appended().groupBy("batch_id").count().filter("count = 3").count() == 20
