@@ -118,3 +118,8 @@ def test_many_batches_are_committed_without_looking_through_all(spark, tmp_path,
     assert len(listings) < 5
     assert table.append_batches(rows, list(range(20)), str(tmp_path / "work")) == []
     assert table.appended().groupBy("batch_id").count().filter("count = 3").count() == 20
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark, tmp_path):
+    files.write_csv(spark.range(0, 1_200_000, 1, 1), str(tmp_path / "ids"))
+    assert len(list((tmp_path / "ids").glob("part-*.csv"))) == 3
