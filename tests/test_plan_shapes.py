@@ -28,6 +28,15 @@ def test_transform_has_no_single_partition_exchange(spark, sf_small):
     assert "SinglePartition" not in plan
 
 
+def test_transform_shuffles_the_lines_once(spark, sf_small):
+    lines = tables.bar_extracts(spark, sf_small).drop("extracted_at")
+    plan = _plan(with_run_return(lines))
+    assert plan.count("Exchange rangepartitioning") == 1 and "SortMergeJoin" not in plan
+    # Runs that are cut by date give the same rows in the same order.
+    whole, cut = with_run_return(lines).collect(), with_run_return(lines, large_run=9000).collect()
+    assert [repr(r) for r in whole] == [repr(r) for r in cut]
+
+
 def test_latest_version_pick_thins_copies_before_the_shuffle(spark, sf_small):
     plan = _plan(current_bars(tables.staged_bars(spark, sf_small)))
     assert "WindowGroupLimit" in plan
