@@ -23,7 +23,7 @@ from barworks.plans.staging import StagingTable
 from barworks.sources.publish import list_subfolders, write_once
 from barworks.plans.transform import TRANSFORMED_SCHEMA, with_run_return
 from barworks.schemas import RAW_COLUMNS
-from barworks.sources.files import read_raw_csv
+from barworks.sources.files import CSV_FILES, read_raw_csv
 from barworks.streaming.common import publish_batch, run_available
 
 
@@ -117,9 +117,7 @@ def transform_files(spark: SparkSession, lines: DataFrame, out_root: str, checkp
 
     def sink(df: DataFrame, batch_id: int) -> None:
         out = with_run_return(df.select("extract_run", "line_no", *RAW_COLUMNS))
-        out = out.orderBy("extract_run", F.col("date").asc_nulls_first(), "line_no")
-        publish_batch(spark, out, out_root, batch_id, fmt="csv", header=True,
-                      ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        publish_batch(spark, out, out_root, batch_id, fmt="csv", header=True, **CSV_FILES)
 
     run_available(lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint))
     done = _batches(spark, out_root)
