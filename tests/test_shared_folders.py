@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barworks.plans import staging as staging_module
 from barworks.plans.incremental import backfill
 from barworks.plans.staging import StagingTable
-from barworks.plans.transform import transform_files
+from barworks.plans.transform import read_run_files, transform_files
 from barworks.schemas import RAW_BAR_SCHEMA, RAW_COLUMNS
 from barworks.sources import files, tables
 from barworks.sources.publish import VersionedTable
@@ -120,6 +120,19 @@ def test_many_batches_are_committed_without_looking_through_all(spark, tmp_path,
     assert table.appended().groupBy("batch_id").count().filter("count = 3").count() == 20
 
 
+def test_run_files_read_alike_whole_and_split(spark, tmp_path):
+    header = ",".join(RAW_COLUMNS)
+    (tmp_path / "raw").mkdir()
+    for run, count in ((3, 40), (12, 2), (7, 0)):
+        rows = [f'2024-01-01,1,9,1,{k},10,,,,"two\nlines",A' for k in range(count)]
+        (tmp_path / "raw" / f"{run}.csv").write_text("\n".join([header, *rows, ""]))
+    want = [(3, k + 1, float(k)) for k in range(40)] + [(12, 1, 0.0), (12, 2, 1.0)]
+    for large in (10 ** 9, 500, 0):  # no file is large, one is, all are
+        got = read_run_files(spark, str(tmp_path / "raw"), str(tmp_path / "work"), large)
+        assert {r.description for r in got.collect()} == {"two\nlines"}
+        assert sorted(tuple(r) for r in got.select("extract_run", "line_no", "daily_close").collect()) == want
+
+
 def test_csv_files_stay_small_enough_for_one_task(spark, tmp_path):
     files.write_csv(spark.range(0, 1_200_000, 1, 1), str(tmp_path / "ids"))
     assert len(list((tmp_path / "ids").glob("part-*.csv"))) == 3
