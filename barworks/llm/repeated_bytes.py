@@ -5,7 +5,8 @@ has the least hash: equal stretches have equal anchors, so only stretches
 whose anchor occurs twice need a closer look.  Neighbouring stretches with the
 same anchor form a segment.  Segments that are equal as a whole settle most
 cases; where an anchor stands in different surroundings, one copy of each
-distinct segment is compared stretch by stretch.
+distinct segment is compared piece by piece.  Neighbouring stretches have a core
+in common, so they are compared one by one only where their core occurs twice.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from barworks.llm.hashing import Spans, mix
 
 LENGTH = 200
 GRAM = 50
+# Stretches that share a core, as a part of their length.
+BLOCK = 1 / 8
 _SPANS = ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())]))
 
 
@@ -38,10 +41,10 @@ def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def segments(body: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """For each segment its text, first start within it, number of starts,
-    anchor hash and hash as a whole."""
+    bytes from there to the anchor, anchor hash and hash as a whole."""
     gram = min(GRAM, length)
     if len(body) < length:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.int64, np.uint64, np.uint64))
     spans = Spans(body)
     starts = np.arange(len(body) - gram + 1)
     grams = spans.hash(starts, starts + gram)
@@ -57,7 +60,7 @@ def segments(body: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     last = places[np.concatenate([~same, [True]])]
     anchor = anchors[first]
     whole = mix(spans.hash(first, last + length) + (anchor - first).astype(np.uint64))
-    return owner[first], first - offsets[owner[first]], last - first + 1, grams[anchor], whole
+    return owner[first], first - offsets[owner[first]], last - first + 1, anchor - first, grams[anchor], whole
 
 
 def _all_segments(docs: DataFrame, length: int) -> DataFrame:
@@ -65,58 +68,76 @@ def _all_segments(docs: DataFrame, length: int) -> DataFrame:
 
     def cut(batches):
         for part in slices(batches, "text"):
-            owner, start, n, anchor, whole = segments(*text_bytes(part.column("text")), length)
+            owner, start, n, reach, anchor, whole = segments(*text_bytes(part.column("text")), length)
             yield pa.RecordBatch.from_arrays(
                 [part.column(k).take(pa.array(owner)) for k in KEY]
-                + [pa.array(start), pa.array(n), pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64))],
-                [*KEY, "start", "n", "anchor", "whole"])
+                + [pa.array(start), pa.array(n), pa.array(reach), pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64))],
+                [*KEY, "start", "n", "reach", "anchor", "whole"])
 
     return docs.mapInArrow(cut, f"{KEY[0]} {key_type}, {KEY[1]} bigint, start bigint, n bigint, "
-                                "anchor bigint, whole bigint")
+                                "reach bigint, anchor bigint, whole bigint")
 
 
-def _stretches(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """The hash of each stretch of the wanted segments."""
-    lists = written(wanted.groupBy(*KEY).agg(F.collect_list(F.struct("anchor", "whole", "start", "n"))
-                                             .alias("_wanted")), "wanted")
+def _repeated_stretches(docs: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
+    """The places of stretches, within distinct segments of one anchor, that
+    occur twice among these.
+
+    A block holds the stretches of a segment that begin at neighbouring
+    distances from the anchor; its core is what all stretches at these
+    distances cover."""
+    width = max(1, int(length * BLOCK))
 
     def hashes(batches):
         for part in slices(batches, "text"):
             body, offsets = text_bytes(part.column("text"))
-            spans, column = Spans(body), part.column("_wanted")
+            spans, column = Spans(body), part.column("segments")
             owner = np.repeat(np.arange(part.num_rows), column.value_lengths().to_numpy(zero_copy_only=False))
-            anchor, whole, start, n = (c.to_numpy(zero_copy_only=False) for c in column.flatten().flatten())
+            anchor, whole, start, n, reach = (c.to_numpy(zero_copy_only=False) for c in column.flatten().flatten())
+            segment = np.repeat(np.arange(len(n)), n)
             places = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            begins = np.repeat(start + offsets[owner], n) + places
+            begins = (start + offsets[owner])[segment] + places
+            block = (reach[segment] - places) // width
+            first = np.flatnonzero(np.diff(segment, prepend=-1) | np.diff(block, prepend=-1))
+            core = (begins + reach[segment] - places - block * width)[first]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(anchor, n)), pa.array(np.repeat(whole, n)), pa.array(places),
-                 pa.array(spans.hash(begins, begins + length).view(np.int64))], ["anchor", "whole", "place", "stretch"])
-
-    texts = attach(lists, having(docs, lists).dropDuplicates(KEY))
-    return texts.select("text", "_wanted").mapInArrow(
-        hashes, "anchor bigint, whole bigint, place bigint, stretch bigint")
+                [pa.array(anchor[segment[first]]), pa.array(whole[segment[first]]), pa.array(places[first]),
+                 pa.array(spans.hash(core, core + length - width + 1).view(np.int64)),
+                 pa.ListArray.from_arrays(pa.array(np.append(first, len(places)).astype(np.int32)),
+                                          pa.array(spans.hash(begins, begins + length).view(np.int64)))],
+                ["anchor", "whole", "first", "core", "stretches"])
+
+    # Texts and their segments meet in one grouping, so that a text is shuffled once.
+    one = kinds.select("one.*", F.struct("anchor", "whole", "one.start", "one.n", "one.reach").alias("segment"))
+    keys = written(one.select(*KEY).distinct(), "wanted")
+    texts = (having(docs, keys).select(*KEY, "text").unionByName(one.select(*KEY, "segment"), allowMissingColumns=True)
+             .groupBy(*KEY).agg(F.max("text").alias("text"), F.collect_list("segment").alias("segments")))
+    blocks = texts.select("text", "segments").mapInArrow(
+        hashes, "anchor bigint, whole bigint, first bigint, core bigint, stretches array<bigint>")
+    likely = blocks.withColumn("n", F.expr("count(*) OVER (PARTITION BY anchor, core)")).filter("n > 1")
+    stretches = likely.select("anchor", "whole", "first", F.posexplode("stretches").alias("place", "stretch")).select(
+        "anchor", "whole", (F.col("first") + F.col("place")).alias("place"), "stretch")
+    return stretches.withColumn("n", F.expr("count(*) OVER (PARTITION BY anchor, stretch)")).filter("n > 1")
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Per ``KEY`` the byte spans of ``docs`` (``KEY``, ``text``) that stretches
-    found elsewhere cover; spans may overlap."""
+    """Per ``KEY`` the ``starts`` and ``ends`` of the byte spans of ``docs``
+    (``KEY``, ``text``) that stretches found elsewhere cover; spans may overlap."""
     cut = written(_all_segments(docs, length), "segments")
     anchors = cut.groupBy("anchor").agg(F.count("*").alias("copies"), (F.min("whole") != F.max("whole")).alias("mixed"))
     shared = written(cut.join(anchors.filter("copies > 1").drop("copies"), "anchor"), "shared")
     discard(cut)
     kinds = written(shared.filter("mixed").groupBy("anchor", "whole").agg(
-        F.count("*").alias("copies"), F.min(F.struct(*KEY, "start", "n")).alias("one")), "kinds")
+        F.count("*").alias("copies"), F.min(F.struct(*KEY, "start", "n", "reach")).alias("one")), "kinds")
     # Only distinct segments are left here, so copies cannot pile up in a window.
-    stretches = _stretches(docs, kinds.select("anchor", "whole", "one.*"), length)
-    twice = stretches.withColumn("n", F.expr("count(*) OVER (PARTITION BY anchor, stretch)")).filter("n > 1")
-    places = twice.groupBy("anchor", "whole").agg(F.collect_list("place").alias("places"))
+    places = _repeated_stretches(docs, kinds, length).groupBy("anchor", "whole").agg(F.collect_list("place").alias("places"))
     partly = (shared.filter("mixed").join(kinds.filter("copies = 1").select("anchor", "whole"), ["anchor", "whole"])
               .join(places, ["anchor", "whole"])
               .select(*KEY, F.explode("places").alias("place"), "start")
               .select(*KEY, (F.col("start") + F.col("place")).alias("start"), F.lit(1).cast("long").alias("n")))
     fully = shared.join(kinds.filter("copies = 1").select("anchor", "whole"), ["anchor", "whole"], "left_anti")
     return (fully.select(*KEY, "start", "n").union(partly).groupBy(*KEY)
-            .agg(F.collect_list(F.struct("start", (F.col("start") + F.col("n") - 1 + length).alias("end"))).alias("spans")))
+            .agg(F.collect_list(F.col("start").cast("int")).alias("starts"),
+                 F.collect_list((F.col("start") + F.col("n") - 1 + length).cast("int")).alias("ends")))
 
 
 def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -134,10 +155,11 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     def cut(part: pa.RecordBatch) -> list[pa.Array]:
         sizes, removed, rest = [], [], []
         texts = part.column(text).fill_null("").cast(pa.binary()).to_pylist()
-        for body, found in zip(texts, part.column("_spans").to_pylist()):
+        for body, starts, ends in zip(texts, part.column("_starts"), part.column("_ends")):
             edges = np.zeros(len(body) + 1, np.int64)
-            np.add.at(edges, [s["start"] for s in found or []], 1)
-            np.add.at(edges, [s["end"] for s in found or []], -1)
+            if starts.is_valid:
+                np.add.at(edges, starts.values.to_numpy(), 1)
+                np.add.at(edges, ends.values.to_numpy(), -1)
             gone = np.concatenate([[False], np.cumsum(edges) > 0])
             bounds = np.flatnonzero(np.diff(gone)).reshape(-1, 2)
             sizes.append(len(body))
@@ -148,8 +170,8 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                 pa.array(rest, pa.binary())]
 
     fields = [StructField("n_bytes", LongType()), StructField("removed", _SPANS), StructField("rest", BinaryType())]
-    spans = written(spans.withColumnRenamed("spans", "_spans"), "spans")
+    spans = written(spans.withColumnsRenamed({"starts": "_starts", "ends": "_ends"}), "spans")
     # Documents that keep all their bytes are not shuffled.
     joined = attach(having(keyed, spans), spans).unionByName(
-        having(keyed, spans, among=False).withColumn("_spans", F.lit(None).cast(_SPANS)))
-    return append_columns(joined, text, fields, lambda: cut).drop("_spans", *KEY)
+        having(keyed, spans, among=False), allowMissingColumns=True)
+    return append_columns(joined, text, fields, lambda: cut).drop("_starts", "_ends", *KEY)

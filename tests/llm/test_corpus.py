@@ -68,6 +68,21 @@ def test_repeated_bytes_equal_brute_force(spark):
     assert repeated_bytes.remove_repeated_bytes(corpus(spark, [])).count() == 0
 
 
+def test_passages_in_other_surroundings_equal_brute_force(spark):
+    passage, texts = prose(90, 90), []
+    for i in range(40):  # parts of one passage, shorter and longer than what counts as repeated
+        start = random.Random(i).randrange(150)
+        texts.append((i, prose(300 + i, 30) + passage[start:start + 170 + 3 * i] + prose(400 + i, 30)))
+    texts += [(50, texts[3][1]), (51, "ab" * 300)]
+    seen = collections.Counter(t[k:k + 200] for _, t in texts for k in range(len(t) - 199))
+    want = {}
+    for i, t in texts:
+        gone = {k + j for k in range(len(t) - 199) if seen[t[k:k + 200]] > 1 for j in range(200)}
+        want[i] = "".join(x for k, x in enumerate(t) if k not in gone)
+    got = repeated_bytes.remove_repeated_bytes(corpus(spark, texts)).collect()
+    assert {r["doc_id"]: bytes(r["rest"]).decode() for r in got} == want
+
+
 def test_later_units_go_and_offsets_stay(spark):
     line = "this line stands in two documents"
     texts = [*ODD, (2, f"own words of the second one\n{line.upper()}\nend"), (1, f"{line}\nYes.\n{line}"), (3, "Yes.")]
