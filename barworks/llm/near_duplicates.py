@@ -4,9 +4,14 @@ Documents whose signatures agree in a whole band are candidates.  Their
 signatures are then compared batch by batch, and a pair is dropped as soon as
 it is all but certain, given the matches so far, that it is not similar
 enough; the rest are verified on the full shingle sets, which are made for
-them alone.  Documents with equal sets are one node, so copies cost nothing.  Within a bucket no list of all
-pairs is made: every member meets the first one, and only members that turn
-out not to belong to it meet the others.
+them alone.  Documents with equal sets are one node, so copies cost nothing.
+
+Within a bucket every member meets its hub, the one that shares most buckets
+with others.  Members that the hub is not linked to, even through others, meet
+the rest of a small bucket.  A large one is divided instead: two members share a
+shingle that is rare in the bucket, or else all they have in common is shingles
+that most members have, and few that are apart from the hub have enough of those.
+So each rare shingle makes a new bucket, and no list of all pairs is made.
 """
 
 from __future__ import annotations
@@ -30,9 +35,9 @@ PERCENT = 80
 BANDS, ROWS = 32, 5
 BATCH = 32
 MISS = 1e-6
-# Members of a bucket that meet all others in the second round; each later
-# round takes as many times more.
-CENTRES = 8
+# Members of a bucket that may all meet each other; after each division, when
+# few are left, four times as many.
+SMALL = 64
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 1 << 63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -136,28 +141,86 @@ def _plausible(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.mapInArrow(prune, "a binary, b binary")
 
 
-def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs that are similar enough, verified on their full sets.
+def _sets_of(wanted: DataFrame, sets: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """Name and members of each set whose ``set_id`` is ``wanted``.
+
+    ``sets`` has the ``KEY`` of one text in ``texts`` that it is made from."""
+    sources = written(sets.join(wanted.distinct(), "set_id", "left_semi").select(*KEY), "sources")
+    return written(_full_sets(having(texts, sources).dropDuplicates(KEY), "text", size), "sets")
+
 
-    ``sets`` has the signature of each set and the ``KEY`` of one text in
-    ``texts`` that it is made from."""
-    def side(table: DataFrame, name: str, column: str) -> DataFrame:
-        return table.select(F.col("set_id").alias(name), F.col(column).alias(f"{column}_{name}"))
+def _side(table: DataFrame, name: str, column: str) -> DataFrame:
+    return table.select(F.col("set_id").alias(name), F.col(column).alias(f"{column}_{name}"))
 
-    signed = pairs.distinct().join(side(sets, "a", "signature"), "a").join(side(sets, "b", "signature"), "b")
+
+def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs that are similar enough, verified on their full sets."""
+    signed = pairs.distinct().join(_side(sets, "a", "signature"), "a").join(_side(sets, "b", "signature"), "b")
     likely = written(_plausible(signed, percent), "likely")
     if likely.isEmpty():
         return likely
-    needed = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    sources = written(sets.join(needed, "set_id", "left_semi").select(*KEY), "sources")
-    full = written(_full_sets(having(texts, sources).dropDuplicates(KEY), "text", size), "sets")
-    compared = likely.join(side(full, "a", "shingles"), "a").join(side(full, "b", "shingles"), "b")
+    full = _sets_of(likely.select(F.explode(F.array("a", "b")).alias("set_id")), sets, texts, size)
+    compared = likely.join(_side(full, "a", "shingles"), "a").join(_side(full, "b", "shingles"), "b")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     either = F.size("shingles_a") + F.size("shingles_b")
     return compared.select("a", "b", common.alias("common"), either.alias("either")).filter(
         f"100 * common >= {percent} * (either - common)").select("a", "b")
 
 
+def _with_hubs(members: DataFrame) -> DataFrame:
+    """``members`` with the ``hub`` of their bucket."""
+    weights = members.groupBy("set_id").agg(F.sum("n").alias("weight"))
+    hubs = members.join(weights, "set_id").groupBy("band").agg(F.max(F.struct("weight", "set_id")).alias("hub"))
+    return written(members.join(hubs.select("band", F.col("hub.set_id").alias("hub")), "band"), "members")
+
+
+def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members, with their group ``own``, of buckets that have ``stray``
+    ones, which are not in the hub's group."""
+    label = groups.select(F.col("node").alias("set_id"), F.col("component").alias("own"))
+    hubs = groups.select(F.col("node").alias("hub"), F.col("component").alias("of_hub"))
+    found = (members.filter("n > 2").join(label, "set_id", "left").join(hubs, "hub", "left")
+             .withColumn("own", F.coalesce("own", "set_id"))
+             .withColumn("stray", F.col("own") != F.coalesce("of_hub", "hub")).drop("of_hub"))
+    found = written(found, "labelled")
+    return found.join(found.filter("stray").select("band").distinct(), "band", "left_semi")
+
+
+def _differences(apart: DataFrame, sets: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """The size of each member's set, and what it has that its hub lacks."""
+    near = written(apart.filter("set_id <> hub").select("hub", "set_id", "own", "stray").distinct(), "near")
+    full = _sets_of(near.select(F.explode(F.array("hub", "set_id")).alias("set_id")), sets, texts, size)
+    compared = near.join(full, "set_id").join(_side(full, "hub", "shingles"), "hub")
+    return written(compared.select("hub", "set_id", "own", "stray", F.size("shingles").alias("size"),
+                                   F.array_except("shingles", "shingles_hub").alias("outside")), "differences")
+
+
+def _divided(found: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs that may be similar, and new buckets for all others: members of
+    a hub's bucket that share a shingle which is rare there.
+
+    Shingles are rare if the hub and most members lack them.  Two members that
+    share no rare one are a pair only if both have enough of the others."""
+    rows = written(found.select("hub", "set_id", "own", "stray", F.explode("outside").alias("shingle")), "outside")
+    lists = rows.groupBy("hub", "shingle").agg(F.count("*").alias("n"), F.max("stray").alias("stray"),
+                                               (F.min("own") != F.max("own")).alias("mixed"))
+    sizes = found.groupBy("hub").agg(F.count("*").alias("members"))
+    lists = written(lists.filter("n > 1").join(sizes, "hub").withColumn("rare", F.expr("2 * n <= members")), "lists")
+    often = rows.join(lists.filter("NOT rare").select("hub", "shingle"), ["hub", "shingle"]).groupBy("hub", "set_id").agg(
+        F.count("*").alias("often"))
+    sized = found.join(often, ["hub", "set_id"], "left").select(
+        "hub", "set_id", "own", "stray", "size",
+        (F.col("size") - F.size("outside") + F.coalesce("often", F.lit(0))).alias("common"))
+    sized = written(sized.filter(f"{100 + percent} * common >= {percent} * size"), "sized")
+    left = sized.filter("stray").select("hub", *(F.col(c).alias(c + "_a") for c in ("set_id", "own", "size", "common")))
+    pairs = left.join(sized, "hub").filter("own <> own_a").filter(
+        f"{100 + percent} * least(common, common_a) >= {percent} * (size + size_a)").select(
+        F.least("set_id", "set_id_a").alias("a"), F.greatest("set_id", "set_id_a").alias("b"))
+    members = rows.select("hub", "shingle", "set_id").join(
+        lists.filter("rare AND stray AND mixed").select("hub", "shingle", "n"), ["hub", "shingle"])
+    return pairs, members.select(F.xxhash64("hub", "shingle").alias("band"), "set_id", "n")
+
+
 def group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS,
           percent: int = PERCENT) -> DataFrame:
     """Per row of ``docs``: ``KEY``, ``doc_id``, ``n_shingles``, the least id
@@ -172,39 +235,38 @@ def group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_w
     keyed = with_key(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")))
     texts = keyed.select(*KEY, "text")
     described = written(_describe(keyed, "text", shingle_words), "signatures")
-    buckets = written(described.filter("n_shingles > 0").select("set_id", F.explode("bands").alias("band")).distinct()
-                      .groupBy("band").agg(F.count("*").alias("n"), F.min("set_id").alias("first"))
-                      .filter("n > 1").drop("n"), "buckets")
-    members = written(described.filter("n_shingles > 0").select("set_id", F.explode("bands").alias("band")).distinct()
-                      .join(buckets, "band"), "members")
+    bands = described.filter("n_shingles > 0").select("set_id", F.explode("bands").alias("band")).distinct()
+    buckets = written(bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "buckets")
+    members = _with_hubs(written(bands.join(buckets, "band"), "members"))
     sets = written(described.select("set_id", "signature", *KEY)
                    .join(members.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
-    links = written(_links(members.filter("set_id <> first").select(F.col("first").alias("a"), F.col("set_id").alias("b")),
-                           sets, texts, shingle_words, percent), "links")
-    groups = written(components(links), "groups")
-    tested, most = None, CENTRES
+    links, most = None, SMALL
     while True:
-        # Members outside the first one's group: each bucket's next ones meet all others.
-        label = groups.select(F.col("node").alias("set_id"), F.col("component").alias("own"))
-        firsts = groups.select(F.col("node").alias("first"), F.col("component").alias("of_first"))
-        apart = (members.join(label, "set_id", "left").join(firsts, "first", "left")
-                 .withColumn("own", F.coalesce("own", "set_id")))
-        strays = apart.filter("set_id <> first AND own <> coalesce(of_first, first)").select(
-            "band", F.col("set_id").alias("a"), F.col("own").alias("group_a"))
-        if tested is not None:
-            strays = strays.join(tested, ["band", "a"], "left_anti")
-        ranked = strays.withColumn("place", F.expr("row_number() OVER (PARTITION BY band ORDER BY a)"))
-        centres = written(ranked.filter(F.col("place") <= most).drop("place"), "centres")
-        if centres.isEmpty():
+        pairs = members.filter("set_id <> hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b"))
+        more = written(_links(pairs, sets, texts, shingle_words, percent), "links")
+        links = more if links is None else links.union(more)
+        groups = written(components(links), "groups")
+        apart = written(_apart(members, groups), "apart")
+        if apart.isEmpty():
             break
-        pairs = (centres.join(apart.filter("set_id <> first").select("band", F.col("set_id").alias("b"), "own"), "band")
-                 .filter("group_a <> own").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+        small, large = apart.filter(f"n <= {most}"), apart.filter(f"n > {most}")
+        strays = small.filter("stray").select("band", F.col("set_id").alias("a"), F.col("own").alias("own_a"))
+        pairs = strays.join(small.filter("set_id <> hub"), "band").filter("own <> own_a").select(
+            F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b"))
+        found = None if large.isEmpty() else _differences(large, sets, texts, shingle_words)
+        if found is not None:
+            likely, divided = _divided(found, percent)
+            pairs = pairs.union(likely)
         more = written(_links(pairs, sets, texts, shingle_words, percent), "links")
         if not more.isEmpty():
             links = links.union(more)
             groups = written(components(links), "groups")
-        tested = centres.select("band", "a") if tested is None else tested.union(centres.select("band", "a"))
-        most *= CENTRES
+        if found is None:
+            break
+        members = _with_hubs(written(divided, "members"))
+        if members.isEmpty():
+            break
+        most *= 4
     named = described.select(*KEY, "doc_id", "n_shingles", "set_id").join(
         groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     named = named.withColumn("component", F.coalesce("component", "set_id"))
