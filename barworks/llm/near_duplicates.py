@@ -20,7 +20,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
@@ -202,23 +202,50 @@ def _divided(found: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     Shingles are rare if the hub and most members lack them.  Two members that
     share no rare one are a pair only if both have enough of the others."""
     rows = written(found.select("hub", "set_id", "own", "stray", F.explode("outside").alias("shingle")), "outside")
-    lists = rows.groupBy("hub", "shingle").agg(F.count("*").alias("n"), F.max("stray").alias("stray"),
+    lists = rows.groupBy("hub", "shingle").agg(F.count("*").alias("n"), F.max("stray").alias("strays"),
                                                (F.min("own") != F.max("own")).alias("mixed"))
     sizes = found.groupBy("hub").agg(F.count("*").alias("members"))
-    lists = written(lists.filter("n > 1").join(sizes, "hub").withColumn("rare", F.expr("2 * n <= members")), "lists")
-    often = rows.join(lists.filter("NOT rare").select("hub", "shingle"), ["hub", "shingle"]).groupBy("hub", "set_id").agg(
-        F.count("*").alias("often"))
-    sized = found.join(often, ["hub", "set_id"], "left").select(
+    lists = lists.filter("n > 1").join(sizes, "hub").withColumn("rare", F.expr("2 * n <= members"))
+    shared = written(rows.join(lists.filter("NOT rare OR strays AND mixed").drop("strays", "mixed", "members"),
+                               ["hub", "shingle"]), "shared")
+    often = shared.filter("NOT rare").groupBy("hub", "set_id").agg(F.count("*").alias("often"))
+    sized = written(found.join(often, ["hub", "set_id"], "left").select(
         "hub", "set_id", "own", "stray", "size",
-        (F.col("size") - F.size("outside") + F.coalesce("often", F.lit(0))).alias("common"))
-    sized = written(sized.filter(f"{100 + percent} * common >= {percent} * size"), "sized")
-    left = sized.filter("stray").select("hub", *(F.col(c).alias(c + "_a") for c in ("set_id", "own", "size", "common")))
-    pairs = left.join(sized, "hub").filter("own <> own_a").filter(
+        (F.col("size") - F.size("outside") + F.coalesce("often", F.lit(0))).alias("common")), "sized")
+    enough = sized.filter(f"100 * common >= {percent} * size")
+    left = enough.filter("stray").select("hub", *(F.col(c).alias(c + "_a") for c in ("set_id", "own", "size", "common")))
+    pairs = left.join(enough, "hub").filter("own <> own_a AND (NOT stray OR set_id_a < set_id)").filter(
         f"{100 + percent} * least(common, common_a) >= {percent} * (size + size_a)").select(
         F.least("set_id", "set_id_a").alias("a"), F.greatest("set_id", "set_id_a").alias("b"))
-    members = rows.select("hub", "shingle", "set_id").join(
-        lists.filter("rare AND stray AND mixed").select("hub", "shingle", "n"), ["hub", "shingle"])
-    return pairs, members.select(F.xxhash64("hub", "shingle").alias("band"), "set_id", "n")
+    return pairs, _telling(shared.filter("rare"), sized, percent)
+
+
+def _telling(rare: DataFrame, sized: DataFrame, percent: int) -> DataFrame:
+    """Buckets of the members that share a ``rare`` shingle.
+
+    A set shares at least ``percent`` of its shingles with each similar one, so
+    if it has too few ``common`` ones, a number of rare ones are among them.
+    The rarest of that number has as many less one after it; so each set goes
+    without that many of its most frequent, and one with too few goes nowhere."""
+    least = F.greatest(F.lit(1), F.ceil((percent * F.col("size") - 100 * F.col("common")) / 100))
+    each = Window.partitionBy("hub", "set_id")
+    ranked = rare.join(sized.select("hub", "set_id", "size", "common", least.alias("least")), ["hub", "set_id"]).withColumns({
+        "place": F.row_number().over(each.orderBy("n", "shingle")), "all": F.count("*").over(each)})
+    members = written(ranked.filter("place <= all - least + 1").select(
+        F.xxhash64("hub", "shingle").alias("band"), "set_id", "own", "stray", "size",
+        (F.col("common") + F.col("all")).alias("reach")), "telling")
+    buckets = members.groupBy("band").agg(F.count("*").alias("n"), F.max("stray").alias("strays"),
+                                          (F.min("own") != F.max("own")).alias("mixed"))
+    return written(members.join(buckets.filter("strays AND mixed").select("band", "n"), "band"), "divided")
+
+
+def _across(members: DataFrame, *columns: str, unless: str = "false") -> DataFrame:
+    """Pairs of a stray and a member of another group in each bucket, but not
+    those for which ``unless`` holds, given ``columns`` of both."""
+    strays = members.filter("stray").select("band", *(F.col(c).alias(c + "_a") for c in ("set_id", "own", *columns)))
+    return strays.join(members, "band").filter(
+        f"own <> own_a AND (NOT stray OR set_id_a < set_id) AND NOT coalesce({unless}, false)").select(
+        F.least("set_id_a", "set_id").alias("a"), F.greatest("set_id_a", "set_id").alias("b"))
 
 
 def group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS,
@@ -249,23 +276,25 @@ def group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_w
         apart = written(_apart(members, groups), "apart")
         if apart.isEmpty():
             break
-        small, large = apart.filter(f"n <= {most}"), apart.filter(f"n > {most}")
-        strays = small.filter("stray").select("band", F.col("set_id").alias("a"), F.col("own").alias("own_a"))
-        pairs = strays.join(small.filter("set_id <> hub"), "band").filter("own <> own_a").select(
-            F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b"))
-        found = None if large.isEmpty() else _differences(large, sets, texts, shingle_words)
-        if found is not None:
-            likely, divided = _divided(found, percent)
-            pairs = pairs.union(likely)
+        small, large = apart.filter(f"n <= {most} AND set_id <> hub"), apart.filter(f"n > {most}")
+        if large.isEmpty():
+            pairs, rest = _across(small), None
+        else:
+            found = _differences(large, sets, texts, shingle_words)
+            pairs, divided = _divided(found, percent)
+            # Two members of one large bucket's hub are compared there.
+            home = found.groupBy("set_id").agg(F.max("hub").alias("home"))
+            few = divided.filter(f"n <= {4 * most}")
+            pairs = pairs.union(_across(small.join(home, "set_id", "left"), "home", unless="home = home_a")).union(
+                _across(few, "size", "reach", unless=f"{100 + percent} * least(reach, reach_a) < {percent} * (size + size_a)"))
+            rest = divided.filter(f"n > {4 * most}").select("band", "set_id", "n")
         more = written(_links(pairs, sets, texts, shingle_words, percent), "links")
-        if not more.isEmpty():
-            links = links.union(more)
-            groups = written(components(links), "groups")
-        if found is None:
-            break
-        members = _with_hubs(written(divided, "members"))
-        if members.isEmpty():
+        links = links.union(more)
+        if rest is None or rest.isEmpty():
+            if not more.isEmpty():
+                groups = written(components(links), "groups")
             break
+        members = _with_hubs(rest)
         most *= 4
     named = described.select(*KEY, "doc_id", "n_shingles", "set_id").join(
         groups.withColumnRenamed("node", "set_id"), "set_id", "left")
