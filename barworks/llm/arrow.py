@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 # Text bytes that one slice holds at most, unless a single row is longer.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str,
